@@ -7,9 +7,11 @@ written as an empty field, and nothing is trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_ops.sources.text import number_file_rows, with_file_position
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -57,3 +59,41 @@ def read_csv_report(spark: SparkSession, path: str, columns: list[str]) -> DataF
     schema = ", ".join(f"`{c}` string" for c in columns)
     df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+
+
+def csv_field(c: Column) -> Column:
+    """One CSV field: quoted when it holds a comma, quote, LF or CR; null is empty."""
+    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(c.rlike('[,"\\r\\n]'), quoted).otherwise(F.coalesce(c, F.lit("")))
+
+
+def csv_line(fields: Column) -> Column:
+    """A CSV record from an array of text fields."""
+    return F.array_join(F.transform(fields, csv_field), ",", "")
+
+
+def write_csv_records(spark: SparkSession, header: list[str], records: DataFrame, path: str) -> str:
+    """Write a CSV whose header is ``header`` and whose records are ``(pos, fields)`` in pos order.
+
+    The header goes to the first part file and records follow in range
+    partitions of ``pos``, so reading the part files in name order gives the
+    records in list order.  Column names are written as given, so names that
+    differ only by case, or equal a fixed column, stay separate.
+    """
+    head = spark.createDataFrame([(header,)], "fields array<string>").coalesce(1) \
+        .select(csv_line(F.col("fields")).alias("text"))
+    body = (records.repartitionByRange("pos").sortWithinPartitions("pos")
+            .select(csv_line(F.col("fields")).alias("text")))
+    head.unionByName(body).write.mode("overwrite").option("encoding", "UTF-8").text(path)
+    return path
+
+
+def read_csv_records(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
+    """Records of a written CSV as ``(rec_no, field_no, value)``; the header is record 0."""
+    schema = ", ".join(f"_c{i} string" for i in range(n_fields))
+    opts = dict(READ_OPTIONS, header="false")
+    df = with_file_position(spark.read.options(**opts).schema(schema).csv(path))
+    numbered = number_file_rows(df, first=0)
+    vals = F.array(*[F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(n_fields)])
+    return numbered.select(F.col("row_no").alias("rec_no"), F.posexplode(vals).alias("_i", "value")) \
+        .select("rec_no", (F.col("_i") + 1).cast("int").alias("field_no"), "value")
