@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_ops.operators import orders as ops
+from retail_ops.session import new_run_dir
+from retail_ops.sinks.csv import read_csv_report, write_csv_report
 from retail_ops.sources.tables import read_table
 
 
@@ -95,3 +100,43 @@ def to_local_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def reformat_wall_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment dates reprinted with their wall-clock time."""
     return ops.payment_wall_clock(read_table(spark, base_dir, "payment_responses"))
+
+
+def report_rows(reconciled: DataFrame) -> DataFrame:
+    """Reconciliation rows as report text: ``orderIsCompleted`` prints null as 'null'."""
+    cols = []
+    for c in ops.REPORT_COLUMNS:
+        col = F.col(c)
+        if c == "orderIsCompleted":
+            col = F.coalesce(col.cast("string"), F.lit("null"))
+        elif c == "success":
+            col = col.cast("string")
+        cols.append(col.alias(c))
+    return reconciled.select("pos", *cols)
+
+
+def write_orders_csv(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Write the reconciliation report as CSV (header, list order) and read its rows back."""
+    path = (run_dir or new_run_dir(spark, "orders_csv")) + "/report"
+    write_csv_report(report_rows(reconcile_orders(spark, base_dir)), path, order_by=("pos",))
+    return read_csv_report(spark, path, list(ops.REPORT_COLUMNS))
+
+
+def run_reconciliation(spark: SparkSession, base_dir: str, run_dir: str) -> dict:
+    """The reconciliation job: CSV report and per-tenant summary under ``run_dir``.
+
+    The tenant check runs first, so an unknown tenant fails the job before
+    anything is written.  Rerunning with the same ``run_dir`` replaces the
+    run's output.  Returns the summary rows and the elapsed seconds.
+    """
+    started = time.monotonic()
+    req, ten, orders_t, pays = _tables(spark, base_dir)
+    ops.resolve_tenant(req, ten).write.format("noop").mode("overwrite").save()
+    detail_df = ops.reconciliation_detail(req, ten, orders_t, pays)
+    write_csv_report(report_rows(ops.reconcile(detail_df)), run_dir + "/report", order_by=("pos",))
+    summary = ops.order_summary(detail_df, ten)
+    summary.write.mode("overwrite").json(run_dir + "/summary")
+    elapsed = time.monotonic() - started
+    spark.createDataFrame([(elapsed,)], "seconds double").write.mode("overwrite").json(run_dir + "/timing")
+    return {"summary": [r.asDict() for r in spark.read.json(run_dir + "/summary").collect()],
+            "seconds": elapsed}
