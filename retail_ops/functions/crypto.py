@@ -33,7 +33,7 @@ def decrypt_text(cipher: Column, key: Column, aad: Column, on_error: str = "fail
 def encrypt_text(plain: Column, key: Column, aad: Column) -> Column:
     """Inverse of :func:`decrypt_text`, with a random IV per value."""
     return F.aes_encrypt(plain.cast("binary"), key, F.lit("GCM"), F.lit("DEFAULT"),
-                         F.lit(None).cast("binary"), aad.cast("binary"))
+                         F.unhex(F.lit("")), aad.cast("binary"))
 
 
 def pad_national_id(document: Column, document_type: Column) -> Column:

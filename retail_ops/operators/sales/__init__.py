@@ -102,12 +102,16 @@ def key_row(keys: DataFrame, profile: Profile = ROW_AAD) -> DataFrame:
         hit = F.col("code") == code
         aggs += [F.count_if(hit).alias(f"_n_{short}"), F.max(F.when(hit, F.col("key"))).alias(f"_k_{short}")]
     row = keys.agg(*aggs)
-    out = []
-    for code, short in zip(profile.key_codes, PROTECTED.values()):
-        msg = f"key code {code} must occur exactly once in the key table"
-        out.append(F.when(F.col(f"_n_{short}") == 1, F.col(f"_k_{short}"))
-                   .otherwise(F.raise_error(F.lit(msg))).alias(f"key_{short}"))
-    return row.select(*out)
+    counts = [F.col(f"_n_{short}") == 1 for short in PROTECTED.values()]
+    all_once = counts[0]
+    for c in counts[1:]:
+        all_once = all_once & c
+    codes = ", ".join(profile.key_codes)
+    msg = F.lit(f"each key code ({codes}) must occur exactly once in the key table")
+    # The filter is evaluated while the one-row table is built, so a bad key
+    # table fails the job even when the column it concerns holds only nulls.
+    checked = row.filter(F.when(all_once, F.lit(True)).otherwise(F.raise_error(msg).cast("boolean")))
+    return checked.select(*[F.col(f"_k_{short}").alias(f"key_{short}") for short in PROTECTED.values()])
 
 
 def attach_keys(lines: DataFrame, keys: DataFrame, profile: Profile = ROW_AAD) -> DataFrame:
