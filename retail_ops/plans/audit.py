@@ -133,3 +133,18 @@ def write_audit_text(spark: SparkSession, base_dir: str, run_dir: str | None = N
     report = ops.audit_report(ops.gated_checks(_obs(spark, base_dir)), with_attributes=True)
     write_text_report(audit_text_lines(report), path, order_by=("run_id", "line"))
     return read_text_report(spark, path)
+
+
+def run_audit_reports(spark: SparkSession, base_dir: str, run_dir: str) -> int:
+    """The audit job: gate and classify, then write masked JSON and text reports per run.
+
+    Dependent checks of runs whose sign-in failed are dropped, secrets are
+    masked inside the report rows (before any sink), and the report table
+    is checkpointed once and written twice.  Returns the number of runs.
+    """
+    new_run_dir(spark, "audit_reports")  # makes sure the checkpoint folder is set
+    report = ops.audit_report(ops.gated_checks(_obs(spark, base_dir)), with_attributes=True) \
+        .checkpoint(eager=True)
+    report.write.mode("overwrite").json(run_dir + "/json")
+    write_text_report(audit_text_lines(report), run_dir + "/text", order_by=("run_id", "line"))
+    return report.count()

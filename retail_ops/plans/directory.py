@@ -11,6 +11,7 @@ from retail_ops.sinks.csv import (read_csv_records, read_csv_report, write_csv_r
                                   write_csv_report)
 from retail_ops.sinks.text import empty_lines, read_text_report, write_lines_or_nothing
 from retail_ops.sources.tables import read_table
+from retail_ops.sources.text import number_lines
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -235,3 +236,37 @@ def analyze_directory(spark: SparkSession, base_dir: str, run_dir: str | None =
         write_csv_report(user_roles_report(nested), out + "/user_roles", order_by=("pos",))
         ops.role_reports(long).write.mode("overwrite").parquet(out + "/role_reports")
     return summary
+
+
+def user_requests_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """A user list stored as a text file: one raw line per entry, ``pos`` = line number.
+
+    A missing file fails the job; the list is never created or changed.
+    """
+    return number_lines(spark, path).select(F.col("line_no").alias("pos"), F.col("text").alias("user_ref"))
+
+
+def run_user_audit(spark: SparkSession, base_dir: str, run_dir: str,
+                   requests: DataFrame | None = None) -> dict:
+    """The listed-user audit: role matrix CSV, missing-user list and status counts.
+
+    The listed users are resolved once and checkpointed to the shared
+    checkpoint folder; the role columns are found in a first pass over
+    that table, then the matrix, the missing list and the counts are
+    written from it.  A failed role listing keeps the user, flagged
+    incomplete.  Returns the status counts and whether a missing list was
+    written.
+    """
+    new_run_dir(spark, "user_audit")  # makes sure the checkpoint folder is set
+    entries = ops.read_user_ids(requests if requests is not None else _t(spark, base_dir, "user_requests"))
+    listed = ops.audit_listed_users(entries, _t(spark, base_dir, "directory_users"),
+                                    _t(spark, base_dir, "role_memberships"),
+                                    _t(spark, base_dir, "directory_errors")).checkpoint(eager=True)
+    columns = ops.matrix_columns(listed)
+    write_csv_records(spark, list(ops.MATRIX_FIXED) + columns, ops.matrix_records(listed, columns),
+                      run_dir + "/matrix")
+    missing = listed.filter(F.col("status") == ops.NOT_FOUND).select("pos", F.col("entry").alias("text"))
+    wrote_missing = write_lines_or_nothing(missing, run_dir + "/missing", ("pos",))
+    counts = ops.user_status_counts(listed)
+    counts.write.mode("overwrite").json(run_dir + "/status_counts")
+    return {"counts": counts.first().asDict(), "missing_file": wrote_missing, "columns": len(columns)}

@@ -11,6 +11,7 @@ from retail_ops.operators import orders as ops
 from retail_ops.session import new_run_dir
 from retail_ops.sinks.csv import read_csv_report, write_csv_report
 from retail_ops.sources.tables import read_table
+from retail_ops.sources.text import number_lines
 
 
 def _tables(spark: SparkSession, base_dir: str):
@@ -122,15 +123,31 @@ def write_orders_csv(spark: SparkSession, base_dir: str, run_dir: str | None = N
     return read_csv_report(spark, path, list(ops.REPORT_COLUMNS))
 
 
-def run_reconciliation(spark: SparkSession, base_dir: str, run_dir: str) -> dict:
-    """The reconciliation job: CSV report and per-tenant summary under ``run_dir``.
+def order_requests_from_file(spark: SparkSession, path: str, tenant: str) -> DataFrame:
+    """An order id list stored as a text file: one raw line per id, ``pos`` = line number.
 
-    The tenant check runs first, so an unknown tenant fails the job before
-    anything is written.  Rerunning with the same ``run_dir`` replaces the
-    run's output.  Returns the summary rows and the elapsed seconds.
+    Lines are kept as written (cleaning happens in the job), so blanks,
+    surrounding white space and repeats survive until then.  A missing
+    file fails the job.
+    """
+    lines = number_lines(spark, path)
+    return lines.select(F.col("line_no").alias("pos"), F.lit(tenant).alias("tenant"),
+                        F.col("text").alias("order_id"))
+
+
+def run_reconciliation(spark: SparkSession, base_dir: str, run_dir: str,
+                       requests: DataFrame | None = None) -> dict:
+    """The reconciliation job: CSV report, per-tenant summary and timing under ``run_dir``.
+
+    ``requests`` defaults to the stored ``order_requests`` table; pass
+    :func:`order_requests_from_file` to reconcile a raw id list.  The tenant
+    check runs first, so an unknown tenant fails the job before anything is
+    written.  Rerunning with the same ``run_dir`` replaces the run's output.
     """
     started = time.monotonic()
     req, ten, orders_t, pays = _tables(spark, base_dir)
+    if requests is not None:
+        req = requests
     ops.resolve_tenant(req, ten).write.format("noop").mode("overwrite").save()
     detail_df = ops.reconciliation_detail(req, ten, orders_t, pays)
     write_csv_report(report_rows(ops.reconcile(detail_df)), run_dir + "/report", order_by=("pos",))

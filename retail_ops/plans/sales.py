@@ -149,3 +149,18 @@ def adhoc_sql(spark: SparkSession, base_dir: str, sql: str = STORE_DAY_TOTALS_SQ
     for name in tables:
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
     return spark.sql(sql, args=args) if args else spark.sql(sql)
+
+
+def run_sales_extract(spark: SparkSession, base_dir: str, run_dir: str,
+                      date: dt.date | None = None) -> int:
+    """The extract job for one date: decrypted rows as Parquet, then the text report from them.
+
+    Only partition ``date`` is read; duplicates are removed after
+    decryption; the report is written from the stored extract, so the
+    decryption runs once.  Returns the number of extract rows.
+    """
+    extract = sales_extract(spark, base_dir, date)
+    extract.write.mode("overwrite").parquet(run_dir + "/extract")
+    stored = spark.read.parquet(run_dir + "/extract")
+    write_text_report(ops.report_lines(stored), run_dir + "/report")
+    return stored.count()
