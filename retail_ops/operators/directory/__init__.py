@@ -43,60 +43,70 @@ def read_user_ids(requests: DataFrame) -> DataFrame:
             .filter((F.length("user_ref") > 0) & ~F.col("user_ref").startswith("#")))
 
 
-def lookup_users(entries: DataFrame, users: DataFrame) -> DataFrame:
-    """Resolve each entry by exact object id or by principal name ignoring case.
-
-    Each entry is probed twice (as an id and as a lower-cased principal
-    name) with one equi-join against a key table built from the directory,
-    instead of a join on ``id = e OR lower(upn) = lower(e)``, which Spark
-    could only run as a nested loop.  Among several matches the user with
-    the smallest pos wins, and an id match beats a principal match of the
-    same user.
+def _resolve(entries: DataFrame, users: DataFrame, errors: DataFrame | None,
+             carry: tuple[str, ...]) -> DataFrame:
+    """Match entries to users and (optionally) to recorded lookup errors in one join.
+
+    Each entry is probed as an exact id (kind 0), as a lower-cased principal
+    name (kind 1) and, when ``errors`` is given, as the listed text of a
+    failed call (kind 2), against one key table holding all three kinds.
+    This replaces a join on ``id = e OR lower(upn) = lower(e)``, which Spark
+    could only run as a nested loop, and a second join for the errors.  One
+    aggregate per entry then keeps the matched user with the smallest pos
+    (an id match beats a principal match of the same user), carrying the
+    ``carry`` columns along, and folds the error flags.
     """
     keyed = users.filter(F.col("id").isNotNull())
-    keys = keyed.select(F.lit(0).alias("_kind"), F.col("id").alias("_key"),
-                        F.col("pos").alias("user_pos"), F.col("id").alias("user_id")) \
+    payload = [F.col("pos").alias("user_pos"), F.col("id").alias("user_id")] + [F.col(c) for c in carry]
+    keys = keyed.select(F.lit(0).alias("_kind"), F.col("id").alias("_key"), *payload) \
         .unionByName(keyed.filter(F.col("userPrincipalName").isNotNull()).select(
-            F.lit(1).alias("_kind"), F.lower("userPrincipalName").alias("_key"),
-            F.col("pos").alias("user_pos"), F.col("id").alias("user_id")))
-    probes = entries.select("pos", F.col("user_ref").alias("entry"), F.explode(F.array(
-        F.struct(F.lit(0).alias("_kind"), F.col("user_ref").alias("_key")),
-        F.struct(F.lit(1).alias("_kind"), F.lower("user_ref").alias("_key")))).alias("_p"))
-    probes = probes.select("pos", "entry", "_p._kind", "_p._key")
+            F.lit(1).alias("_kind"), F.lower("userPrincipalName").alias("_key"), *payload))
+    kinds = [F.struct(F.lit(0).alias("_kind"), F.col("user_ref").alias("_key")),
+             F.struct(F.lit(1).alias("_kind"), F.lower("user_ref").alias("_key"))]
+    flags = []
+    if errors is not None:
+        nf = F.col("http_status") == 404
+        for m in NOT_FOUND_MARKERS:
+            nf = nf | F.coalesce(F.col("message").contains(m), F.lit(False))
+        user_stage = F.col("stage") == "user"
+        keys = keys.unionByName(errors.select(
+            F.lit(2).alias("_kind"), F.col("user_ref").alias("_key"),
+            (user_stage & nf).alias("_nf"), user_stage.alias("_err"),
+            (F.col("stage") == "roles").alias("_roles_err")), allowMissingColumns=True)
+        kinds.append(F.struct(F.lit(2).alias("_kind"), F.col("user_ref").alias("_key")))
+        flags = [F.coalesce(F.max("_nf"), F.lit(False)).alias("_user_not_found"),
+                 F.coalesce(F.max("_err"), F.lit(False)).alias("_user_error"),
+                 F.coalesce(F.max("_roles_err"), F.lit(False)).alias("_roles_failed")]
+    probes = entries.select("pos", F.col("user_ref").alias("entry"), F.explode(F.array(*kinds)).alias("_p")) \
+        .select("pos", "entry", "_p._kind", "_p._key")
     hits = probes.join(keys, ["_kind", "_key"], "left")
     best = F.min(F.when(F.col("user_pos").isNotNull(),
-                        F.struct("user_pos", "_kind", "user_id"))).alias("_m")
-    res = hits.groupBy("pos", "entry").agg(best)
+                        F.struct("user_pos", "_kind", "user_id", *carry))).alias("_m")
+    res = hits.groupBy("pos", "entry").agg(best, *flags)
     return res.select("pos", "entry", F.col("_m.user_id").alias("user_id"),
                       F.col("_m.user_pos").alias("user_pos"),
                       F.when(F.col("_m._kind") == 0, F.lit("id"))
-                      .when(F.col("_m._kind") == 1, F.lit("principal")).alias("matched_by"))
+                      .when(F.col("_m._kind") == 1, F.lit("principal")).alias("matched_by"),
+                      *[F.col(f"_m.{c}").alias(c) for c in carry],
+                      *(["_user_not_found", "_user_error", "_roles_failed"] if errors is not None else []))
 
 
-def _user_errors(errors: DataFrame) -> DataFrame:
-    """Per listed text: whether a user lookup failed as not-found, failed otherwise, or roles failed."""
-    nf = (F.col("http_status") == 404)
-    for m in NOT_FOUND_MARKERS:
-        nf = nf | F.coalesce(F.col("message").contains(m), F.lit(False))
-    user_stage = F.col("stage") == "user"
-    return errors.groupBy(F.col("user_ref").alias("_ref")).agg(
-        F.max(user_stage & nf).alias("_user_not_found"),
-        F.max(user_stage).alias("_user_error"),
-        F.max(F.col("stage") == "roles").alias("_roles_error"))
+def lookup_users(entries: DataFrame, users: DataFrame) -> DataFrame:
+    """Resolve each entry to a directory user by exact object id or by principal name ignoring case."""
+    return _resolve(entries, users, None, ())
 
 
-def user_status(entries: DataFrame, users: DataFrame, errors: DataFrame) -> DataFrame:
+def user_status(entries: DataFrame, users: DataFrame, errors: DataFrame,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Entries with their match, status, label and whether the role listing failed."""
-    looked = lookup_users(entries, users)
-    df = looked.join(_user_errors(errors), F.col("entry") == F.col("_ref"), "left")
+    df = _resolve(entries, users, errors, carry)
     status = (F.when(F.col("user_id").isNotNull(), F.lit(EXISTS))
-              .when(F.coalesce(F.col("_user_not_found"), F.lit(False)), F.lit(NOT_FOUND))
-              .when(F.coalesce(F.col("_user_error"), F.lit(False)), F.lit(ERROR))
+              .when(F.col("_user_not_found"), F.lit(NOT_FOUND))
+              .when(F.col("_user_error"), F.lit(ERROR))
               .otherwise(F.lit(NOT_FOUND)))
     label = F.create_map(*[F.lit(x) for kv in LABELS.items() for x in kv])[status]
     return df.select("pos", "entry", status.alias("status"), label.alias("label"),
-                     "user_id", "user_pos", "matched_by",
-                     F.coalesce(F.col("_roles_error"), F.lit(False)).alias("_roles_failed"))
+                     "user_id", "user_pos", "matched_by", *carry, "_roles_failed")
 
 
 def user_status_counts(status: DataFrame) -> DataFrame:
@@ -302,16 +312,17 @@ def directory_summary(users_norm: DataFrame, long: DataFrame) -> DataFrame:
 def audit_listed_users(entries: DataFrame, users: DataFrame, memberships: DataFrame,
                        errors: DataFrame) -> DataFrame:
     """Each list entry with status, profile and role names, feeding matrix and missing list."""
-    st = user_status(entries, users, errors)
-    prof = users.select(F.col("pos").alias("user_pos"), F.col("id").alias("userId"),
-                        F.coalesce("userPrincipalName", F.lit("")).alias("userPrincipalName"),
-                        F.coalesce("displayName", F.lit("")).alias("displayName"),
-                        "department", "jobTitle",
-                        F.coalesce("accountEnabled", F.lit(False)).alias("accountEnabled"))
+    profile = ("userPrincipalName", "displayName", "department", "jobTitle", "accountEnabled")
+    st = user_status(entries, users, errors, carry=profile)
+    prof = st.select("pos", "entry", "status", "label", "_roles_failed",
+                     F.col("user_id").alias("userId"),
+                     F.coalesce("userPrincipalName", F.lit("")).alias("userPrincipalName"),
+                     F.coalesce("displayName", F.lit("")).alias("displayName"),
+                     "department", "jobTitle",
+                     F.coalesce("accountEnabled", F.lit(False)).alias("accountEnabled"))
     per_user = _roles_by_user(normalize_roles(memberships)).select(
         F.col("user_id").alias("_uid"), F.transform("_roles", lambda r: r["roleName"]).alias("_names"))
-    df = (st.join(prof, "user_pos", "left")
-          .join(per_user, F.col("userId") == F.col("_uid"), "left"))
+    df = prof.join(per_user, F.col("userId") == F.col("_uid"), "left")
     exists = F.col("status") == EXISTS
     roles = F.when(exists, F.coalesce("_names", F.array().cast("array<string>"))) \
         .otherwise(F.array().cast("array<string>"))
