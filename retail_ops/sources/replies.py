@@ -42,18 +42,31 @@ PAYMENT_FIELDS = ("paymentDate", "status", "paymentMethod", "cardIssuer", "cardB
 PAYMENT_BODY = T.StructType([T.StructField(n, T.StringType()) for n in PAYMENT_FIELDS]
                             + [T.StructField(CORRUPT, T.StringType())])
 
-_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, from its wall-clock fields.
+
+    Casting a ``timestamp_ntz`` to ``timestamp`` (as ``timestampdiff`` and
+    ``unix_micros`` do) goes through the session time zone and can make two
+    different wall-clock times equal inside a daylight-saving gap; the date
+    and time-of-day fields never do.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with microsecond fraction
+    return (F.unix_date(F.to_date(ts)).cast("long") * _MICROS_PER_DAY
+            + F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
 
 
 def recency_rank(fetched_at: str = "fetched_at", status: str = "http_status",
                  body: str = "body") -> list[Column]:
     """Sort key whose smallest value is the current reply.
 
-    Latest fetch first (negated microseconds since the epoch, exact for
-    timestamp_ntz and independent of the session zone), then the smallest
+    Latest fetch first (negated wall-clock microseconds), then the smallest
     status, then non-null bodies before null ones, then the smallest body.
     """
-    micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{fetched_at}`)")
+    micros = wall_clock_micros(F.col(fetched_at))
     return [(-micros).alias("_neg_micros"), F.col(status).alias("_status"),
             F.col(body).isNull().alias("_no_body"), F.col(body).alias("_body")]
 
@@ -63,7 +76,9 @@ def latest_reply(replies: DataFrame, keys: list[str]) -> DataFrame:
 
     Written as ``min(struct(rank..., row))`` so that Spark aggregates
     partially before the shuffle: repeated fetches of a key collapse on the
-    map side and a hot key never gathers all its rows in one task.
+    map side and a hot key never gathers all its rows in one task.  The
+    buffer holds text, so Spark runs it as a sort-based aggregate, which
+    spills instead of failing when a task's keys do not fit in memory.
     """
     best = F.min(F.struct(*recency_rank(), F.col("fetched_at").alias("_fetched_at")))
     return (replies.groupBy(*keys).agg(best.alias("_r"))

@@ -131,3 +131,17 @@ def test_rows_out_equal_lines_in(spark):
     kept = plans.read_order_ids(spark, base).count()
     assert plans.reconcile_orders(spark, base).count() == kept
     assert plans.reconcile_orders(spark, base).select("pos").distinct().count() == kept
+
+
+def test_latest_reply_ignores_session_zone_gaps(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    rows = [("t", "X", dt.datetime(2026, 3, 8, 2, 30), 200, '{"status": "at 02:30"}'),
+            ("t", "X", dt.datetime(2026, 3, 8, 3, 29, 59), 200, '{"status": "at 03:29:59"}')]
+    df = spark.createDataFrame(rows, "tenant string, order_id string, fetched_at timestamp_ntz, http_status int, body string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 does not exist in New York that day; wall-clock order must still hold.
+        got = ops.parse_order_docs(df).first()["status"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == "at 03:29:59"
