@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retail_ops.functions.dates import reformat_wall_clock, to_local_time
 from retail_ops.functions.text import trim_control
+from retail_ops.operators.sizing import broadcast_if_small
 from retail_ops.sources.replies import (PAYMENT_FIELDS, latest_reply, order_documents,
                                         payment_documents)
 
@@ -50,10 +51,10 @@ def resolve_tenant(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     """Attach the payment company code by lower-cased tenant name; unknown tenants fail the job.
 
     ``tenants`` is a settings table (one row per tenant), so the join cannot
-    multiply rows; Spark broadcasts it when its size is under the broadcast
-    threshold and shuffles otherwise.
+    multiply rows.  It is broadcast after a row-count check, and joined with
+    a shuffle if it ever grows past the limit.
     """
-    t = tenants.select(F.col("tenant").alias("_t"), "company_code")
+    t = broadcast_if_small(tenants.select(F.col("tenant").alias("_t"), "company_code"))
     joined = (requests.withColumn("tenant_key", F.lower("tenant"))
               .join(t, F.col("tenant_key") == F.col("_t"), "left"))
     code = F.when(F.col("_t").isNull(),
