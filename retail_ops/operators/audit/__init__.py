@@ -242,9 +242,17 @@ def object_folders(objects: DataFrame) -> DataFrame:
     return objects.select("pos", "name", top_level_folder(F.col("name")).alias("folder"))
 
 
-def listing_summary(objects: DataFrame) -> DataFrame:
-    """Objects per listing and the distinct top-level folders over all of them."""
-    f = objects.select("listing_id", top_level_folder(F.col("name")).alias("folder"))
+def listing_summary(objects: DataFrame, folder_sample: int | None = None) -> DataFrame:
+    """Objects per listing and its distinct top-level folders.
+
+    Folders come from every object unless ``folder_sample`` is given, in
+    which case only the first ``folder_sample`` objects of each listing (by
+    pos) are looked at; the object count always covers the whole listing.
+    """
+    f = objects.select("listing_id", "pos", top_level_folder(F.col("name")).alias("folder"))
+    if folder_sample is not None:
+        rank = F.row_number().over(Window.partitionBy("listing_id").orderBy("pos"))
+        f = f.withColumn("folder", F.when(rank <= folder_sample, F.col("folder")))
     folders = F.array_sort(F.collect_set("folder"))
     return f.groupBy("listing_id").agg(F.count(F.lit(1)).alias("objects"), folders.alias("folders")) \
         .withColumn("folder_count", F.size("folders").cast("int"))

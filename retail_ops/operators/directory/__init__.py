@@ -30,6 +30,10 @@ NOT_FOUND_MARKERS = ("does not exist", "ResourceNotFound")
 MATRIX_FIXED = ("Usuario", "Estatus", "Total_Roles")
 NO_ROLES_COLUMN = "Sin_Roles_Encontrados"
 HOLDS_MARK = "✓"
+# Texts printed instead of the listed id when legacy_labels is set: the
+# matrix user name of a failed lookup, and each line of the missing list.
+LEGACY_UNKNOWN_USER = "Unknown User"
+LEGACY_MISSING_LINE = "Usuario no encontrado"
 # Largest number of role columns gathered for the wide matrix.
 MAX_MATRIX_COLUMNS = 20000
 
@@ -119,6 +123,12 @@ def missing_users(status: DataFrame) -> DataFrame:
     return status.filter(F.col("status") == NOT_FOUND).select("pos", "entry")
 
 
+def missing_user_lines(status: DataFrame, legacy_labels: bool = False) -> DataFrame:
+    """Lines of the missing-user list ``(pos, text)``: the listed text, or the legacy line."""
+    text = F.lit(LEGACY_MISSING_LINE) if legacy_labels else F.col("entry")
+    return missing_users(status).select("pos", text.alias("text"))
+
+
 # ---------------------------------------------------------------- whole directory
 
 def normalize_users(users: DataFrame) -> DataFrame:
@@ -362,25 +372,30 @@ def matrix_columns(listed: DataFrame) -> list[str]:
     return names or [NO_ROLES_COLUMN]
 
 
-def _matrix_fields(listed: DataFrame, columns: list[str]) -> DataFrame:
-    """Per entry: Usuario, Estatus, Total_Roles and the array of cells in column order."""
+def _matrix_fields(listed: DataFrame, columns: list[str], legacy_labels: bool = False) -> DataFrame:
+    """Per entry: Usuario, Estatus, Total_Roles and the array of cells in column order.
+
+    ``Usuario`` of an entry that does not exist is the listed text, or the
+    fixed legacy text with ``legacy_labels``.
+    """
     st = F.col("status")
+    other_user = F.lit(LEGACY_UNKNOWN_USER) if legacy_labels else F.col("entry")
     mapped = F.array_distinct(F.transform("roles", role_column_name))
     cells = F.transform(F.array(*[F.lit(c) for c in columns]),
                         lambda c: F.when(st == EXISTS, F.when(F.array_contains(mapped, c), F.lit(HOLDS_MARK))
                                          .otherwise(F.lit("")))
                         .otherwise(F.col("label")))
     return listed.select("pos", F.when(st == EXISTS, F.col("userPrincipalName"))
-                         .otherwise(F.col("entry")).alias("Usuario"),
+                         .otherwise(other_user).alias("Usuario"),
                          F.col("label").alias("Estatus"),
                          F.when(st == EXISTS, F.col("role_count")).otherwise(F.lit(0)).cast("bigint")
                          .alias("Total_Roles"),
                          cells.alias("_cells"))
 
 
-def role_matrix(listed: DataFrame, columns: list[str]) -> DataFrame:
+def role_matrix(listed: DataFrame, columns: list[str], legacy_labels: bool = False) -> DataFrame:
     """Long form of the matrix: one row per (entry, role column)."""
-    f = _matrix_fields(listed, columns)
+    f = _matrix_fields(listed, columns, legacy_labels)
     names = F.array(*[F.lit(c) for c in columns])
     return f.select("pos", "Usuario", "Estatus", "Total_Roles",
                     F.posexplode(F.arrays_zip(names.alias("c"), F.col("_cells").alias("v"))).alias("_i", "_z")) \
@@ -388,9 +403,9 @@ def role_matrix(listed: DataFrame, columns: list[str]) -> DataFrame:
                 "Usuario", "Estatus", "Total_Roles", F.col("_z.v").alias("cell"))
 
 
-def matrix_records(listed: DataFrame, columns: list[str]) -> DataFrame:
+def matrix_records(listed: DataFrame, columns: list[str], legacy_labels: bool = False) -> DataFrame:
     """Wide matrix rows as lists of text fields ``(pos, fields)``, header not included."""
-    f = _matrix_fields(listed, columns)
+    f = _matrix_fields(listed, columns, legacy_labels)
     fields = F.concat(F.array(F.col("Usuario"), F.col("Estatus"), F.col("Total_Roles").cast("string")),
                       F.col("_cells"))
     return f.select("pos", fields.alias("fields"))

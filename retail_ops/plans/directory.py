@@ -89,20 +89,22 @@ def role_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.role_matrix(listed, ops.matrix_columns(listed))
 
 
-def write_role_matrix_csv(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+def write_role_matrix_csv(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                          legacy_labels: bool = False) -> DataFrame:
     """Write the wide matrix as CSV (columns found in a first pass) and return its records."""
     path = (run_dir or new_run_dir(spark, "role_matrix")) + "/matrix"
     listed = audit_listed_users(spark, base_dir)
     columns = ops.matrix_columns(listed)
     header = list(ops.MATRIX_FIXED) + columns
-    write_csv_records(spark, header, ops.matrix_records(listed, columns), path)
+    write_csv_records(spark, header, ops.matrix_records(listed, columns, legacy_labels), path)
     return read_csv_records(spark, path, len(header))
 
 
-def write_missing_users(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+def write_missing_users(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                        legacy_labels: bool = False) -> DataFrame:
     """Write not-found entries one per line in list order; no file when there are none."""
     path = (run_dir or new_run_dir(spark, "missing_users")) + "/missing"
-    missing = ops.missing_users(_status(spark, base_dir)).select("pos", F.col("entry").alias("text"))
+    missing = ops.missing_user_lines(_status(spark, base_dir), legacy_labels)
     if not write_lines_or_nothing(missing, path, ("pos",)):
         return empty_lines(spark)
     return read_text_report(spark, path)
@@ -247,7 +249,7 @@ def user_requests_from_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_user_audit(spark: SparkSession, base_dir: str, run_dir: str,
-                   requests: DataFrame | None = None) -> dict:
+                   requests: DataFrame | None = None, legacy_labels: bool = False) -> dict:
     """The listed-user audit: role matrix CSV, missing-user list and status counts.
 
     The listed users are resolved once and checkpointed to the shared
@@ -263,9 +265,9 @@ def run_user_audit(spark: SparkSession, base_dir: str, run_dir: str,
                                     _t(spark, base_dir, "role_memberships"),
                                     _t(spark, base_dir, "directory_errors")).checkpoint(eager=True)
     columns = ops.matrix_columns(listed)
-    write_csv_records(spark, list(ops.MATRIX_FIXED) + columns, ops.matrix_records(listed, columns),
-                      run_dir + "/matrix")
-    missing = listed.filter(F.col("status") == ops.NOT_FOUND).select("pos", F.col("entry").alias("text"))
+    write_csv_records(spark, list(ops.MATRIX_FIXED) + columns,
+                      ops.matrix_records(listed, columns, legacy_labels), run_dir + "/matrix")
+    missing = ops.missing_user_lines(listed, legacy_labels)
     wrote_missing = write_lines_or_nothing(missing, run_dir + "/missing", ("pos",))
     counts = ops.user_status_counts(listed)
     counts.write.mode("overwrite").json(run_dir + "/status_counts")
