@@ -98,8 +98,8 @@ def classify(obs: DataFrame) -> DataFrame:
             .when(read_via_404, F.lit(MEDIUM))
             .when(success.isNull(), win_risk)
             .when(success, win_risk).otherwise(lose_risk))
-    return obs.withColumn("type", F.when(errored, F.lit(None).cast("string")).otherwise(ctype)) \
-        .withColumn("status", status).withColumn("risk", risk)
+    return obs.select("*", F.when(errored, F.lit(None).cast("string")).otherwise(ctype).alias("type"),
+                      status.alias("status"), risk.alias("risk"))
 
 
 def classify_checks(obs: DataFrame) -> DataFrame:
@@ -139,10 +139,10 @@ def summary_columns(results: DataFrame, group: list[str], extra: list[Column] =
         F.count_if(rk == MEDIUM).alias("medium"), F.count_if(rk == LOW).alias("low"),
         F.count_if((st == SUCCESS) & (rk == CRITICAL)).alias("_ok_critical"),
         F.count_if((st == SUCCESS) & (rk == HIGH)).alias("_ok_high"), *extra)
-    return (agg.withColumn("overall_risk", overall(F.col("critical"), F.col("high")))
-            .withColumn("compromised", F.col("unauthorized_access") > 0)
-            .withColumn("confirmed_risk", overall(F.col("_ok_critical"), F.col("_ok_high")))
-            .drop("_ok_critical", "_ok_high"))
+    keep = [c for c in agg.columns if c not in ("_ok_critical", "_ok_high")]
+    return agg.select(*keep, overall(F.col("critical"), F.col("high")).alias("overall_risk"),
+                      (F.col("unauthorized_access") > 0).alias("compromised"),
+                      overall(F.col("_ok_critical"), F.col("_ok_high")).alias("confirmed_risk"))
 
 
 def audit_summary(gated: DataFrame) -> DataFrame:

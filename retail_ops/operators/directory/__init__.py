@@ -182,9 +182,9 @@ def nest_user_roles(users_norm: DataFrame, roles: DataFrame) -> DataFrame:
     """Normalized users with ``assignedRoles``: ordered role records, empty when none."""
     per_user = _roles_by_user(roles)
     empty = F.array().cast(per_user.schema["_roles"].dataType)
-    return (users_norm.join(per_user, users_norm["id"] == per_user["user_id"], "left")
-            .drop("user_id")
-            .withColumn("assignedRoles", F.coalesce(F.col("_roles"), empty)).drop("_roles"))
+    joined = users_norm.join(per_user, users_norm["id"] == per_user["user_id"], "left")
+    return joined.select(*[users_norm[c] for c in users_norm.columns],
+                         F.coalesce(F.col("_roles"), empty).alias("assignedRoles"))
 
 
 def user_role_rows(users_norm: DataFrame, roles: DataFrame) -> DataFrame:

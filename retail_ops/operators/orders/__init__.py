@@ -86,16 +86,18 @@ def order_lines(requests: DataFrame, tenants: DataFrame, order_responses: DataFr
     gateway would be asked for this order).
     """
     lines = resolve_tenant(read_order_ids(requests), tenants)
-    docs = current_orders(order_responses).withColumnRenamed("tenant", "_tenant") \
-        .withColumnRenamed("order_id", "_order_id")
+    docs = current_orders(order_responses)
+    doc_cols = [c for c in docs.columns if c not in ("tenant", "order_id", "usable")]
+    docs = docs.select(F.col("tenant").alias("_tenant"), F.col("order_id").alias("_order_id"),
+                       "usable", *doc_cols)
     joined = lines.join(docs, (F.col("tenant_key") == F.col("_tenant"))
                         & (F.col("order_id") == F.col("_order_id")), "left")
     usable = F.coalesce(F.col("usable"), F.lit(False))
     looked_up = usable & ~F.col("null_element") & ~skips_payment_lookup(F.col("paymentSystemName"))
-    return (joined.drop("_tenant", "_order_id")
-            .withColumn("fetched", F.col("http_status").isNotNull())
-            .withColumn("usable", usable)
-            .withColumn("looked_up", F.coalesce(looked_up, F.lit(False))))
+    return joined.select(*lines.columns, *doc_cols,
+                         F.col("http_status").isNotNull().alias("fetched"),
+                         usable.alias("usable"),
+                         F.coalesce(looked_up, F.lit(False)).alias("looked_up"))
 
 
 def with_payments(lines: DataFrame, payment_responses: DataFrame) -> DataFrame:
@@ -107,13 +109,14 @@ def with_payments(lines: DataFrame, payment_responses: DataFrame) -> DataFrame:
     pays = current_payments(payment_responses)
     pays = pays.select(F.col("company_code").alias("_cc"), F.col("order_id").alias("_oid"),
                        F.col("http_status").alias("payment_http_status"),
-                       F.col("usable").alias("payment_usable"),
+                       F.col("usable").alias("_payment_usable"),
                        *[F.col(n).alias(f"p_{n}") for n in PAYMENT_FIELDS])
     cond = (F.col("looked_up") & (F.col("company_code") == F.col("_cc"))
             & (F.col("order_id") == F.col("_oid")))
-    return (lines.join(pays, cond, "left").drop("_cc", "_oid")
-            .withColumn("payment_fetched", F.col("payment_http_status").isNotNull())
-            .withColumn("payment_usable", F.coalesce(F.col("payment_usable"), F.lit(False))))
+    joined = lines.join(pays, cond, "left")
+    return joined.select(*lines.columns, "payment_http_status", *[f"p_{n}" for n in PAYMENT_FIELDS],
+                         F.col("payment_http_status").isNotNull().alias("payment_fetched"),
+                         F.coalesce(F.col("_payment_usable"), F.lit(False)).alias("payment_usable"))
 
 
 def outcome_case(df: DataFrame) -> Column:
@@ -135,7 +138,7 @@ def reconciliation_detail(requests: DataFrame, tenants: DataFrame, order_respons
                           payment_responses: DataFrame) -> DataFrame:
     """Every kept request line with its documents, flags, outcome case and error message."""
     df = with_payments(order_lines(requests, tenants, order_responses), payment_responses)
-    df = df.withColumn("outcome", outcome_case(df))
+    df = df.select("*", outcome_case(df).alias("outcome"))
     oc = F.col("outcome")
     error = (F.when(oc == 1, F.concat(F.lit(ORDER_ERROR), _reply_problem(F.col("fetched"), F.col("http_status"))))
              .when(oc == 2, F.lit(UNEXPECTED_ERROR + "null element in paymentData.transactions"))
@@ -149,9 +152,8 @@ def reconciliation_detail(requests: DataFrame, tenants: DataFrame, order_respons
                     .when((F.col("payment_http_status") < 200) | (F.col("payment_http_status") > 299),
                           F.lit("payment_http"))
                     .otherwise(F.lit("payment_unparseable"))))
-    return (df.withColumn("success", oc.isin(3, 5))
-            .withColumn("errorMessage", error)
-            .withColumn("failure_reason", reason))
+    return df.select("*", oc.isin(3, 5).alias("success"), error.alias("errorMessage"),
+                     reason.alias("failure_reason"))
 
 
 def reconcile(detail: DataFrame) -> DataFrame:
