@@ -67,7 +67,7 @@ def test_role_column_name_and_folder(spark):
 
 
 def test_encrypt_decrypt_round_trip_and_wrong_aad(spark):
-    key = bytes(range(32))
+    key = bytes(range(32))  # made-up key for the test
     df = spark.createDataFrame([("José Pérez", "S-1", key), (None, "S-2", key)], "p string, aad string, k binary")
     enc = df.select("aad", "k", encrypt_text(F.col("p"), F.col("k"), F.col("aad")).alias("c"))
     back = enc.select(decrypt_text(F.col("c"), F.col("k"), F.col("aad"))).collect()

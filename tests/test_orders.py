@@ -36,6 +36,7 @@ PAY = json.dumps({"paymentDate": "2026-02-01T20:30:22.123-05:00", "status": "CAP
 
 @pytest.fixture()
 def case_tables(spark):
+    # Made-up orders and replies for the test, truncated and error bodies included on purpose.
     tenants = spark.createDataFrame([("shop", "SH01", "host")], "tenant string, company_code string, account_host string")
     ids = ["A-01", "B-01", "C-01", "D-01", "E-01", "F-01", "G-01", "H-01", "I-01", "J-01", "K-01"]
     requests = spark.createDataFrame(
