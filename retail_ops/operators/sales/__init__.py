@@ -146,10 +146,14 @@ def layout(df: DataFrame, profile: Profile = ROW_AAD) -> DataFrame:
 
 
 def sales_extract(lines: DataFrame, keys: DataFrame, date: dt.date | None,
-                  profile: Profile = ROW_AAD) -> DataFrame:
-    """Decrypted, padded, de-duplicated lines of one partition date (all dates when None)."""
+                  profile: Profile = ROW_AAD, on_error: str = "fail") -> DataFrame:
+    """Decrypted, padded, de-duplicated lines of one partition date (all dates when None).
+
+    A value that does not decrypt fails the job, or becomes null with
+    ``on_error='null'``.
+    """
     scoped = lines if date is None else scan_partition(lines, date)
-    return layout(decrypt_lines(scoped, keys, profile), profile).distinct()
+    return layout(decrypt_lines(scoped, keys, profile, on_error), profile).distinct()
 
 
 def backfill_extract(lines: DataFrame, keys: DataFrame, profile: Profile = ROW_AAD) -> DataFrame:

@@ -65,10 +65,11 @@ def render_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_extract(spark: SparkSession, base_dir: str, date: dt.date | None = None,
-                  profile: str = "row_aad") -> DataFrame:
+                  profile: str = "row_aad", on_error: str = "fail") -> DataFrame:
     """One partition date decrypted, padded and de-duplicated, in the profile's layout."""
     lines = _lines(spark, base_dir)
-    return ops.sales_extract(lines, _keys(spark, base_dir), _date(lines, date), ops.PROFILES[profile])
+    return ops.sales_extract(lines, _keys(spark, base_dir), _date(lines, date), ops.PROFILES[profile],
+                             on_error)
 
 
 def sample_sales(spark: SparkSession, base_dir: str, date: dt.date | None = None,

@@ -68,6 +68,8 @@ def test_wrong_key_fails_the_job(spark):
     other = keys.withColumn("key", F.when(F.col("code") == "C_NAME", F.lit(bytes(32))).otherwise(F.col("key")))
     with pytest.raises(Exception):
         ops.sales_extract(lines, other, D).collect()
+    soft = ops.sales_extract(lines, other, D, on_error="null").first()
+    assert soft["CUSTOMER_NAME"] is None and soft["CUSTOMER_DOCUMENT"] == "00000001"
 
 
 def test_distinct_sales_law_and_backfill_law(spark, run_dir):
