@@ -63,8 +63,18 @@ def _lit_map(d: dict) -> Column:
 
 
 def distinct_observations(obs: DataFrame) -> DataFrame:
-    """Observations stored twice count once (one row per run, seq and check)."""
-    return obs.dropDuplicates(list(KEY))
+    """Observations identical in every column count once.
+
+    Maps cannot be compared in Spark, so ``attributes`` takes part through
+    its entries sorted by key.  Rows that share run, seq and check but
+    differ elsewhere are both kept.
+    """
+    if "attributes" not in obs.columns:
+        return obs.dropDuplicates()
+    entries = F.array_sort(F.map_entries(F.col("attributes")))
+    others = [c for c in obs.columns if c != "attributes"]
+    return obs.withColumn("_attr_entries", entries) \
+        .dropDuplicates(others + ["_attr_entries"]).drop("_attr_entries")
 
 
 def _is_2xx(c: Column) -> Column:

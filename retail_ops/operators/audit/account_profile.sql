@@ -1,6 +1,7 @@
 -- First user of the account export stored with each FSA-002 observation.
 WITH o AS (
-  SELECT DISTINCT ON (run_id, seq, check_id) run_id, seq, check_id, attributes['response'] AS resp
+  SELECT DISTINCT run_id, seq, check_id, has_token, http_status, fallback_status, payload_count, error,
+         suite, target, observed_at, attributes, attributes['response'] AS resp
   FROM check_observations WHERE check_id = 'FSA-002'),
 v AS (SELECT run_id, seq, CASE WHEN json_valid(resp) THEN resp END AS j FROM o),
 u AS (

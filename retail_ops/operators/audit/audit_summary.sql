@@ -1,8 +1,8 @@
 -- Per run: counts, overall risk and compromise over the gated checks.
 WITH classified AS (
   WITH o AS (
-  SELECT DISTINCT ON (run_id, seq, check_id) run_id, seq, check_id, has_token, http_status,
-         fallback_status, payload_count, error, suite, target, observed_at
+  SELECT DISTINCT run_id, seq, check_id, has_token, http_status,
+         fallback_status, payload_count, error, suite, target, observed_at, attributes
   FROM check_observations),
 c AS (
   SELECT *, coalesce(http_status BETWEEN 200 AND 299, false) AS ok, coalesce(has_token, false) AS tok

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retail_ops.operators import audit as ops
 from retail_ops.session import new_run_dir
 from retail_ops.sources.tables import read_table_stream
-from retail_ops.streaming.upsert import keep_latest, merge_into, read_stored
+from retail_ops.streaming.upsert import BUCKET, bucket_of, merge_into, overwrite_buckets, read_stored
 
-N_BUCKETS = 64
+N_BUCKETS = 256
 SUMMARY_COLUMNS = ("run_id", "total_tests", "unauthorized_access", "critical", "high",
                    "overall_risk", "compromised")
 
@@ -19,20 +18,18 @@ def _first_copy(df: DataFrame) -> DataFrame:
     return ops.distinct_observations(df)
 
 
-def summary_batch(batch: DataFrame, state: str, batch_id: int) -> None:
-    """Store the batch's observations, then recompute the summaries of the runs it touched.
+def summary_batch(batch: DataFrame, state: str, batch_id: int, n_buckets: int = N_BUCKETS) -> None:
+    """Store the batch's observations, then recompute the summaries of the buckets it touched.
 
-    Observations are stored bucketed by run, so a run's rows are re-read
-    from the buckets the batch touched only.  A late sign-in success thus
-    re-admits the run's dependent checks on the next refresh.
+    Observations and summaries are both bucketed by run, so a run's rows
+    are re-read from the touched buckets only, and each touched summary
+    bucket is rewritten whole.  A late sign-in success thus re-admits the
+    run's dependent checks on the next refresh.
     """
-    obs_path = state + "/observations"
-    merged = merge_into(batch, obs_path, ["run_id"], N_BUCKETS, _first_copy, batch_id)
-    runs = batch.select("run_id").distinct()
-    run_obs = merged.join(runs, "run_id", "left_semi")
-    summary = ops.audit_summary(ops.gate(ops.classify(run_obs))).withColumn("_batch", F.lit(batch_id))
-    merge_into(summary, state + "/summary", ["run_id"], N_BUCKETS,
-               keep_latest(["run_id"], ["_batch"]), batch_id)
+    merged = merge_into(batch, state + "/observations", ["run_id"], n_buckets, _first_copy, batch_id)
+    summary = ops.audit_summary(ops.gate(ops.classify(merged.drop(BUCKET))))
+    overwrite_buckets(summary.withColumn(BUCKET, bucket_of(["run_id"], n_buckets)),
+                      state + "/summary", batch_id)
 
 
 def start_summary_stream(spark: SparkSession, base_dir: str, state_dir: str,

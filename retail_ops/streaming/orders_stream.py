@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_ops.operators import orders as ops
 from retail_ops.session import new_run_dir
 from retail_ops.sources.replies import latest_reply
 from retail_ops.sources.tables import read_table, read_table_stream
-from retail_ops.streaming.upsert import keep_latest, merge_into, read_stored
+from retail_ops.functions.text import trim_control
+from retail_ops.streaming.upsert import (BUCKET, bucket_of, keep_latest, merge_into,
+                                         overwrite_buckets, read_buckets, read_stored,
+                                         touched_buckets)
 
 REPLY_COLUMNS = ("source", "k1", "k2", "fetched_at", "http_status", "body")
-N_BUCKETS = 64
+# Stored tables are bucketed by order id, so a batch re-reads only its buckets.
+N_BUCKETS = 256
 
 
 def reply_envelope(order_replies: DataFrame, payment_replies: DataFrame) -> DataFrame:
@@ -29,9 +33,9 @@ def current_replies(replies: DataFrame) -> DataFrame:
     return latest_reply(replies, ["source", "k1", "k2"]).select(*REPLY_COLUMNS)
 
 
-def merge_replies(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    return merge_into(batch.select(*REPLY_COLUMNS), path, ["source", "k1", "k2"], N_BUCKETS,
-                      current_replies, batch_id)
+def merge_replies(batch: DataFrame, path: str, batch_id: int, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Upsert replies into the current-reply table (bucketed by order id, ``k2``)."""
+    return merge_into(batch.select(*REPLY_COLUMNS), path, ["k2"], n_buckets, current_replies, batch_id)
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None) -> DataFrame:
@@ -71,44 +75,44 @@ def _as_payment_replies(current: DataFrame) -> DataFrame:
         F.col("k1").alias("company_code"), F.col("k2").alias("order_id"), "fetched_at", "http_status", "body")
 
 
-def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    stored = read_stored(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], like.schema)
-    return stored.select(*like.columns)
+def _order_key(order_id: Column) -> Column:
+    return trim_control(order_id)
 
 
-def reconcile_batch(batch: DataFrame, tenants: DataFrame, state: str, batch_id: int) -> None:
-    """Merge one micro-batch of request lines and replies, then refresh affected lines.
+def reconcile_batch(batch: DataFrame, tenants: DataFrame, state: str, batch_id: int,
+                    n_buckets: int = N_BUCKETS) -> None:
+    """Merge one micro-batch of request lines and replies, then refresh the touched buckets.
 
-    Affected lines are those that arrived in the batch and those whose
-    order or payment reply arrived in it; they are reconciled against the
-    stored current replies and upserted into the result table by ``pos``.
+    Request lines, current replies and results are all bucketed by order id.
+    The buckets touched by the batch (its lines' ids and its replies' ids)
+    are re-read, every line in them is reconciled against the current
+    replies of the same buckets, and those result buckets are overwritten.
+    A reply that arrives after its line was reported thus revises it.
     """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         new_lines = batch.filter(F.col("kind") == "line").select(*LINE_COLUMNS)
         replies = batch.filter(F.col("kind") == "reply").select(*REPLY_COLUMNS)
-        lines_path, replies_path = state + "/lines", state + "/current"
-        merge_into(new_lines, lines_path, ["pos"], N_BUCKETS, keep_latest(["pos"], ["pos"]), batch_id)
-        merge_replies(replies, replies_path, batch_id)
-        lines = _stored_or_empty(spark, lines_path, new_lines)
-        current = _stored_or_empty(spark, replies_path, replies)
-        keyed = ops.resolve_tenant(ops.read_order_ids(lines), tenants)
-        touched_orders = replies.filter(F.col("source") == "order").select(
-            F.col("k1").alias("tenant_key"), F.col("k2").alias("order_id")).distinct()
-        touched_pays = replies.filter(F.col("source") == "payment").select(
-            F.col("k1").alias("company_code"), F.col("k2").alias("order_id")).distinct()
-        affected = (keyed.join(new_lines.select("pos"), "pos", "left_semi")
-                    .unionByName(keyed.join(touched_orders, ["tenant_key", "order_id"], "left_semi"))
-                    .unionByName(keyed.join(touched_pays, ["company_code", "order_id"], "left_semi"))
-                    .select("pos").distinct())
-        todo = lines.join(affected, "pos", "left_semi")
+        lines_path, replies_path, result_path = state + "/lines", state + "/current", state + "/result"
+        merge_into(new_lines, lines_path, [_order_key(F.col("order_id"))], n_buckets,
+                   keep_latest(["pos"], ["pos"]), batch_id)
+        merge_replies(replies, replies_path, batch_id, n_buckets)
+        touched = new_lines.select(bucket_of([_order_key(F.col("order_id"))], n_buckets).alias(BUCKET)) \
+            .unionByName(replies.select(bucket_of(["k2"], n_buckets).alias(BUCKET)))
+        buckets = touched_buckets(touched)
+        if not buckets:
+            return
+        lines = read_buckets(spark, lines_path, buckets)
+        if lines is None:
+            return
+        lines = lines.select(*LINE_COLUMNS)
+        current = read_buckets(spark, replies_path, buckets)
+        current = (current.select(*REPLY_COLUMNS) if current is not None
+                   else spark.createDataFrame([], replies.schema))
         rows = ops.reconcile(ops.reconciliation_detail(
-            todo, tenants, _as_order_replies(current), _as_payment_replies(current)))
-        rows = rows.withColumn("_batch", F.lit(batch_id))
-        merge_into(rows, state + "/result", ["pos"], N_BUCKETS, keep_latest(["pos"], ["_batch"]), batch_id)
+            lines, tenants, _as_order_replies(current), _as_payment_replies(current)))
+        overwrite_buckets(rows.withColumn(BUCKET, bucket_of(["orderId"], n_buckets)), result_path, batch_id)
     finally:
         batch.unpersist()
 

@@ -1,18 +1,27 @@
-"""Key-bucketed upserts into a Parquet table, for ``foreachBatch`` sinks."""
+"""Key-bucketed Parquet tables updated from ``foreachBatch`` sinks.
+
+A stored table is partitioned by ``_bucket``, a hash of its bucket columns
+modulo a fixed bucket count.  A micro-batch rewrites only the buckets it
+touches: their stored rows and the batch rows are combined, staged under
+``<path>_staging/batch=<id>``, then written over those buckets with dynamic
+partition overwrite.  Every combine keeps the newest row per key, so a
+micro-batch replayed after a failure leaves the table as it was.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BUCKET = "_bucket"
 
 
-def bucket_of(cols: list[str], n_buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_buckets)).cast("int")
+def bucket_of(cols: list[Column | str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols]),
+                  F.lit(n_buckets)).cast("int")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -25,29 +34,47 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merge_into(batch: DataFrame, path: str, bucket_cols: list[str], n_buckets: int,
+def touched_buckets(df: DataFrame) -> list[int]:
+    """The distinct ``_bucket`` values of ``df``; at most the table's bucket count."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """Rows of the given buckets only (a partition filter on ``_bucket``)."""
+    stored = read_stored(spark, path)
+    if stored is None:
+        return None
+    return stored.filter(F.col(BUCKET).isin(buckets))
+
+
+def overwrite_buckets(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Stage ``rows`` (which carry ``_bucket``) and write them over their buckets at ``path``."""
+    spark = rows.sparkSession
+    staging = f"{path}_staging/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+    return staged
+
+
+def merge_into(batch: DataFrame, path: str, bucket_cols: list[Column | str], n_buckets: int,
                reduce: Callable[[DataFrame], DataFrame], batch_id: int) -> DataFrame:
     """Merge ``batch`` into the table at ``path``, rewriting only the buckets it touches.
 
-    The table is partitioned by a hash bucket of ``bucket_cols``.  The rows
-    of the touched buckets and the batch are combined by ``reduce`` (which
-    must return one row per key and prefer the newest row), staged under
-    ``path + '_staging'`` and then written over those buckets with dynamic
-    partition overwrite.  Returns the merged rows of the touched buckets.
+    ``reduce`` must return one row per key and prefer the newest row.
+    Returns the merged rows of the touched buckets (with ``_bucket``).
     """
     spark = batch.sparkSession
     b = batch.withColumn(BUCKET, bucket_of(bucket_cols, n_buckets))
-    stored = read_stored(spark, path)
+    buckets = touched_buckets(b)
+    if not buckets:
+        return b
+    stored = read_buckets(spark, path, buckets)
     if stored is not None:
-        touched = b.select(BUCKET).distinct()
-        b = stored.join(touched, BUCKET, "left_semi").unionByName(b, allowMissingColumns=True)
+        b = stored.unionByName(b, allowMissingColumns=True)
     merged = reduce(b.drop(BUCKET)).withColumn(BUCKET, bucket_of(bucket_cols, n_buckets))
-    staging = f"{path}_staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return staged.drop(BUCKET)
+    return overwrite_buckets(merged, path, batch_id)
 
 
 def keep_latest(keys: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:
