@@ -18,19 +18,7 @@ from pyspark.sql import functions as F
 
 from retail_ops.functions.crypto import decrypt_text, pad_national_id
 from retail_ops.functions.text import render_cell, trim_control
-
-# Columns of the sales view, in view order.
-SALES_COLUMNS = (
-    "partition_date", "source", "internal_code", "sell_tenant_id", "dispatch_tenant_id",
-    "order_id", "sale_note_number", "invoice_number", "store_type", "sale_date",
-    "sale_store_code", "sale_store_name", "pos", "sequence", "total_amount_order",
-    "document_type", "id_document_type", "ruc_company", "transaction_type", "customer_document",
-    "customer_document_type", "customer_name", "customer_last_name", "customer_email",
-    "customer_phone", "sku_code", "product_name", "quantity", "measurement_unit",
-    "origin_store_code", "origin_store_name", "origin_store_type", "price", "brand",
-    "current_state", "current_state_description", "delivery_date", "delivery_mode",
-    "delivery_type", "withdraw_store_code", "withdraw_store_name", "department_code",
-    "department_name", "category_code", "category_name", "flag_dad")
+from retail_ops.sources.tables import SALES_COLUMNS
 
 # Protected column -> short name used for its key column and plaintext.
 PROTECTED = {
