@@ -33,9 +33,10 @@ def summary_batch(batch: DataFrame, state: str, batch_id: int, n_buckets: int =
 
 
 def start_summary_stream(spark: SparkSession, base_dir: str, state_dir: str,
-                         max_files: int | None = None):
+                         max_files: int | None = None, n_buckets: int = N_BUCKETS):
+    """Start the stream that keeps ``state_dir/summary`` current as observations arrive."""
     obs = read_table_stream(spark, base_dir, "check_observations", max_files)
-    return (obs.writeStream.foreachBatch(lambda df, bid: summary_batch(df, state_dir, bid))
+    return (obs.writeStream.foreachBatch(lambda df, bid: summary_batch(df, state_dir, bid, n_buckets))
             .option("checkpointLocation", state_dir + "/checkpoint")
             .trigger(availableNow=True).start())
 

@@ -43,12 +43,12 @@ def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None
 
 
 def start_reply_stream(spark: SparkSession, base_dir: str, state_dir: str,
-                       max_files: int | None = None):
+                       max_files: int | None = None, n_buckets: int = N_BUCKETS):
     """Start the stream that upserts every stored reply into ``state_dir/current``."""
     replies = reply_envelope(_stream(spark, base_dir, "order_responses", max_files),
                              _stream(spark, base_dir, "payment_responses", max_files))
     table = state_dir + "/current"
-    return (replies.writeStream.foreachBatch(lambda df, bid: merge_replies(df, table, bid))
+    return (replies.writeStream.foreachBatch(lambda df, bid: merge_replies(df, table, bid, n_buckets))
             .option("checkpointLocation", state_dir + "/checkpoint")
             .trigger(availableNow=True).start())
 
@@ -118,7 +118,8 @@ def reconcile_batch(batch: DataFrame, tenants: DataFrame, state: str, batch_id:
 
 
 def start_reconcile_stream(spark: SparkSession, base_dir: str, state_dir: str,
-                           max_files: int | None = None):
+                           max_files: int | None = None, n_buckets: int = N_BUCKETS):
+    """Start the stream that keeps ``state_dir/result`` reconciled as lines and replies arrive."""
     tenants = read_table(spark, base_dir, "tenant_settings")
     lines = _stream(spark, base_dir, "order_requests", max_files).select(
         F.lit("line").alias("kind"), *LINE_COLUMNS)
@@ -126,7 +127,8 @@ def start_reconcile_stream(spark: SparkSession, base_dir: str, state_dir: str,
                              _stream(spark, base_dir, "payment_responses", max_files)) \
         .withColumn("kind", F.lit("reply"))
     both = lines.unionByName(replies, allowMissingColumns=True)
-    return (both.writeStream.foreachBatch(lambda df, bid: reconcile_batch(df, tenants, state_dir, bid))
+    return (both.writeStream.foreachBatch(
+        lambda df, bid: reconcile_batch(df, tenants, state_dir, bid, n_buckets))
             .option("checkpointLocation", state_dir + "/checkpoint")
             .trigger(availableNow=True).start())
 

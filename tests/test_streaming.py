@@ -47,7 +47,7 @@ def test_streams_match_batch_after_several_batches_and_restart(spark):
     _same(spark.read.parquet(state + "/current").select(*orders_stream.REPLY_COLUMNS), want)
 
     rstate = os.path.join(work, "reconcile")
-    orders_stream.start_reconcile_stream(spark, base, rstate, max_files=1).awaitTermination()
+    orders_stream.start_reconcile_stream(spark, base, rstate, max_files=1, n_buckets=8).awaitTermination()
     got = spark.read.parquet(rstate + "/result").select("pos", "orderId", "orderStatus", "paymentStatus", "success")
     _same(got, orders.reconcile_orders(spark, base).select("pos", "orderId", "orderStatus", "paymentStatus", "success"))
 
