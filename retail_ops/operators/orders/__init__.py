@@ -284,3 +284,22 @@ def parse_order_docs(order_responses: DataFrame) -> DataFrame:
 def parse_payment_docs(payment_responses: DataFrame) -> DataFrame:
     return current_payments(payment_responses).select(
         "company_code", "order_id", "http_status", "usable", *PAYMENT_FIELDS)
+
+
+def order_reply_retries(order_responses: DataFrame) -> DataFrame:
+    """Per tenant: orders fetched, orders fetched more than once, and re-fetches that changed status.
+
+    ``status_changed`` counts orders whose stored replies carry more than one
+    HTTP status (for example a 503 followed by a 200); ``stored_twice``
+    counts orders with the very same reply stored more than once.
+    """
+    per_order = order_responses.groupBy("tenant", "order_id").agg(
+        F.count(F.lit(1)).alias("_replies"),
+        F.count_distinct("http_status").alias("_statuses"),
+        F.count_distinct("fetched_at", "http_status", F.coalesce("body", F.lit(""))).alias("_distinct"))
+    return per_order.groupBy("tenant").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("_replies") > 1).alias("refetched"),
+        F.count_if(F.col("_statuses") > 1).alias("status_changed"),
+        F.count_if(F.col("_distinct") < F.col("_replies")).alias("stored_twice"),
+        F.sum("_replies").cast("bigint").alias("replies"))

@@ -209,3 +209,17 @@ def report_lines(extract: DataFrame) -> DataFrame:
     rows = extract.select(F.lit(1).alias("part"), F.lit(0).alias("seq"),
                           trim_control(F.concat_ws("\t", *cells)).alias("text"))
     return head.select("part", "seq", trim_control(F.col("text")).alias("text")).unionByName(rows)
+
+
+def late_sales_lines(lines: DataFrame) -> DataFrame:
+    """Per partition date: stored lines, lines stored after their sale date, and the largest lag.
+
+    A line sits in a later partition when it reached the warehouse after
+    its sale day; a one-date extract by partition then misses it for its
+    sale day.  Reads no protected column.
+    """
+    lag = F.datediff(F.col("partition_date"), F.col("sale_date"))
+    return lines.groupBy("partition_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(lag > 0).alias("late_lines"),
+        F.coalesce(F.max(F.when(lag > 0, lag)), F.lit(0)).alias("max_lag_days"))

@@ -103,6 +103,11 @@ def reformat_wall_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.payment_wall_clock(read_table(spark, base_dir, "payment_responses"))
 
 
+def order_reply_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tenant: how often orders were re-fetched and whether their status changed."""
+    return ops.order_reply_retries(read_table(spark, base_dir, "order_responses"))
+
+
 def report_rows(reconciled: DataFrame) -> DataFrame:
     """Reconciliation rows as report text: ``orderIsCompleted`` prints null as 'null'."""
     cols = []

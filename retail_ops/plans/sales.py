@@ -135,6 +135,11 @@ def _written_dates(spark: SparkSession, out: str, part_col: str) -> DataFrame |
         raise
 
 
+def late_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per partition date: lines stored after their sale date and the largest lag."""
+    return ops.late_sales_lines(_lines(spark, base_dir))
+
+
 # Default text of the ad-hoc query: lines and revenue per store and partition date.
 STORE_DAY_TOTALS_SQL = """
 SELECT partition_date, sale_store_code, count(*) AS lines,
