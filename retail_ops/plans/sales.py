@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_ops.operators import sales as ops
-from retail_ops.session import new_run_dir
+from retail_ops.session import new_run_dir, state_dir_for
 from retail_ops.sinks.text import read_text_report, write_text_report
 from retail_ops.sources.tables import read_table
 
@@ -103,7 +103,7 @@ def sales_extract_backfill(spark: SparkSession, base_dir: str, out_dir: str | No
     partition overwrite, so rewriting a date replaces only that date.
     """
     prof = ops.PROFILES[profile]
-    out = out_dir or new_run_dir(spark, "sales_backfill", "current")
+    out = out_dir or state_dir_for(spark, "sales_backfill", base_dir)
     part_col = prof.out_name("partition_date")
     lines = _lines(spark, base_dir)
     done = _written_dates(spark, out, part_col)

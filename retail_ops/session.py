@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,3 +41,14 @@ def new_run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str
     """
     rid = run_id or uuid.uuid4().hex
     return f"{work_root(spark)}/{job}/{rid}"
+
+
+def state_dir_for(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The folder holding ``job``'s lasting state for the tables under ``source_dir``.
+
+    The same source folder always maps to the same state folder, so a rerun
+    resumes where the previous run stopped, while another source folder
+    never shares (and never mixes into) that state.
+    """
+    key = hashlib.sha256(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return new_run_dir(spark, job, f"source-{key}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_ops.operators import audit as ops
-from retail_ops.session import new_run_dir
+from retail_ops.session import state_dir_for
 from retail_ops.sources.tables import read_table_stream
 from retail_ops.streaming.upsert import BUCKET, bucket_of, merge_into, overwrite_buckets, read_stored
 
@@ -43,7 +43,7 @@ def start_summary_stream(spark: SparkSession, base_dir: str, state_dir: str,
 
 def audit_summary_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream observations into a stored per-run summary table; return it once caught up."""
-    state = state_dir or new_run_dir(spark, "audit_summary_stream", "current")
+    state = state_dir or state_dir_for(spark, "audit_summary_stream", base_dir)
     start_summary_stream(spark, base_dir, state).awaitTermination()
     result = read_stored(spark, state + "/summary")
     if result is None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_ops.operators import orders as ops
-from retail_ops.session import new_run_dir
+from retail_ops.session import state_dir_for
 from retail_ops.sources.replies import latest_reply
 from retail_ops.sources.tables import read_table, read_table_stream
 from retail_ops.functions.text import trim_control
@@ -55,7 +55,7 @@ def start_reply_stream(spark: SparkSession, base_dir: str, state_dir: str,
 
 def latest_order_replies(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream both reply tables into the current-reply table and return it once caught up."""
-    state = state_dir or new_run_dir(spark, "latest_order_replies", "current")
+    state = state_dir or state_dir_for(spark, "latest_order_replies", base_dir)
     start_reply_stream(spark, base_dir, state).awaitTermination()
     return spark.read.parquet(state + "/current").select(*REPLY_COLUMNS)
 
@@ -135,7 +135,7 @@ def start_reconcile_stream(spark: SparkSession, base_dir: str, state_dir: str,
 
 def reconcile_orders_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream request lines and replies into a stored reconciliation table; return it caught up."""
-    state = state_dir or new_run_dir(spark, "reconcile_orders_stream", "current")
+    state = state_dir or state_dir_for(spark, "reconcile_orders_stream", base_dir)
     start_reconcile_stream(spark, base_dir, state).awaitTermination()
     result = read_stored(spark, state + "/result")
     if result is None:

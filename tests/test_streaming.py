@@ -55,3 +55,13 @@ def test_streams_match_batch_after_several_batches_and_restart(spark):
     audit_stream.start_summary_stream(spark, base, astate, max_files=1).awaitTermination()
     got = spark.read.parquet(astate + "/summary").select(*audit_stream.SUMMARY_COLUMNS)
     _same(got, audit.audit_summary(spark, base).select(*audit_stream.SUMMARY_COLUMNS))
+
+
+def test_default_state_is_kept_per_source_folder(spark):
+    small, larger = table_dir("sf0.001"), table_dir("odd")
+    a = audit_stream.audit_summary_stream(spark, small).count()
+    b = audit_stream.audit_summary_stream(spark, larger).count()
+    assert a == audit.audit_summary(spark, small).count()
+    assert b == audit.audit_summary(spark, larger).count()
+    # running again on the first folder resumes its own state unchanged
+    assert audit_stream.audit_summary_stream(spark, small).count() == a
