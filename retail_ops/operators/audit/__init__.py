@@ -123,13 +123,16 @@ def _sign_in(suite: Column, cid: Column) -> Column:
 def gate(classified: DataFrame) -> DataFrame:
     """Keep dependent checks only in runs whose sign-in check succeeded.
 
-    Written as a window over ``run_id``; the hash partitioning it needs is
-    the one the per-run roll-ups need next, so gating adds no shuffle.
+    The signed-in runs are found by an aggregate (partial before the
+    shuffle, one row per run) and attached with a left join, which adaptive
+    execution can split when one run holds a large share of the rows.
     """
-    signed = F.max(_sign_in(F.col("suite"), F.col("check_id")) & (F.col("status") == SUCCESS)) \
-        .over(Window.partitionBy("run_id"))
+    sign_in_ok = _sign_in(F.col("suite"), F.col("check_id")) & (F.col("status") == SUCCESS)
+    signed = (classified.filter(sign_in_ok).groupBy(F.col("run_id").alias("_run"))
+              .agg(F.lit(True).alias("_signed_in")))
+    joined = classified.join(signed, F.col("run_id") == F.col("_run"), "left")
     keep = F.col("check_id").isin(*ALWAYS_KEPT) | F.coalesce(F.col("_signed_in"), F.lit(False))
-    return classified.withColumn("_signed_in", signed).filter(keep).drop("_signed_in")
+    return joined.filter(keep).select(*classified.columns)
 
 
 def gated_checks(obs: DataFrame) -> DataFrame:

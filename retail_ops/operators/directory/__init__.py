@@ -61,10 +61,14 @@ def _resolve(entries: DataFrame, users: DataFrame, errors: DataFrame | None,
     ``carry`` columns along, and folds the error flags.
     """
     keyed = users.filter(F.col("id").isNotNull())
-    payload = [F.col("pos").alias("user_pos"), F.col("id").alias("user_id")] + [F.col(c) for c in carry]
-    keys = keyed.select(F.lit(0).alias("_kind"), F.col("id").alias("_key"), *payload) \
+    payload = F.struct(F.col("pos").alias("user_pos"), F.col("id").alias("user_id"), *[F.col(c) for c in carry])
+    user_keys = keyed.select(F.lit(0).alias("_kind"), F.col("id").alias("_key"), payload.alias("_u")) \
         .unionByName(keyed.filter(F.col("userPrincipalName").isNotNull()).select(
-            F.lit(1).alias("_kind"), F.lower("userPrincipalName").alias("_key"), *payload))
+            F.lit(1).alias("_kind"), F.lower("userPrincipalName").alias("_key"), payload.alias("_u")))
+    # One row per key (the user with the smallest pos), reduced before the
+    # shuffle, so the probe join never pairs an entry with many rows.
+    keys = user_keys.groupBy("_kind", "_key").agg(F.min("_u").alias("_u")) \
+        .select("_kind", "_key", *[F.col(f"_u.{c}").alias(c) for c in ("user_pos", "user_id", *carry)])
     kinds = [F.struct(F.lit(0).alias("_kind"), F.col("user_ref").alias("_key")),
              F.struct(F.lit(1).alias("_kind"), F.lower("user_ref").alias("_key"))]
     flags = []
@@ -73,10 +77,10 @@ def _resolve(entries: DataFrame, users: DataFrame, errors: DataFrame | None,
         for m in NOT_FOUND_MARKERS:
             nf = nf | F.coalesce(F.col("message").contains(m), F.lit(False))
         user_stage = F.col("stage") == "user"
-        keys = keys.unionByName(errors.select(
-            F.lit(2).alias("_kind"), F.col("user_ref").alias("_key"),
-            (user_stage & nf).alias("_nf"), user_stage.alias("_err"),
-            (F.col("stage") == "roles").alias("_roles_err")), allowMissingColumns=True)
+        error_keys = errors.groupBy(F.lit(2).alias("_kind"), F.col("user_ref").alias("_key")).agg(
+            F.max(user_stage & nf).alias("_nf"), F.max(user_stage).alias("_err"),
+            F.max(F.col("stage") == "roles").alias("_roles_err"))
+        keys = keys.unionByName(error_keys, allowMissingColumns=True)
         kinds.append(F.struct(F.lit(2).alias("_kind"), F.col("user_ref").alias("_key")))
         flags = [F.coalesce(F.max("_nf"), F.lit(False)).alias("_user_not_found"),
                  F.coalesce(F.max("_err"), F.lit(False)).alias("_user_error"),
