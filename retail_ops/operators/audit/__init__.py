@@ -263,12 +263,16 @@ def listing_summary(objects: DataFrame, folder_sample: int | None = None) -> Dat
     pos) are looked at; the object count always covers the whole listing.
     """
     f = objects.select("listing_id", "pos", top_level_folder(F.col("name")).alias("folder"))
-    if folder_sample is not None:
+    folders = F.array_sort(F.collect_set("folder")).alias("folders")
+    if folder_sample is None:
+        out = f.groupBy("listing_id").agg(F.count(F.lit(1)).alias("objects"), folders)
+    else:
+        # A top-N per listing, which Spark limits before the shuffle as well.
         rank = F.row_number().over(Window.partitionBy("listing_id").orderBy("pos"))
-        f = f.withColumn("folder", F.when(rank <= folder_sample, F.col("folder")))
-    folders = F.array_sort(F.collect_set("folder"))
-    return f.groupBy("listing_id").agg(F.count(F.lit(1)).alias("objects"), folders.alias("folders")) \
-        .withColumn("folder_count", F.size("folders").cast("int"))
+        first = f.withColumn("_rank", rank).filter(F.col("_rank") <= folder_sample)
+        counts = f.groupBy("listing_id").agg(F.count(F.lit(1)).alias("objects"))
+        out = counts.join(first.groupBy("listing_id").agg(folders), "listing_id")
+    return out.withColumn("folder_count", F.size("folders").cast("int"))
 
 
 def first_objects(objects: DataFrame, n: int = 10, sample: int = 3) -> DataFrame:

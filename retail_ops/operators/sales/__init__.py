@@ -147,13 +147,19 @@ def sales_extract(lines: DataFrame, keys: DataFrame, date: dt.date | None,
 def backfill_extract(lines: DataFrame, keys: DataFrame, profile: Profile = ROW_AAD) -> DataFrame:
     """The extract of every partition date at once, clustered by date for a partitioned write.
 
-    Equal rows share their partition date and internal code, so a range
-    shuffle on those two columns both co-locates duplicates for the
-    de-duplication and keeps each output task to a few dates.
+    One range shuffle on (partition date, hash of the whole row) serves
+    both needs: equal rows have equal hashes, so duplicates meet in one
+    task for the de-duplication, and each task covers a short run of dates,
+    so the partitioned write opens few files per task.  Hashing the whole
+    row spreads a date or a sale that holds a large share of the lines
+    over many tasks.
     """
     df = layout(decrypt_lines(lines, keys, profile), profile)
-    pd_col, ic_col = profile.out_name("partition_date"), profile.out_name("internal_code")
-    return df.repartitionByRange(pd_col, ic_col).distinct()
+    cols = df.columns
+    hashed = df.withColumn("_row_hash", F.xxhash64(*cols))
+    part = profile.out_name("partition_date")
+    return hashed.repartitionByRange(part, "_row_hash").dropDuplicates(cols + ["_row_hash"]) \
+        .drop("_row_hash")
 
 
 def distinct_sales(lines: DataFrame, keys: DataFrame) -> DataFrame:
