@@ -82,3 +82,26 @@ def test_missing_users_file(spark, run_dir):
     lines = plans.write_missing_users(spark, base, run_dir).orderBy("line_no").collect()
     missing = plans.missing_users(spark, base).orderBy("pos").collect()
     assert [r["text"] for r in lines] == [r["entry"] for r in missing]
+
+
+def test_case_variants_stay_separate_matrix_columns(spark, run_dir):
+    from retail_ops.sinks.csv import read_csv_records, write_csv_records
+    roles = [("u1", 1, "directoryRole", "r1", "Admin", None), ("u1", 2, "directoryRole", "r2", "admin", None),
+             ("u1", 3, "directoryRole", "r3", "Usuario", None)]
+    listed = ops.audit_listed_users(*_inputs(spark, roles))
+    cols = ops.matrix_columns(listed)
+    assert cols == ["Admin", "Usuario", "admin"]
+    header = list(ops.MATRIX_FIXED) + cols
+    write_csv_records(spark, header, ops.matrix_records(listed, cols), run_dir + "/m")
+    recs = read_csv_records(spark, run_dir + "/m", len(header))
+    assert [r["value"] for r in recs.filter("rec_no = 0").orderBy("field_no").collect()] == header
+    first = [r["value"] for r in recs.filter("rec_no = 1").orderBy("field_no").collect()]
+    assert first == ["Ana@corp.example", "Existe", "3", "✓", "✓", "✓"]
+
+
+def test_user_roles_csv_round_trip(spark, run_dir):
+    base = table_dir("sf0.01")
+    back = plans.write_user_roles_csv(spark, base, run_dir)
+    lists = {r["id"]: (r["assigned_roles"], str(r["role_count"])) for r in plans.user_role_list(spark, base).collect()}
+    got = {r["User ID"]: (r["Assigned Roles"], r["Role Count"]) for r in back.collect()}
+    assert got == lists

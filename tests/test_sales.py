@@ -107,3 +107,13 @@ def test_tsv_report_layout(spark, run_dir):
     assert lines[1]["text"] == "-" * 80
     assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
     assert all(len(r["text"].split("\t")) == 46 for r in lines[2:])
+
+
+def test_adhoc_sql_with_parameters(spark):
+    base = table_dir("sf0.001")
+    df = plans.adhoc_sql(spark, base, "SELECT count(*) AS n FROM invoice_lines WHERE sale_store_code = :store",
+                         args={"store": "T0117"})
+    want = spark.read.parquet(base + "/invoice_lines.parquet").filter("sale_store_code = 'T0117'").count()
+    assert df.first()["n"] == want
+    assert plans.adhoc_sql(spark, base).agg(F.sum("lines")).first()[0] == \
+        spark.read.parquet(base + "/invoice_lines.parquet").count()
