@@ -117,3 +117,34 @@ def test_adhoc_sql_with_parameters(spark):
     assert df.first()["n"] == want
     assert plans.adhoc_sql(spark, base).agg(F.sum("lines")).first()[0] == \
         spark.read.parquet(base + "/invoice_lines.parquet").count()
+
+
+def _plain_rows(spark, base, date):
+    """Lines of one date decrypted with Spark's aes_decrypt directly, as Python tuples."""
+    lines = spark.read.parquet(base + "/invoice_lines.parquet").filter(F.col("partition_date") == F.lit(date))
+    keys = {r["code"]: r["key"] for r in spark.read.parquet(base + "/cipher_keys.parquet").collect()}
+    codes = {"customer_document": "C_ID", "customer_name": "C_NAME", "customer_last_name": "C_LAST_NAME",
+             "customer_email": "C_EMAIL", "customer_phone": "C_TELEPHONE"}
+    cols = []
+    for c in lines.columns:
+        if c in codes:
+            key = F.unhex(F.lit(keys[codes[c]].hex()))
+            cols.append(F.aes_decrypt(F.col(c), key, F.lit("GCM"), F.lit("DEFAULT"),
+                                      F.col("internal_code").cast("binary")).cast("string").alias(c))
+        else:
+            cols.append(F.col(c))
+    return [r.asDict() for r in lines.select(*cols).collect()]
+
+
+def test_extract_matches_brute_force(spark):
+    base = table_dir("sf0.01")
+    date = ops.default_partition_date(spark.read.parquet(base + "/invoice_lines.parquet"))
+    want = set()
+    for row in _plain_rows(spark, base, date):
+        doc, kind = row["customer_document"], row["customer_document_type"]
+        if kind == "DNI" and doc is not None and len(doc) < 8:
+            doc = ("00000000" + doc.strip(" "))[-8:]
+        row["customer_document"] = doc
+        want.add(tuple(row[c] for c in ops.SALES_COLUMNS))
+    got = {tuple(r) for r in plans.sales_extract(spark, base, date).collect()}
+    assert got == want
