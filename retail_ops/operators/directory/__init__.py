@@ -277,17 +277,20 @@ def user_role_list(nested: DataFrame) -> DataFrame:
                          F.size("assignedRoles").cast("bigint").alias("role_count"))
 
 
-def rank_desc(df: DataFrame, n_col: str, name_col: str, partition: list[str] | None = None) -> Column:
-    w = Window.orderBy(F.desc(n_col), F.asc(name_col))
-    if partition:
-        w = Window.partitionBy(*partition).orderBy(F.desc(n_col), F.asc(name_col))
+def rank_desc(n_col: str, name_col: str, partition: list[str] | None = None) -> Column:
+    """1-based rank by ``n_col`` descending, ties by ``name_col`` in code point order.
+
+    Only used on small tables (ten rows, or one row per role or department).
+    """
+    order = [F.desc(n_col), F.asc(name_col)]
+    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return F.row_number().over(w).cast("int")
 
 
 def top_roles(distribution: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most assigned role names, ties by name (a top-k, so one small task)."""
     top = distribution.orderBy(F.desc("assignments"), F.asc("role_name")).limit(n)
-    return top.select(rank_desc(top, "assignments", "role_name").alias("rank"), "role_name", "assignments")
+    return top.select(rank_desc("assignments", "role_name").alias("rank"), "role_name", "assignments")
 
 
 def ranked_breakdowns(reports: DataFrame, departments: DataFrame) -> DataFrame:
@@ -296,7 +299,7 @@ def ranked_breakdowns(reports: DataFrame, departments: DataFrame) -> DataFrame:
                           F.col("holders").alias("n")) \
         .unionByName(departments.select(F.lit("department").alias("kind"),
                                         F.col("department").alias("name"), F.col("users").alias("n")))
-    return both.select("kind", rank_desc(both, "n", "name", ["kind"]).alias("rank"), "name", "n")
+    return both.select("kind", rank_desc("n", "name", ["kind"]).alias("rank"), "name", "n")
 
 
 def role_column_names(roles: DataFrame) -> DataFrame:

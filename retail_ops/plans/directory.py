@@ -201,12 +201,11 @@ USER_ROLES_HEADER = ("User ID", "Display Name", "User Principal Name", "Departme
 
 def user_roles_report(nested: DataFrame) -> DataFrame:
     """Rows of the user roles CSV, one per directory user, with ``pos`` for ordering."""
-    lst = ops.user_role_list(nested).withColumnRenamed("id", "_id")
-    df = nested.join(lst, nested["id"] == lst["_id"])
+    names = F.transform("assignedRoles", lambda r: r["roleName"])
     vals = [F.col("id"), F.col("displayName"), F.col("userPrincipalName"), F.col("department"),
-            F.col("jobTitle"), F.col("accountEnabled").cast("string"), F.col("assigned_roles"),
-            F.col("role_count").cast("string")]
-    return df.select("pos", *[v.alias(h) for v, h in zip(vals, USER_ROLES_HEADER)])
+            F.col("jobTitle"), F.col("accountEnabled").cast("string"), F.array_join(names, "; "),
+            F.size("assignedRoles").cast("string")]
+    return nested.select("pos", *[v.alias(h) for v, h in zip(vals, USER_ROLES_HEADER)])
 
 
 def write_user_roles_csv(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
