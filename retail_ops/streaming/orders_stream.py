@@ -12,7 +12,7 @@ from retail_ops.sources.tables import read_table, read_table_stream
 from retail_ops.functions.text import trim_control
 from retail_ops.streaming.upsert import (BUCKET, bucket_of, keep_latest, merge_into,
                                          overwrite_buckets, read_buckets, read_stored,
-                                         touched_buckets)
+                                         stream_key, touched_buckets)
 
 REPLY_COLUMNS = ("source", "k1", "k2", "fetched_at", "http_status", "body")
 # Stored tables are bucketed by order id, so a batch re-reads only its buckets.
@@ -33,9 +33,9 @@ def current_replies(replies: DataFrame) -> DataFrame:
     return latest_reply(replies, ["source", "k1", "k2"]).select(*REPLY_COLUMNS)
 
 
-def merge_replies(batch: DataFrame, path: str, batch_id: int, n_buckets: int = N_BUCKETS) -> DataFrame:
+def merge_replies(batch: DataFrame, path: str, batch_id: int, key: str, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Upsert replies into the current-reply table (bucketed by order id, ``k2``)."""
-    return merge_into(batch.select(*REPLY_COLUMNS), path, ["k2"], n_buckets, current_replies, batch_id)
+    return merge_into(batch.select(*REPLY_COLUMNS), path, ["k2"], n_buckets, current_replies, batch_id, key)
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None) -> DataFrame:
@@ -48,7 +48,8 @@ def start_reply_stream(spark: SparkSession, base_dir: str, state_dir: str,
     replies = reply_envelope(_stream(spark, base_dir, "order_responses", max_files),
                              _stream(spark, base_dir, "payment_responses", max_files))
     table = state_dir + "/current"
-    return (replies.writeStream.foreachBatch(lambda df, bid: merge_replies(df, table, bid, n_buckets))
+    key = stream_key(spark, state_dir)
+    return (replies.writeStream.foreachBatch(lambda df, bid: merge_replies(df, table, bid, key, n_buckets))
             .option("checkpointLocation", state_dir + "/checkpoint")
             .trigger(availableNow=True).start())
 
@@ -79,7 +80,7 @@ def _order_key(order_id: Column) -> Column:
     return trim_control(order_id)
 
 
-def reconcile_batch(batch: DataFrame, tenants: DataFrame, state: str, batch_id: int,
+def reconcile_batch(batch: DataFrame, tenants: DataFrame, state: str, batch_id: int, key: str,
                     n_buckets: int = N_BUCKETS) -> None:
     """Merge one micro-batch of request lines and replies, then refresh the touched buckets.
 
@@ -96,8 +97,8 @@ def reconcile_batch(batch: DataFrame, tenants: DataFrame, state: str, batch_id:
         replies = batch.filter(F.col("kind") == "reply").select(*REPLY_COLUMNS)
         lines_path, replies_path, result_path = state + "/lines", state + "/current", state + "/result"
         merge_into(new_lines, lines_path, [_order_key(F.col("order_id"))], n_buckets,
-                   keep_latest(["pos"], ["pos"]), batch_id)
-        merge_replies(replies, replies_path, batch_id, n_buckets)
+                   keep_latest(["pos"], ["pos"]), batch_id, key)
+        merge_replies(replies, replies_path, batch_id, key, n_buckets)
         touched = new_lines.select(bucket_of([_order_key(F.col("order_id"))], n_buckets).alias(BUCKET)) \
             .unionByName(replies.select(bucket_of(["k2"], n_buckets).alias(BUCKET)))
         buckets = touched_buckets(touched)
@@ -112,7 +113,8 @@ def reconcile_batch(batch: DataFrame, tenants: DataFrame, state: str, batch_id:
                    else spark.createDataFrame([], replies.schema))
         rows = ops.reconcile(ops.reconciliation_detail(
             lines, tenants, _as_order_replies(current), _as_payment_replies(current)))
-        overwrite_buckets(rows.withColumn(BUCKET, bucket_of(["orderId"], n_buckets)), result_path, batch_id)
+        overwrite_buckets(rows.withColumn(BUCKET, bucket_of(["orderId"], n_buckets)), result_path,
+                          batch_id, key)
     finally:
         batch.unpersist()
 
@@ -127,8 +129,9 @@ def start_reconcile_stream(spark: SparkSession, base_dir: str, state_dir: str,
                              _stream(spark, base_dir, "payment_responses", max_files)) \
         .withColumn("kind", F.lit("reply"))
     both = lines.unionByName(replies, allowMissingColumns=True)
+    key = stream_key(spark, state_dir)
     return (both.writeStream.foreachBatch(
-        lambda df, bid: reconcile_batch(df, tenants, state_dir, bid, n_buckets))
+        lambda df, bid: reconcile_batch(df, tenants, state_dir, bid, key, n_buckets))
             .option("checkpointLocation", state_dir + "/checkpoint")
             .trigger(availableNow=True).start())
 

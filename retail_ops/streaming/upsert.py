@@ -3,13 +3,21 @@
 A stored table is partitioned by ``_bucket``, a hash of its bucket columns
 modulo a fixed bucket count.  A micro-batch rewrites only the buckets it
 touches: their stored rows and the batch rows are combined, staged under
-``<path>_staging/batch=<id>``, then written over those buckets with dynamic
-partition overwrite.  Every combine keeps the newest row per key, so a
-micro-batch replayed after a failure leaves the table as it was.
+``<path>_staging/<stream key>/batch=<id>``, then written over those buckets
+with dynamic partition overwrite.
+
+Failures: a micro-batch that did not finish is replayed by the stream with
+the same batch id.  If its staged rows are complete (Spark's ``_SUCCESS``
+marker), the replay writes them again instead of recombining, because the
+table may have lost a bucket between the delete and the rename of the
+overwrite; if they are not complete, the table was not touched yet and the
+rows are recombined.  The stream key changes when a stream starts from a
+new checkpoint, so its batch ids never meet an old staging folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +32,13 @@ def bucket_of(cols: list[Column | str], n_buckets: int) -> Column:
                   F.lit(n_buckets)).cast("int")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of its Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None before its first write."""
     try:
@@ -47,11 +62,12 @@ def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFram
     return stored.filter(F.col(BUCKET).isin(buckets))
 
 
-def overwrite_buckets(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Stage ``rows`` (which carry ``_bucket``) and write them over their buckets at ``path``."""
+def overwrite_buckets(rows: DataFrame, path: str, batch_id: int, key: str) -> DataFrame:
+    """Stage ``rows`` (which carry ``_bucket``) once, then write them over their buckets at ``path``."""
     spark = rows.sparkSession
-    staging = f"{path}_staging/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(staging)
+    staging = f"{path}_staging/{key}/batch={batch_id}"
+    if not path_exists(spark, staging + "/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
@@ -59,7 +75,7 @@ def overwrite_buckets(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
 
 
 def merge_into(batch: DataFrame, path: str, bucket_cols: list[Column | str], n_buckets: int,
-               reduce: Callable[[DataFrame], DataFrame], batch_id: int) -> DataFrame:
+               reduce: Callable[[DataFrame], DataFrame], batch_id: int, key: str) -> DataFrame:
     """Merge ``batch`` into the table at ``path``, rewriting only the buckets it touches.
 
     ``reduce`` must return one row per key and prefer the newest row.
@@ -74,7 +90,22 @@ def merge_into(batch: DataFrame, path: str, bucket_cols: list[Column | str], n_b
     if stored is not None:
         b = stored.unionByName(b, allowMissingColumns=True)
     merged = reduce(b.drop(BUCKET)).withColumn(BUCKET, bucket_of(bucket_cols, n_buckets))
-    return overwrite_buckets(merged, path, batch_id)
+    return overwrite_buckets(merged, path, batch_id, key)
+
+
+def stream_key(spark: SparkSession, state_dir: str) -> str:
+    """Identity of the stream whose checkpoint is ``state_dir/checkpoint``.
+
+    Kept in ``state_dir/stream_key``; a new one is made whenever the
+    checkpoint does not exist yet, so staging folders of an earlier
+    checkpoint are never mistaken for this stream's.
+    """
+    key_path = state_dir + "/stream_key"
+    if path_exists(spark, state_dir + "/checkpoint") and path_exists(spark, key_path):
+        return spark.read.text(key_path).first()[0]
+    key = uuid.uuid4().hex
+    spark.createDataFrame([(key,)], "value string").coalesce(1).write.mode("overwrite").text(key_path)
+    return key
 
 
 def keep_latest(keys: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:

@@ -65,3 +65,22 @@ def test_default_state_is_kept_per_source_folder(spark):
     assert b == audit.audit_summary(spark, larger).count()
     # running again on the first folder resumes its own state unchanged
     assert audit_stream.audit_summary_stream(spark, small).count() == a
+
+
+def test_replayed_batch_restores_a_bucket_lost_mid_overwrite(spark):
+    import shutil
+
+    from retail_ops.streaming.upsert import keep_latest, merge_into
+
+    work = tempfile.mkdtemp(prefix="run-")
+    table = os.path.join(work, "t")
+    first = spark.createDataFrame([(k, 1) for k in range(40)], "k int, v int")
+    merge_into(first, table, ["k"], 4, keep_latest(["k"], ["v"]), 0, "s1")
+    update = spark.createDataFrame([(k, 2) for k in range(0, 40, 3)], "k int, v int")
+    merge_into(update, table, ["k"], 4, keep_latest(["k"], ["v"]), 1, "s1")
+    want = sorted(tuple(r) for r in spark.read.parquet(table).select("k", "v").collect())
+    # As if the driver died after the overwrite removed a bucket and before it renamed the new one in.
+    lost = sorted(d for d in os.listdir(table) if d.startswith("_bucket="))[0]
+    shutil.rmtree(os.path.join(table, lost))
+    merge_into(update, table, ["k"], 4, keep_latest(["k"], ["v"]), 1, "s1")
+    assert sorted(tuple(r) for r in spark.read.parquet(table).select("k", "v").collect()) == want
