@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
-def read_positioned_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text file(s) at ``path`` with a sortable position.
-
-    ``pos`` is a struct ``(file, block_start, row_id)`` taken at the scan:
-    it sorts lines in file-name order and, within a file, in line order.
-    """
-    df = spark.read.text(path).select(
-        F.col("value").alias("text"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"))
-    return df.select(F.struct("_file", "_block", "_row").alias("pos"), "text")
-
-
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text file(s) at ``path`` numbered 1, 2, ... in file order.
 

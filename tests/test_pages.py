@@ -3,7 +3,7 @@
 import json
 
 from retail_ops.operators import directory as ops
-from retail_ops.sources.pages import memberships_from_pages, users_from_pages
+from retail_ops.sources.pages import memberships_from_pages, roles_from_pages, users_from_pages
 
 
 def test_users_from_pages_keep_scan_order(spark):
@@ -35,3 +35,11 @@ def test_legacy_labels(spark):
     assert ops.matrix_records(listed, ["R"]).first()["fields"][0] == "gone@x"
     lines = ops.missing_user_lines(listed, legacy_labels=True).collect()
     assert [r["text"] for r in lines] == ["Usuario no encontrado"]
+
+
+def test_roles_from_pages(spark):
+    # Made-up role catalogue pages for the test.
+    pages = spark.createDataFrame([(0, json.dumps({"value": [{"id": "r1", "displayName": "R", "description": None}]})),
+                                   (1, '{"value": [{"id": "r2"}]}')], "page_no int, body string")
+    assert [tuple(r) for r in roles_from_pages(pages).orderBy("pos").collect()] == \
+        [(0, "r1", "R", None), (1, "r2", None, None)]

@@ -1,6 +1,7 @@
 """Sales extracts: decryption, padding, de-duplication after decryption, key checks, plans."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +149,17 @@ def test_extract_matches_brute_force(spark):
         want.add(tuple(row[c] for c in ops.SALES_COLUMNS))
     got = {tuple(r) for r in plans.sales_extract(spark, base, date).collect()}
     assert got == want
+
+
+def test_rewriting_one_backfill_date_keeps_the_others(spark, run_dir):
+    base = table_dir("sf0.001")
+    out = run_dir + "/extract"
+    plans.sales_extract_backfill(spark, base, out)
+    before = {(r[0], r[1]) for r in spark.read.parquet(out).groupBy("PARTITION_DATE").count().collect()}
+    date = sorted(before)[len(before) // 2][0]
+    files_before = {p for p in os.listdir(out) if p.startswith("PARTITION_DATE=")}
+    plans.rewrite_sales_date(spark, base, out, date)
+    after = {(r[0], r[1]) for r in spark.read.parquet(out).groupBy("PARTITION_DATE").count().collect()}
+    assert after == before
+    files_after = {p for p in os.listdir(out) if p.startswith("PARTITION_DATE=")}
+    assert files_after == files_before
