@@ -10,7 +10,7 @@ from retail_ops.sources.tables import read_table_stream
 from retail_ops.streaming.upsert import (BUCKET, bucket_of, merge_into, overwrite_buckets, read_stored,
                                          stream_key)
 
-N_BUCKETS = 256
+N_BUCKETS = 64
 SUMMARY_COLUMNS = ("run_id", "total_tests", "unauthorized_access", "critical", "high",
                    "overall_risk", "compromised")
 

@@ -16,7 +16,7 @@ from retail_ops.streaming.upsert import (BUCKET, bucket_of, keep_latest, merge_i
 
 REPLY_COLUMNS = ("source", "k1", "k2", "fetched_at", "http_status", "body")
 # Stored tables are bucketed by order id, so a batch re-reads only its buckets.
-N_BUCKETS = 256
+N_BUCKETS = 64
 
 
 def reply_envelope(order_replies: DataFrame, payment_replies: DataFrame) -> DataFrame:

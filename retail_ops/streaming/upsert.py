@@ -67,7 +67,8 @@ def overwrite_buckets(rows: DataFrame, path: str, batch_id: int, key: str) -> Da
     spark = rows.sparkSession
     staging = f"{path}_staging/{key}/batch={batch_id}"
     if not path_exists(spark, staging + "/_SUCCESS"):
-        rows.write.mode("overwrite").parquet(staging)
+        # Clustered by bucket, so each bucket is written by one task: one file per bucket.
+        rows.repartition(BUCKET).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
