@@ -216,27 +216,36 @@ def write_user_roles_csv(spark: SparkSession, base_dir: str, run_dir: str | None
     return read_csv_report(spark, path, list(USER_ROLES_HEADER))
 
 
-def analyze_directory(spark: SparkSession, base_dir: str, run_dir: str | None = None,
-                      write_reports: bool = False) -> DataFrame:
+def analyze_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-directory analysis: one row of totals, department and role statistics.
 
-    The nested user table is built once and checkpointed into the shared
-    checkpoint folder, and every statistic is computed from it.  With
-    ``write_reports`` the user roles CSV and the role reports (as Parquet)
-    are written under ``run_dir`` as well.
+    Every statistic comes from the nested user-with-roles table.
     """
     nested = ops.nest_user_roles(_users_norm(spark, base_dir), _roles(spark, base_dir))
-    if write_reports:
-        new_run_dir(spark, "analyze_directory")  # sets the checkpoint folder when unset
-        nested = nested.checkpoint(eager=True)
+    return _directory_summary(nested)
+
+
+def _directory_summary(nested: DataFrame) -> DataFrame:
     users = nested.select("pos", "id", "displayName", "department", "accountEnabled")
     long = ops.explode_nested(nested).withColumnRenamed("role_pos", "pos")
-    summary = ops.directory_summary(users, long)
-    if write_reports:
-        out = run_dir or new_run_dir(spark, "analyze_directory")
-        write_csv_report(user_roles_report(nested), out + "/user_roles", order_by=("pos",))
-        ops.role_reports(long).write.mode("overwrite").parquet(out + "/role_reports")
-    return summary
+    return ops.directory_summary(users, long)
+
+
+def run_directory_analysis(spark: SparkSession, base_dir: str, run_dir: str) -> dict:
+    """The whole-directory job: user roles CSV, role reports and the summary under ``run_dir``.
+
+    Every user is read (no page cap).  The nested user-with-roles table is
+    built once and checkpointed to the shared checkpoint folder; the CSV,
+    the role reports and the summary are all computed from it.
+    """
+    new_run_dir(spark, "directory_analysis")  # makes sure the checkpoint folder is set
+    nested = ops.nest_user_roles(_users_norm(spark, base_dir), _roles(spark, base_dir)).checkpoint(eager=True)
+    write_csv_report(user_roles_report(nested), run_dir + "/user_roles", order_by=("pos",))
+    long = ops.explode_nested(nested).withColumnRenamed("role_pos", "pos")
+    ops.role_reports(long).write.mode("overwrite").parquet(run_dir + "/role_reports")
+    summary = _directory_summary(nested)
+    summary.write.mode("overwrite").json(run_dir + "/summary")
+    return summary.first().asDict()
 
 
 def user_requests_from_file(spark: SparkSession, path: str) -> DataFrame:

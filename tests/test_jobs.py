@@ -70,3 +70,12 @@ def test_audit_and_sales_jobs(spark, run_dir):
     n = sales.run_sales_extract(spark, table_dir("sf0.001"), run_dir + "/s")
     lines = spark.read.text(run_dir + "/s/report").count()
     assert lines == n + 2
+
+
+def test_directory_analysis_job(spark, run_dir):
+    base = table_dir("sf0.01")
+    out = directory.run_directory_analysis(spark, base, run_dir + "/d")
+    assert out["total_users"] == directory.normalize_users(spark, base).count()
+    assert spark.read.parquet(run_dir + "/d/role_reports").count() == directory.role_reports(spark, base).count()
+    assert read_csv_report(spark, run_dir + "/d/user_roles", list(directory.USER_ROLES_HEADER)).count() == \
+        out["total_users"]
