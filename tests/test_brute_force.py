@@ -111,3 +111,49 @@ def test_masked_attributes_and_report_results(spark, folder):
         gated[r["run_id"]].append((r["seq"], r["check_id"], r["type"], r["status"], r["risk"]))
     for r in audit.audit_report(spark, base).collect():
         assert [tuple(x) for x in r["results"]] == sorted(gated[r["run_id"]], key=lambda t: (t[0], t[1]))
+
+
+def _render(v):
+    if v is None:
+        return "NULL"
+    s = str(v)
+    return s[:27] + "..." if len(s) > 30 else s
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_role_matrix_long_form(spark, folder):
+    base = table_dir(folder)
+    listed = directory.audit_listed_users(spark, base).collect()
+    cols = sorted({n.replace(" ", "_").replace(".", "_") for r in listed if r["status"] == "EXISTS"
+                   for n in r["roles"]}) or ["Sin_Roles_Encontrados"]
+    want = set()
+    for r in listed:
+        mapped = {n.replace(" ", "_").replace(".", "_") for n in r["roles"]}
+        exists = r["status"] == "EXISTS"
+        for i, c in enumerate(cols, start=1):
+            cell = ("✓" if c in mapped else "") if exists else r["label"]
+            want.add((r["pos"], c, i, r["userPrincipalName"] if exists else r["entry"], r["label"],
+                      r["role_count"] if exists else 0, cell))
+    got = {tuple(x) for x in directory.role_matrix(spark, base).collect()}
+    assert got == want
+
+
+def test_report_cells_and_tsv_lines(spark, run_dir):
+    from retail_ops.plans import sales
+    base = table_dir("sf0.01")
+    rows = _rows(base, "invoice_lines")
+    got = sorted(tuple(r)[2:5] for r in sales.render_cells(spark, base).collect())
+    want = sorted((_render(r["product_name"]), _render(r["sale_store_name"]), _render(r["category_name"]))
+                  for r in rows)
+    assert got == want
+    extract = sales.sales_extract(spark, base).collect()
+    lines = sales.write_sales_tsv(spark, base, None, run_dir).collect()
+    body = sorted(r["text"] for r in lines if r["line_no"] > 2)
+
+    def cell(v):
+        if v is None:
+            return "NULL"
+        return _render(v.isoformat() if hasattr(v, "isoformat") else v)
+
+    control = "".join(chr(c) for c in range(33))
+    assert body == sorted("\t".join(cell(v) for v in r).strip(control) for r in extract)
