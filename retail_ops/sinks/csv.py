@@ -12,19 +12,6 @@ from pyspark.sql import functions as F
 
 from retail_ops.sources.text import number_file_rows, with_file_position
 
-WRITE_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-}
-
 READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -39,26 +26,20 @@ READ_OPTIONS = {
 
 
 def write_csv_report(df: DataFrame, path: str, order_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` (all columns cast to text first) as a CSV folder, replacing ``path``.
+    """Write ``df`` as a CSV report under ``path``, replacing it.
 
-    With ``order_by`` rows are range-partitioned and sorted on those columns
-    (which are not written unless they are among the columns), so the part
-    files read in order give the rows in that order.
+    The header is the column names (``order_by`` columns are used for
+    ordering only and not written).  Rows follow in ``order_by`` order.
     """
     cols = [c for c in df.columns if c not in order_by]
-    out = df
-    if order_by:
-        out = out.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    out.select(*[F.col(c).cast("string") for c in cols]).write.mode("overwrite") \
-        .options(**WRITE_OPTIONS).csv(path)
-    return path
+    fields = F.array(*[F.col(c).cast("string") for c in cols]).alias("fields")
+    return write_csv_records(df.sparkSession, cols, df.select(*order_by, fields), path, order_by)
 
 
 def read_csv_report(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Rows of a written CSV report, every column as text; an empty field reads as ''."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+    recs = _numbered_records(spark, path, len(columns)).filter(F.col("row_no") >= 1)
+    return recs.select(*[F.coalesce(F.col(f"_c{i}"), F.lit("")).alias(c) for i, c in enumerate(columns)])
 
 
 def csv_field(c: Column) -> Column:
@@ -72,28 +53,37 @@ def csv_line(fields: Column) -> Column:
     return F.array_join(F.transform(fields, csv_field), ",", "")
 
 
-def write_csv_records(spark: SparkSession, header: list[str], records: DataFrame, path: str) -> str:
-    """Write a CSV whose header is ``header`` and whose records are ``(pos, fields)`` in pos order.
+def write_csv_records(spark: SparkSession, header: list[str], records: DataFrame, path: str,
+                      order_by: tuple[str, ...] = ("pos",)) -> str:
+    """Write a CSV with ``header`` and ``records`` (``fields`` array plus ordering columns).
 
     The header goes to the first part file and records follow in range
-    partitions of ``pos``, so reading the part files in name order gives the
-    records in list order.  Column names are written as given, so names that
-    differ only by case, or equal a fixed column, stay separate.
+    partitions of ``order_by``, so reading the part files in name order
+    gives the records in that order.  Column names are written as given,
+    so names that differ only by case, or equal a fixed column, stay
+    separate.  Spark's own CSV writer is not used because it also quotes
+    fields that start with '#' and skips records that render empty.
     """
     head = spark.createDataFrame([(header,)], "fields array<string>").coalesce(1) \
         .select(csv_line(F.col("fields")).alias("text"))
-    body = (records.repartitionByRange("pos").sortWithinPartitions("pos")
-            .select(csv_line(F.col("fields")).alias("text")))
+    body = records
+    if order_by:
+        body = body.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    body = body.select(csv_line(F.col("fields")).alias("text"))
     head.unionByName(body).write.mode("overwrite").option("encoding", "UTF-8").text(path)
     return path
 
 
-def read_csv_records(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
-    """Records of a written CSV as ``(rec_no, field_no, value)``; the header is record 0."""
+def _numbered_records(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
     schema = ", ".join(f"_c{i} string" for i in range(n_fields))
     opts = dict(READ_OPTIONS, header="false")
     df = with_file_position(spark.read.options(**opts).schema(schema).csv(path))
-    numbered = number_file_rows(df, first=0)
+    return number_file_rows(df, first=0)
+
+
+def read_csv_records(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
+    """Records of a written CSV as ``(rec_no, field_no, value)``; the header is record 0."""
+    numbered = _numbered_records(spark, path, n_fields)
     vals = F.array(*[F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(n_fields)])
     return numbered.select(F.col("row_no").alias("rec_no"), F.posexplode(vals).alias("_i", "value")) \
         .select("rec_no", (F.col("_i") + 1).cast("int").alias("field_no"), "value")
