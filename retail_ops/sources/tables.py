@@ -76,12 +76,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the path's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
+def is_single_file(spark: SparkSession, base_dir: str, name: str) -> bool:
+    """Whether table ``name`` is stored as one Parquet file rather than a folder of files."""
+    path = table_path(base_dir, name).rstrip("/")
+    files = read_table(spark, base_dir, name).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path)
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
@@ -95,6 +94,6 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(read_table(spark, base_dir, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_directory(spark, path):
+    if not is_single_file(spark, base_dir, name):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

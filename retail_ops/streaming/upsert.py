@@ -32,11 +32,15 @@ def bucket_of(cols: list[Column | str], n_buckets: int) -> Column:
                   F.lit(n_buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file at ``path`` exists (read through the file source, so any file system works)."""
+    try:
+        spark.read.text(path).limit(0).collect()
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -66,7 +70,7 @@ def overwrite_buckets(rows: DataFrame, path: str, batch_id: int, key: str) -> Da
     """Stage ``rows`` (which carry ``_bucket``) once, then write them over their buckets at ``path``."""
     spark = rows.sparkSession
     staging = f"{path}_staging/{key}/batch={batch_id}"
-    if not path_exists(spark, staging + "/_SUCCESS"):
+    if not file_exists(spark, staging + "/_SUCCESS"):
         # Clustered by bucket, so each bucket is written by one task: one file per bucket.
         rows.repartition(BUCKET).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
@@ -102,7 +106,7 @@ def stream_key(spark: SparkSession, state_dir: str) -> str:
     checkpoint are never mistaken for this stream's.
     """
     key_path = state_dir + "/stream_key"
-    if path_exists(spark, state_dir + "/checkpoint") and path_exists(spark, key_path):
+    if file_exists(spark, state_dir + "/checkpoint/metadata") and file_exists(spark, key_path + "/_SUCCESS"):
         return spark.read.text(key_path).first()[0]
     key = uuid.uuid4().hex
     spark.createDataFrame([(key,)], "value string").coalesce(1).write.mode("overwrite").text(key_path)
