@@ -41,3 +41,14 @@ def assert_same(left, right):
     assert len(left) == len(right), f"{len(left)} rows vs {len(right)} rows"
     for a, b in zip(left, right):
         assert a == b, f"{a}\n!=\n{b}"
+
+
+def plan_text(df):
+    """The physical plan as printed by ``explain``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()

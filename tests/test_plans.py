@@ -9,7 +9,7 @@ from retail_ops.operators import audit as audit_ops
 from retail_ops.operators import orders as order_ops
 from retail_ops.plans import audit, directory, orders, sales
 from retail_ops.sources.tables import read_table
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, plan_text, rows_of
 from tests.conftest import table_dir
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -27,7 +27,7 @@ def _jobs():
 
 @pytest.mark.parametrize("name,fn", list(_jobs()), ids=[n for n, _ in _jobs()])
 def test_no_python_in_plan(spark, name, fn):
-    plan = fn(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(fn(spark, table_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
@@ -62,5 +62,5 @@ def test_summary_laws(spark):
 
 
 def test_first_objects_limits_each_listing_before_the_shuffle(spark):
-    plan = audit.first_objects(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(audit.first_objects(spark, table_dir("sf0.001")))
     assert "WindowGroupLimit" in plan

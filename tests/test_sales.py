@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from retail_ops.functions.crypto import encrypt_text
 from retail_ops.operators import sales as ops
 from retail_ops.plans import sales as plans
+from tests.compare import plan_text
 from tests.conftest import table_dir
 
 D = dt.date(2026, 3, 1)
@@ -92,7 +93,7 @@ def test_distinct_sales_law_and_backfill_law(spark, run_dir):
 
 def test_extract_plan_prunes_and_broadcasts_keys(spark):
     base = table_dir("sf0.01")
-    plan = plans.sales_extract(spark, base, D)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(plans.sales_extract(spark, base, D))
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
     assert "PushedFilters: [IsNotNull(partition_date), EqualTo(partition_date" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
