@@ -113,6 +113,7 @@ def classify(obs: DataFrame) -> DataFrame:
 
 
 def classify_checks(obs: DataFrame) -> DataFrame:
+    """Distinct observations as typed check results: type, status and risk."""
     return classify(distinct_observations(obs)).select(*KEY, "type", "status", "risk")
 
 
@@ -136,6 +137,7 @@ def gate(classified: DataFrame) -> DataFrame:
 
 
 def gated_checks(obs: DataFrame) -> DataFrame:
+    """Distinct, classified observations with dependent checks gated on sign-in."""
     return gate(classify(distinct_observations(obs)))
 
 
@@ -159,12 +161,14 @@ def summary_columns(results: DataFrame, group: list[str], extra: list[Column] =
 
 
 def audit_summary(gated: DataFrame) -> DataFrame:
+    """Per run: check count, successes, risk counts, overall and confirmed risk."""
     return summary_columns(gated, ["run_id"]).select(
         "run_id", "total_tests", "unauthorized_access", "critical", "high", "medium", "low",
         "overall_risk", "compromised", "confirmed_risk")
 
 
 def permissions_found(gated: DataFrame) -> DataFrame:
+    """Per run: types of the successful checks in (seq, check id) order, repeats kept."""
     found = F.sort_array(F.collect_list(F.when(F.col("status") == SUCCESS,
                                                F.struct("seq", "check_id", "type"))))
     return gated.groupBy("run_id").agg(F.transform(found, lambda s: s["type"]).alias("permissions"))
@@ -228,10 +232,12 @@ def account_profile(obs: DataFrame) -> DataFrame:
 
 
 def masked_attributes(obs: DataFrame) -> DataFrame:
+    """Distinct observations with secret attributes hidden and long content shortened."""
     return distinct_observations(obs).select(*KEY, mask_attributes(F.col("attributes")).alias("attributes"))
 
 
 def target_risk_overview(report: DataFrame) -> DataFrame:
+    """Per storage target: runs, compromised runs, the latest run and its overall risk."""
     latest = F.max_by(F.struct("run_id", "overall_risk"), F.struct("started_at", "run_id"))
     return report.groupBy("target").agg(
         F.count(F.lit(1)).alias("runs"), F.count_if("compromised").alias("compromised_runs"),
@@ -247,11 +253,13 @@ DETAILS = ("size", "contentType", "updated", "generation")
 
 
 def scan_object_listing(objects: DataFrame) -> DataFrame:
+    """Listed objects with missing details shown as ``unknown``."""
     return objects.select("listing_id", "pos", "name",
                           *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in DETAILS])
 
 
 def object_folders(objects: DataFrame) -> DataFrame:
+    """Each listed object with its top-level folder."""
     return objects.select("pos", "name", top_level_folder(F.col("name")).alias("folder"))
 
 

@@ -118,12 +118,14 @@ def user_status(entries: DataFrame, users: DataFrame, errors: DataFrame,
 
 
 def user_status_counts(status: DataFrame) -> DataFrame:
+    """One row: entries in total and by status (repeated entries count each time)."""
     s = F.col("status")
     return status.agg(F.count(F.lit(1)).alias("total"), F.count_if(s == EXISTS).alias("existing"),
                       F.count_if(s == NOT_FOUND).alias("not_found"), F.count_if(s == ERROR).alias("errors"))
 
 
 def missing_users(status: DataFrame) -> DataFrame:
+    """Entries whose status is NOT_FOUND (lookup errors left out)."""
     return status.filter(F.col("status") == NOT_FOUND).select("pos", "entry")
 
 
@@ -208,6 +210,7 @@ def explode_nested(nested: DataFrame) -> DataFrame:
 
 
 def account_activity(users_norm: DataFrame) -> DataFrame:
+    """One row: total, active and inactive users (missing flag counts as inactive)."""
     return users_norm.agg(F.count(F.lit(1)).alias("total"),
                           F.count_if(F.col("accountEnabled")).alias("active")) \
         .withColumn("inactive", F.col("total") - F.col("active"))
@@ -218,6 +221,7 @@ def _has_department(c: Column) -> Column:
 
 
 def department_counts(users_norm: DataFrame) -> DataFrame:
+    """Users per exact department text, leaving out null and empty departments."""
     return (users_norm.filter(_has_department(F.col("department")))
             .groupBy("department").agg(F.count(F.lit(1)).alias("users")))
 
@@ -272,6 +276,7 @@ def role_department_counts(long: DataFrame) -> DataFrame:
 
 
 def user_role_list(nested: DataFrame) -> DataFrame:
+    """Per user: role names joined by '; ' in membership order, and their count."""
     names = F.transform("assignedRoles", lambda r: r["roleName"])
     return nested.select("id", F.array_join(names, "; ").alias("assigned_roles"),
                          F.size("assignedRoles").cast("bigint").alias("role_count"))
@@ -303,6 +308,7 @@ def ranked_breakdowns(reports: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def role_column_names(roles: DataFrame) -> DataFrame:
+    """Matrix column name of each role name, and how many names share it."""
     names = roles.select(F.col("roleName").alias("role_name")).distinct() \
         .withColumn("column_name", role_column_name(F.col("role_name")))
     return names.withColumn("clashes", F.count(F.lit(1)).over(Window.partitionBy("column_name")))

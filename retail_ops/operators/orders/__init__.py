@@ -194,6 +194,7 @@ def reconcile_orders(requests: DataFrame, tenants: DataFrame, order_responses: D
 
 
 def order_outcome(detail: DataFrame) -> DataFrame:
+    """Per kept request line: outcome case 1-5, success flag and error message."""
     return detail.select("pos", F.col("order_id").alias("orderId"), F.col("outcome").cast("int"),
                          "success", "errorMessage")
 
@@ -225,11 +226,13 @@ def order_failure_reasons(detail: DataFrame) -> DataFrame:
 
 
 def join_orders(lines: DataFrame) -> DataFrame:
+    """Per kept request line: whether a reply is stored and whether the current one is usable."""
     return lines.select("pos", "order_id", "fetched", F.col("usable").alias("found"),
                         F.col("http_status").cast("int"))
 
 
 def join_payments(detail: DataFrame) -> DataFrame:
+    """Per kept request line: whether the payment is looked up, found, and its status."""
     lk = F.col("looked_up")
     return detail.select("pos", lk.alias("looked_up"),
                          F.when(lk, F.col("payment_usable")).alias("payment_found"),
@@ -242,6 +245,7 @@ def usable_orders(order_responses: DataFrame) -> DataFrame:
 
 
 def payment_lookup_gate(order_responses: DataFrame) -> DataFrame:
+    """Usable orders with their first payment system name and whether it skips the lookup."""
     d = usable_orders(order_responses)
     name = F.when(F.length("paymentSystemName") > 0, F.col("paymentSystemName"))
     return d.select("tenant", "order_id", name.alias("payment_system_name"),
@@ -249,12 +253,14 @@ def payment_lookup_gate(order_responses: DataFrame) -> DataFrame:
 
 
 def first_payment(order_responses: DataFrame) -> DataFrame:
+    """Usable orders with the first payment of the first transaction and the null-element flag."""
     d = usable_orders(order_responses)
     return d.select("tenant", "order_id", "vtexPaymentId", "paymentSystem", "paymentSystemName",
                     "null_element")
 
 
 def cancellation_dates(order_responses: DataFrame) -> DataFrame:
+    """Usable orders with raw and Lima-time cancellation and cancellation-request dates."""
     d = usable_orders(order_responses)
     return d.select("tenant", "order_id", F.col("cancellation_date").alias("cancellation_raw"),
                     F.col("cancellation_request_date").alias("request_raw"),
@@ -263,18 +269,21 @@ def cancellation_dates(order_responses: DataFrame) -> DataFrame:
 
 
 def creation_local_time(order_responses: DataFrame) -> DataFrame:
+    """Usable orders with their creation date text and its Lima local time."""
     d = usable_orders(order_responses)
     return d.select("tenant", "order_id", F.col("creationDate").alias("raw"),
                     to_local_time(F.col("creationDate")).alias("local"))
 
 
 def payment_wall_clock(payment_responses: DataFrame) -> DataFrame:
+    """Usable payments with their payment date text reprinted at its wall-clock time."""
     d = current_payments(payment_responses).filter("usable")
     return d.select("company_code", "order_id", F.col("paymentDate").alias("raw"),
                     reformat_wall_clock(F.col("paymentDate")).alias("out"))
 
 
 def parse_order_docs(order_responses: DataFrame) -> DataFrame:
+    """Current order reply per (tenant, order id) with its typed document fields."""
     return current_orders(order_responses).select(
         "tenant", "order_id", "fetched_at", "http_status", "usable", "status", "statusDescription",
         "isCompleted", "creationDate", "hostname", "cancellation_date",
@@ -282,6 +291,7 @@ def parse_order_docs(order_responses: DataFrame) -> DataFrame:
 
 
 def parse_payment_docs(payment_responses: DataFrame) -> DataFrame:
+    """Current payment reply per (company code, order id) with its ten fields."""
     return current_payments(payment_responses).select(
         "company_code", "order_id", "http_status", "usable", *PAYMENT_FIELDS)
 

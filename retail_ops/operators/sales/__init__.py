@@ -180,6 +180,7 @@ def decrypt_columns(lines: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def pad_documents(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every line with its decrypted national id, raw and padded."""
     keyed = attach_keys(lines.select("internal_code", "customer_document_type", "customer_document"),
                         keys, ROW_AAD)
     raw = decrypt_text(F.col("customer_document"), F.col("key_document"), ROW_AAD.aad_column())

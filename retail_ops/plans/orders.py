@@ -22,6 +22,7 @@ def _tables(spark: SparkSession, base_dir: str):
 
 
 def detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every kept request line with documents, flags, outcome and error (all columns)."""
     return ops.reconciliation_detail(*_tables(spark, base_dir))
 
 

@@ -35,6 +35,7 @@ def write_lines_or_nothing(lines: DataFrame, path: str, order_by: tuple[str, ...
 
 
 def empty_lines(spark: SparkSession) -> DataFrame:
+    """An empty ``(line_no, text)`` result, for reports that wrote no file."""
     return spark.createDataFrame([], "line_no bigint, text string")
 
 

@@ -88,6 +88,7 @@ def latest_reply(replies: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def is_2xx(status: Column) -> Column:
+    """True for an HTTP status from 200 to 299."""
     return (status >= 200) & (status <= 299)
 
 

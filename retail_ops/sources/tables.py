@@ -62,6 +62,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -28,6 +28,7 @@ BUCKET = "_bucket"
 
 
 def bucket_of(cols: list[Column | str], n_buckets: int) -> Column:
+    """Bucket number of a row: a hash of ``cols`` modulo ``n_buckets``."""
     return F.pmod(F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols]),
                   F.lit(n_buckets)).cast("int")
 
