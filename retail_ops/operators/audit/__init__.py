@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from retail_ops.functions.attributes import mask_attributes
+from retail_ops.functions.attributes import SECRET_KEYS, mask_attributes
 from retail_ops.functions.text import top_level_folder
 
 SUCCESS, FAILED, ERROR, SKIPPED = "SUCCESS", "FAILED", "ERROR", "SKIPPED"
@@ -308,3 +308,15 @@ def exposed_listing_folders(objects: DataFrame, summary_with_target: DataFrame)
                          top_level_folder(F.col("name")).alias("folder"))
     return obj.join(runs, "_run").groupBy("target", "folder").agg(
         F.count(F.lit(1)).alias("objects"), F.count_distinct("listing_id").alias("listings"))
+
+
+def exposed_secret_kinds(gated: DataFrame) -> DataFrame:
+    """Per storage target and secret kind: runs in which a successful check exposed it.
+
+    A secret kind is an attribute key among :data:`SECRET_KEYS` present on
+    a SUCCESS check.  Only key names and counts are returned, never values.
+    """
+    found = gated.filter(F.col("status") == SUCCESS).select(
+        "target", "run_id", F.explode(F.map_keys("attributes")).alias("secret"))
+    return (found.filter(F.col("secret").isin(*SECRET_KEYS))
+            .groupBy("target", "secret").agg(F.count_distinct("run_id").alias("runs")))

@@ -313,3 +313,18 @@ def order_reply_retries(order_responses: DataFrame) -> DataFrame:
         F.count_if(F.col("_statuses") > 1).alias("status_changed"),
         F.count_if(F.col("_distinct") < F.col("_replies")).alias("stored_twice"),
         F.sum("_replies").cast("bigint").alias("replies"))
+
+
+def payment_status_mix(detail: DataFrame) -> DataFrame:
+    """Per tenant, payment status and method: reconciled lines and distinct orders.
+
+    Only lines whose payment was found (outcome 5) have a payment status;
+    skipped payment systems appear with status ``SKIPPED`` and failed lines
+    are left out.
+    """
+    ok = detail.filter(F.col("success"))
+    status = F.when(F.col("outcome") == 3, F.lit("SKIPPED")).otherwise(F.col("p_status"))
+    method = F.when(F.col("outcome") == 3, F.col("paymentSystemName")).otherwise(F.col("p_paymentMethod"))
+    return (ok.groupBy(F.col("tenant_key").alias("tenant"), status.alias("payment_status"),
+                       method.alias("payment_method"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")))

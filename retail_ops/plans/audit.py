@@ -79,6 +79,11 @@ def first_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.first_objects(_objects(spark, base_dir))
 
 
+def exposed_secret_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per target: which kinds of secret successful checks exposed, in how many runs."""
+    return ops.exposed_secret_kinds(ops.gated_checks(_obs(spark, base_dir)))
+
+
 def exposed_listing_folders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per target: folders seen in listings of compromised runs."""
     gated = ops.gated_checks(_obs(spark, base_dir))

@@ -104,6 +104,11 @@ def reformat_wall_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.payment_wall_clock(read_table(spark, base_dir, "payment_responses"))
 
 
+def payment_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tenant: successful lines by payment status and method."""
+    return ops.payment_status_mix(detail(spark, base_dir))
+
+
 def order_reply_retries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tenant: how often orders were re-fetched and whether their status changed."""
     return ops.order_reply_retries(read_table(spark, base_dir, "order_responses"))
