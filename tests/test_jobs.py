@@ -79,3 +79,22 @@ def test_directory_analysis_job(spark, run_dir):
     assert spark.read.parquet(run_dir + "/d/role_reports").count() == directory.role_reports(spark, base).count()
     assert read_csv_report(spark, run_dir + "/d/user_roles", list(directory.USER_ROLES_HEADER)).count() == \
         out["total_users"]
+
+
+def test_id_list_with_windows_line_endings(spark, run_dir):
+    path = os.path.join(run_dir, "ids.txt")
+    # Made-up id list for the test, saved with CRLF line endings and a tab.
+    _write(path, "1000000000001-01\r\n\t1000000000002-01 \r\n\r\n#1000000000003-01\r\n")
+    req = orders.order_requests_from_file(spark, path, "shop")
+    kept = order_ops.read_order_ids(req).orderBy("pos").collect()
+    assert [r["order_id"] for r in kept] == ["1000000000001-01", "1000000000002-01", "#1000000000003-01"]
+    assert [r["pos"] for r in kept] == [1, 2, 4]
+
+
+def test_text_audit_report_has_no_secret(spark, run_dir):
+    base = table_dir("sf0.01")
+    lines = audit.write_audit_text(spark, base, run_dir).collect()
+    secrets = {v for r in spark.read.parquet(base + "/check_observations.parquet").collect()
+               for k, v in r["attributes"].items() if k in ("idToken", "refreshToken", "apiKey", "password")}
+    text = "\n".join(r["text"] for r in lines)
+    assert secrets and "********" in text and not any(s in text for s in secrets)
