@@ -209,13 +209,14 @@ def order_summary(detail: DataFrame, tenants: DataFrame) -> DataFrame:
     df = tenants.select("tenant").join(counts, "tenant", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
     ok = F.coalesce(F.col("succeeded"), F.lit(0)).cast("bigint")
+    df = df.select("tenant", total.alias("total"), ok.alias("succeeded"), (total - ok).alias("failed"))
 
-    def pct(n: Column) -> Column:
-        return F.when(total > 0, F.floor(n * 100 / total)).otherwise(F.lit(0)).cast("bigint")
+    def pct(n: str) -> Column:
+        # integer division, truncating: 2 of 3 gives 66
+        return F.expr(f"CASE WHEN total > 0 THEN {n} * 100 div total ELSE 0 END").cast("bigint")
 
-    return df.select("tenant", total.alias("total"), ok.alias("succeeded"),
-                     (total - ok).alias("failed"), pct(ok).alias("success_pct"),
-                     pct(total - ok).alias("failure_pct"))
+    return df.select("tenant", "total", "succeeded", "failed", pct("succeeded").alias("success_pct"),
+                     pct("failed").alias("failure_pct"))
 
 
 def order_failure_reasons(detail: DataFrame) -> DataFrame:
