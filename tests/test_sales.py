@@ -164,3 +164,17 @@ def test_rewriting_one_backfill_date_keeps_the_others(spark, run_dir):
     assert after == before
     files_after = {p for p in os.listdir(out) if p.startswith("PARTITION_DATE=")}
     assert files_after == files_before
+
+
+def test_partitioned_view_reads_one_date_folder(spark, run_dir):
+    src = table_dir("sf0.01")
+    base = os.path.join(run_dir, "tables")
+    spark.read.parquet(src + "/invoice_lines.parquet").write.partitionBy("partition_date") \
+        .parquet(base + "/invoice_lines.parquet")
+    spark.read.parquet(src + "/cipher_keys.parquet").write.parquet(base + "/cipher_keys.parquet")
+    date = ops.default_partition_date(spark.read.parquet(src + "/invoice_lines.parquet"))
+    df = plans.sales_extract(spark, base, date)
+    plan = plan_text(df)
+    assert "PartitionFilters: [isnotnull(partition_date" in plan and "(partition_date" in plan
+    want = plans.sales_extract(spark, src, date)
+    assert df.exceptAll(want).count() == 0 and want.exceptAll(df).count() == 0
