@@ -108,8 +108,11 @@ def sales_extract_backfill(spark: SparkSession, base_dir: str, out_dir: str | No
     lines = _lines(spark, base_dir)
     done = _written_dates(spark, out, part_col)
     if done is not None:
-        lines = lines.join(done.select(F.col(part_col).alias("partition_date")),
-                           "partition_date", "left_anti")
+        # One value per day, so the lists are small; a literal list lets Spark read
+        # only the folders of the missing dates when the view is partitioned by date.
+        finished = {r[0] for r in done.collect()}
+        todo = [r[0] for r in lines.select("partition_date").distinct().collect() if r[0] not in finished]
+        lines = lines.filter(F.col("partition_date").isin(todo))
     extract = ops.backfill_extract(lines, _keys(spark, base_dir), prof)
     (extract.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(out))
