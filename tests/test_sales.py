@@ -178,3 +178,20 @@ def test_partitioned_view_reads_one_date_folder(spark, run_dir):
     assert "PartitionFilters: [isnotnull(partition_date" in plan and "(partition_date" in plan
     want = plans.sales_extract(spark, src, date)
     assert df.exceptAll(want).count() == 0 and want.exceptAll(df).count() == 0
+
+
+def test_backfill_restart_finishes_missing_dates_only(spark, run_dir):
+    import shutil
+
+    base = table_dir("sf0.001")
+    out = run_dir + "/extract"
+    full = plans.sales_extract_backfill(spark, base, out)
+    want = sorted((tuple(r) for r in full.collect()), key=repr)
+    dates = sorted(d for d in os.listdir(out) if d.startswith("PARTITION_DATE="))
+    # As if the first run had stopped before writing these two dates.
+    for d in dates[:2]:
+        shutil.rmtree(os.path.join(out, d))
+    kept_mtime = os.path.getmtime(os.path.join(out, dates[-1]))
+    again = plans.sales_extract_backfill(spark, base, out)
+    assert sorted((tuple(r) for r in again.collect()), key=repr) == want
+    assert os.path.getmtime(os.path.join(out, dates[-1])) == kept_mtime
