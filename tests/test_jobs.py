@@ -98,3 +98,14 @@ def test_text_audit_report_has_no_secret(spark, run_dir):
                for k, v in r["attributes"].items() if k in ("idToken", "refreshToken", "apiKey", "password")}
     text = "\n".join(r["text"] for r in lines)
     assert secrets and "********" in text and not any(s in text for s in secrets)
+
+
+def test_rerun_replaces_the_run_output(spark, run_dir):
+    base = table_dir("sf0.001")
+    out = run_dir + "/orders"
+    orders.run_reconciliation(spark, base, out)
+    first = read_csv_report(spark, out + "/report", list(order_ops.REPORT_COLUMNS)).count()
+    orders.run_reconciliation(spark, base, out)
+    assert read_csv_report(spark, out + "/report", list(order_ops.REPORT_COLUMNS)).count() == first
+    assert first == orders.read_order_ids(spark, base).count()
+    assert spark.read.json(out + "/summary").count() == spark.read.parquet(base + "/tenant_settings.parquet").count()
