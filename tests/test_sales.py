@@ -195,3 +195,14 @@ def test_backfill_restart_finishes_missing_dates_only(spark, run_dir):
     again = plans.sales_extract_backfill(spark, base, out)
     assert sorted((tuple(r) for r in again.collect()), key=repr) == want
     assert os.path.getmtime(os.path.join(out, dates[-1])) == kept_mtime
+
+
+def test_sample_is_distinct_extract_rows_and_follows_a_given_order(spark):
+    base = table_dir("sf0.01")
+    extract = plans.sales_extract(spark, base)
+    any_ten = plans.sample_sales(spark, base).collect()
+    assert len(any_ten) == min(10, extract.count()) and len(set(map(tuple, any_ten))) == len(any_ten)
+    assert spark.createDataFrame(any_ten, extract.schema).exceptAll(extract).count() == 0
+    order = extract.columns  # a total order, so the first ten are fixed
+    ordered = [tuple(r) for r in plans.sample_sales(spark, base, order_by=order).collect()]
+    assert ordered == [tuple(r) for r in extract.orderBy(*order).limit(10).collect()]
