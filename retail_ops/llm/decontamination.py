@@ -1,9 +1,10 @@
 """Benchmark decontamination: find test items inside training texts.
 
-The test items form an inverted index with BM25 weights.  Every training text is
+The test items form an inverted index with BM25 weights, in segments of items of similar length.  Every training text is
 cut into overlapping passages of twice the longest item's length, so each copy
-of an item lies whole in one passage.  Each passage is a query: block-max WAND
-returns all items whose score reaches ``min_score``.  An item's weights are
+of an item lies whole in one passage.  Each passage is a query to every segment
+whose largest weights could lift it to ``min_score``; there, block-max WAND returns
+all items whose score reaches it.  An item's weights are
 scaled so that a passage holding the whole item scores about 1.  A match counts when the
 passage also covers the item's question and its answer word by word.
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ from retail_ops.llm import hashing
 
 K1, B = 1.2, 0.75
 POSTING_BLOCK = 32
+SEGMENT_ITEMS, MOST_SEGMENTS = 12, 64
 MIN_SCORE = 0.6
 MIN_QUESTION, MIN_ANSWER = 0.8, 0.5
 # Items per index; more items are searched in several passes, so an index has a bounded size.
@@ -53,57 +55,62 @@ def _terms(texts: list[str]) -> list[list[int]]:
     return [found.hashes[a:b].tolist() for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True)]
 
 
+# A term's items in ascending order, their weights, and the largest weight of each block.
+Postings = tuple[list[int], list[float], list[float]]
+
+
 @dataclass(frozen=True)
 class ItemIndex:
-    """``postings``: for each term, its items in ascending order, their weights, and the largest weight of each block."""
+    """``segments``: the postings of each segment by term number; ``bounds``: the largest weight by segment and term."""
 
     ids: list
     questions: list[Counter]
     answers: list[Counter]
     terms: np.ndarray
-    postings: list[tuple[list[int], list[float], list[float]]]
+    segments: list[dict[int, Postings]]
+    bounds: np.ndarray
     passage: int
 
-    @property
-    def bounds(self) -> np.ndarray:
-        """The largest weight of each term."""
-        return np.array([max(blocks) for _, _, blocks in self.postings])
-
 
 def build_index(items: list[tuple[object, str]]) -> ItemIndex | None:
     """Index (id, text) pairs; None when no item has words."""
     parts = [split_item(text or "") for _, text in items]
     questions, answers = _terms([q for q, _ in parts]), _terms([a for _, a in parts])
-    kept = [i for i in range(len(items)) if questions[i] or answers[i]]
-    counts = [Counter(questions[i] + answers[i]) for i in kept]
+    kept = sorted((i for i in range(len(items)) if questions[i] or answers[i]), key=lambda i: len(questions[i]) + len(answers[i]))
     if not kept:
         return None
-    lengths = [sum(c.values()) for c in counts]
+    counts = [Counter(questions[i] + answers[i]) for i in kept]
+    lengths = [c.total() for c in counts]
     mean, holding = sum(lengths) / len(lengths), Counter(t for c in counts for t in c)
-    lists: dict[int, list[tuple[int, float]]] = {t: [] for t in sorted(holding)}
+    numbers = {t: k for k, t in enumerate(sorted(holding))}
+    per_segment = max(SEGMENT_ITEMS, -(-len(kept) // MOST_SEGMENTS))
+    lists: list[dict[int, list[tuple[int, float]]]] = [defaultdict(list) for _ in range(0, len(kept), per_segment)]
     for i, (count, length) in enumerate(zip(counts, lengths, strict=True)):
         weights = {t: math.log(1 + (len(kept) - holding[t] + 0.5) / (holding[t] + 0.5))
                    * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for t, n in count.items()}
         whole = sum(weights.values())
         for t, w in weights.items():
-            lists[t].append((i, w / whole))
-    postings = []
-    for rows in lists.values():
-        weights = [w for _, w in rows]
-        postings.append(([i for i, _ in rows], weights,
-                         [max(weights[k:k + POSTING_BLOCK]) for k in range(0, len(rows), POSTING_BLOCK)]))
+            lists[i // per_segment][numbers[t]].append((i, w / whole))
+    segments, bounds = [], np.zeros((len(lists), len(numbers)))
+    for k, found in enumerate(lists):
+        segments.append({})
+        for t, rows in found.items():
+            weights = [w for _, w in rows]
+            segments[k][t] = ([i for i, _ in rows], weights,
+                              [max(weights[a:a + POSTING_BLOCK]) for a in range(0, len(rows), POSTING_BLOCK)])
+            bounds[k, t] = max(weights)
     return ItemIndex([items[i][0] for i in kept], [Counter(questions[i]) for i in kept], [Counter(answers[i]) for i in kept],
-                     np.fromiter(lists, np.uint64), postings, 2 * max(lengths))
+                     np.array(sorted(holding), np.uint64), segments, bounds, 2 * max(lengths))
 
 
-def wand(index: ItemIndex, query: list[int], threshold: float) -> list[tuple[int, float]]:
-    """All items whose summed weights over the query's terms reach ``threshold``.
+def wand(segment: dict[int, Postings], query: list[int], threshold: float) -> list[tuple[int, float]]:
+    """All items of a segment whose summed weights over the query's terms reach ``threshold``.
 
     Lists stay sorted by their current item.  The pivot is the first item that the
     lists' largest weights could lift to the threshold; items before it are never
     scored, and if the pivot's own blocks fall short, their rest is skipped too.
     """
-    cursors = [[index.postings[t], 0, max(index.postings[t][2])] for t in query]
+    cursors = [[segment[t], 0, max(segment[t][2])] for t in query if t in segment]
     out, slack = [], threshold - 1e-9
     while cursors:
         cursors.sort(key=lambda c: c[0][0][c[1]])
@@ -118,7 +125,7 @@ def wand(index: ItemIndex, query: list[int], threshold: float) -> list[tuple[int
         item = cursors[pivot][0][0][cursors[pivot][1]]
         while pivot + 1 < len(cursors) and cursors[pivot + 1][0][0][cursors[pivot + 1][1]] == item:
             pivot += 1
-        reach, skip_to = 0.0, len(index.ids)
+        reach, skip_to = 0.0, math.inf
         for (items, _, blocks), at, _ in cursors[:pivot + 1]:
             at = bisect_left(items, item, at)
             if at < len(items):
@@ -164,14 +171,15 @@ def search(index: ItemIndex, texts: pa.Array, min_score: float) -> list[tuple[in
     first = np.concatenate([[0], np.cumsum(halves)])
     text = np.searchsorted(found.offsets, at, "right") - 1
     half = first[text] + (at - found.offsets[text]) // step
-    start = np.arange(first[-1])
     distinct = np.unique(np.concatenate([half, half - 1]) * len(terms) + np.concatenate([term, term]))
     distinct = distinct[distinct >= 0]
-    reach = np.bincount(distinct // len(terms), index.bounds[distinct % len(terms)], len(start))
+    of_passage, held_term = np.divmod(distinct, len(terms))
+    queries = [(passage, segment) for segment, bounds in enumerate(index.bounds)
+               for passage in np.flatnonzero(np.bincount(of_passage, bounds[held_term], first[-1]) >= min_score - 1e-9)]
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
-    for passage in np.flatnonzero(reach >= min_score - 1e-9):
-        a, b = np.searchsorted(distinct, [passage * len(terms), (passage + 1) * len(terms)])
-        hits = wand(index, (distinct[a:b] % len(terms)).tolist(), min_score)
+    for passage, segment in queries:
+        a, b = np.searchsorted(of_passage, [passage, passage + 1])
+        hits = wand(index.segments[segment], held_term[a:b].tolist(), min_score)
         if not hits:
             continue
         i = int(np.searchsorted(first, passage, "right")) - 1
