@@ -31,7 +31,7 @@ STRIDE = 512
 # Ids in a pack, unless a single document has more.
 PACK = 1_000_000
 # Encoded words that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 2_000_000
 # Bytes of text in one range of documents.
 RANGE_BYTES = 16_000_000
 
@@ -42,8 +42,8 @@ class WordEncoder:
     """Encodes whole texts by encoding each distinct word once.
 
     The tokenizer must cut texts at white space, ignore the case of ASCII letters
-    and mark the last id of a word with ``</w>``.  Texts holding the mark of a
-    special token are given to the tokenizer whole.
+    and mark the last id of a run of letters with ``</w>``.  Texts holding the mark
+    of a special token are given to the tokenizer whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,43 +51,56 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.known: dict[str, np.ndarray] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
-        letters = [w for w in words if w.lower().isalpha()]
-        lines = [" ".join(letters[i:i + 20]) for i in range(0, len(letters), 20)]
-        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in encoded)])
-        # a word of letters has one last id
-        self.known.update(zip(letters, np.split(ids, np.flatnonzero(self.ends_word[ids]) + 1), strict=False))
-        others = [w for w in words if not w.lower().isalpha()]
-        for word, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(e.ids, np.uint32)
+        self._forget()
+
+    def _forget(self) -> None:
+        # hashes of known words in ascending order; word k has ids[starts[k]:starts[k] + sizes[k]]
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, twenty to a line where they are letters with at most a stop or comma after them."""
+        plain, tailed, other = [], [], []
+        for k, word in enumerate(words):
+            if word.lower().isalpha():
+                plain.append(k)
+            elif word[-1] in ".," and word[:-1].lower().isalpha():
+                tailed.append(k)
+            else:
+                other.append(k)
+        ids, sizes, order = [self.ids], [], []
+        for group, ends, line in ((plain, 1, 20), (tailed, 2, 20), (other, 0, 1)):
+            for at in range(0, len(group), 2000 * line):
+                some = group[at:at + 2000 * line]
+                lines = [" ".join([words[k] for k in some[i:i + line]]) for i in range(0, len(some), line)]
+                encoded = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+                flat = np.concatenate(encoded)
+                cuts = np.flatnonzero(self.ends_word[flat])[ends - 1::ends] + 1 if ends else np.cumsum([len(e) for e in encoded])
+                ids.append(flat)
+                sizes.append(np.diff(cuts, prepend=0))
+                order += some
+        sizes = np.concatenate(sizes)
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        hashes = np.concatenate([self.hashes, hashes[order]])
+        sort = np.argsort(hashes)
+        self.hashes, self.ids = hashes[sort], np.concatenate(ids)
+        self.starts, self.sizes = np.concatenate([self.starts, starts])[sort], np.concatenate([self.sizes, sizes])[sort]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each text has."""
         found = hashing.words(texts)
-        data = hashing.text_bytes(texts)[0].tobytes()
-        _, first, word = np.unique(found.hashes, return_index=True, return_inverse=True)
-        stems, tails = [], []
-        for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist(), strict=True):
-            w = data[a:b].decode()
-            w = w.lower() if w.isascii() and "<|" not in w else w
-            # a comma or stop after letters is always a token of its own
-            tail = w[-1] if w[-1] in ".," and w[:-1].lower().isalpha() else ""
-            stems.append(w[:-1] if tail else w)
-            tails.append(tail)
-        self._learn({*stems, ".", ","} - self.known.keys())
-        if not all(s in self.known for s in stems):  # some were forgotten to make room
-            self._learn({*stems, ".", ","})
-        ids = [np.concatenate([self.known[s], self.known[t]]) if t else self.known[s] for s, t in zip(stems, tails, strict=True)]
-        sizes = np.array([len(i) for i in ids], np.int64)
-        flat, starts = (np.concatenate(ids) if ids else np.zeros(0, np.uint32)), np.concatenate([[0], np.cumsum(sizes)])
-        count = sizes[word] if len(word) else np.zeros(0, np.int64)
+        data = hashing.text_bytes(texts)[0]
+        distinct, first, word = np.unique(found.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > REMEMBERED:
+            self._forget()
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
+            spans = zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist(), strict=True)
+            self._learn(distinct[new], [data[a:b].tobytes().decode() for a, b in spans])
+        known = np.searchsorted(self.hashes, distinct)[word]
+        count = self.sizes[known] if len(known) else np.zeros(0, np.int64)
         ends = np.concatenate([[0], np.cumsum(count)])
-        out = flat[np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], count)] if len(word) else flat
+        out = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[known] - ends[:-1], count)] if len(known) else np.zeros(0, np.uint32)
         lengths = ends[found.offsets[1:]] - ends[found.offsets[:-1]]
         special = np.flatnonzero(pa.compute.match_substring(texts.fill_null(""), "<|").to_numpy(zero_copy_only=False))
         if len(special):
