@@ -20,10 +20,10 @@ LIMA = "America/Lima"
 _LOCAL = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{0,9})?)?"
 # Zone designator: Z or an offset within -18:00..+18:00.
 _OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-ZONED_PATTERN = f"^({_LOCAL})({_OFFSET})$"
-LOCAL_PATTERN = f"^({_LOCAL})$"
+ZONED_PATTERN = f"^({_LOCAL})({_OFFSET})\\z"
+LOCAL_PATTERN = f"^({_LOCAL})\\z"
 # Rule used to decide whether a payment date carries a zone at all.
-_ENDS_WITH_OFFSET = r"[-+]\d{2}:\d{2}$"
+_ENDS_WITH_OFFSET = r"[-+]\d{2}:\d{2}\z"
 
 
 def _print_millis(ts: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from retail_ops.operators.joins import spread
 from retail_ops.functions.attributes import SECRET_KEYS, mask_attributes
 from retail_ops.functions.text import top_level_folder
 
@@ -131,7 +132,7 @@ def gate(classified: DataFrame) -> DataFrame:
     sign_in_ok = _sign_in(F.col("suite"), F.col("check_id")) & (F.col("status") == SUCCESS)
     signed = (classified.filter(sign_in_ok).groupBy(F.col("run_id").alias("_run"))
               .agg(F.lit(True).alias("_signed_in")))
-    joined = classified.join(signed, F.col("run_id") == F.col("_run"), "left")
+    joined = classified.join(signed, (F.col("run_id") == F.col("_run")) & (spread("run_id") == spread("_run")), "left")
     keep = F.col("check_id").isin(*ALWAYS_KEPT) | F.coalesce(F.col("_signed_in"), F.lit(False))
     return joined.filter(keep).select(*classified.columns)
 
@@ -263,24 +264,12 @@ def object_folders(objects: DataFrame) -> DataFrame:
     return objects.select("pos", "name", top_level_folder(F.col("name")).alias("folder"))
 
 
-def listing_summary(objects: DataFrame, folder_sample: int | None = None) -> DataFrame:
-    """Objects per listing and its distinct top-level folders.
-
-    Folders come from every object unless ``folder_sample`` is given, in
-    which case only the first ``folder_sample`` objects of each listing (by
-    pos) are looked at; the object count always covers the whole listing.
-    """
-    f = objects.select("listing_id", "pos", top_level_folder(F.col("name")).alias("folder"))
-    folders = F.array_sort(F.collect_set("folder")).alias("folders")
-    if folder_sample is None:
-        out = f.groupBy("listing_id").agg(F.count(F.lit(1)).alias("objects"), folders)
-    else:
-        # A top-N per listing, which Spark limits before the shuffle as well.
-        rank = F.row_number().over(Window.partitionBy("listing_id").orderBy("pos"))
-        first = f.withColumn("_rank", rank).filter(F.col("_rank") <= folder_sample)
-        counts = f.groupBy("listing_id").agg(F.count(F.lit(1)).alias("objects"))
-        out = counts.join(first.groupBy("listing_id").agg(folders), "listing_id")
-    return out.withColumn("folder_count", F.size("folders").cast("int"))
+def listing_summary(objects: DataFrame) -> DataFrame:
+    """Objects per listing and its distinct top-level folders."""
+    f = objects.select("listing_id", top_level_folder(F.col("name")).alias("folder"))
+    return f.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("objects"), F.array_sort(F.collect_set("folder")).alias("folders")
+    ).withColumn("folder_count", F.size("folders").cast("int"))
 
 
 def first_objects(objects: DataFrame, n: int = 10, sample: int = 3) -> DataFrame:
@@ -303,10 +292,10 @@ def listing_run(listing_id: Column) -> Column:
 
 def exposed_listing_folders(objects: DataFrame, summary_with_target: DataFrame) -> DataFrame:
     """Per target and top-level folder: objects and listings seen in compromised runs."""
-    runs = summary_with_target.filter("compromised").select(F.col("run_id").alias("_run"), "target")
+    runs = summary_with_target.filter("compromised").select(F.col("run_id").alias("_run"), "target", spread("run_id").alias("_spread"))
     obj = objects.select("listing_id", listing_run(F.col("listing_id")).alias("_run"),
-                         top_level_folder(F.col("name")).alias("folder"))
-    return obj.join(runs, "_run").groupBy("target", "folder").agg(
+                         top_level_folder(F.col("name")).alias("folder")).withColumn("_spread", spread("_run"))
+    return obj.join(runs, ["_run", "_spread"]).groupBy("target", "folder").agg(
         F.count(F.lit(1)).alias("objects"), F.count_distinct("listing_id").alias("listings"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from retail_ops.operators.joins import spread
 from retail_ops.functions.text import role_column_name, trim_control
 
 DIRECTORY_ROLE = "directoryRole"
@@ -34,8 +35,6 @@ HOLDS_MARK = "✓"
 # matrix user name of a failed lookup, and each line of the missing list.
 LEGACY_UNKNOWN_USER = "Unknown User"
 LEGACY_MISSING_LINE = "Usuario no encontrado"
-# Largest number of role columns gathered for the wide matrix.
-MAX_MATRIX_COLUMNS = 20000
 
 
 # ---------------------------------------------------------------- user lists
@@ -345,7 +344,7 @@ def audit_listed_users(entries: DataFrame, users: DataFrame, memberships: DataFr
                      F.coalesce("accountEnabled", F.lit(False)).alias("accountEnabled"))
     per_user = _roles_by_user(normalize_roles(memberships)).select(
         F.col("user_id").alias("_uid"), F.transform("_roles", lambda r: r["roleName"]).alias("_names"))
-    df = prof.join(per_user, F.col("userId") == F.col("_uid"), "left")
+    df = prof.join(per_user, (F.col("userId") == F.col("_uid")) & (spread("userId", "pos") == spread("_uid")), "left")
     exists = F.col("status") == EXISTS
     roles = F.when(exists, F.coalesce("_names", F.array().cast("array<string>"))) \
         .otherwise(F.array().cast("array<string>"))
@@ -370,22 +369,14 @@ def distinct_roles(listed: DataFrame) -> DataFrame:
             .groupBy("role_name").agg(F.count_distinct("userId").alias("holders_listed")))
 
 
-def matrix_columns(listed: DataFrame) -> list[str]:
-    """Role columns of the matrix, in code point order (a first pass over the list).
-
-    The number of distinct role names is small; it is still checked, and a
-    directory beyond :data:`MAX_MATRIX_COLUMNS` must use the long form.
-    """
-    cols = (listed.filter(F.col("status") == EXISTS)
-            .select(F.explode(F.transform("roles", role_column_name)).alias("c"))
-            .distinct().orderBy("c").limit(MAX_MATRIX_COLUMNS + 1).collect())
-    names = [r["c"] for r in cols]
-    if len(names) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"more than {MAX_MATRIX_COLUMNS} role columns; use role_matrix (long form)")
-    return names or [NO_ROLES_COLUMN]
+def matrix_columns(listed: DataFrame) -> DataFrame:
+    """One row, ``_names``: the role columns of the matrix in code point order."""
+    mapped = listed.filter(F.col("status") == EXISTS).select(F.explode(F.transform("roles", role_column_name)).alias("c"))
+    names = mapped.agg(F.sort_array(F.collect_set("c")).alias("_names"))
+    return names.select(F.when(F.size("_names") > 0, F.col("_names")).otherwise(F.array(F.lit(NO_ROLES_COLUMN))).alias("_names"))
 
 
-def _matrix_fields(listed: DataFrame, columns: list[str], legacy_labels: bool = False) -> DataFrame:
+def _matrix_fields(listed: DataFrame, columns: DataFrame, legacy_labels: bool = False) -> DataFrame:
     """Per entry: Usuario, Estatus, Total_Roles and the array of cells in column order.
 
     ``Usuario`` of an entry that does not exist is the listed text, or the
@@ -394,11 +385,11 @@ def _matrix_fields(listed: DataFrame, columns: list[str], legacy_labels: bool =
     st = F.col("status")
     other_user = F.lit(LEGACY_UNKNOWN_USER) if legacy_labels else F.col("entry")
     mapped = F.array_distinct(F.transform("roles", role_column_name))
-    cells = F.transform(F.array(*[F.lit(c) for c in columns]),
-                        lambda c: F.when(st == EXISTS, F.when(F.array_contains(mapped, c), F.lit(HOLDS_MARK))
-                                         .otherwise(F.lit("")))
-                        .otherwise(F.col("label")))
-    return listed.select("pos", F.when(st == EXISTS, F.col("userPrincipalName"))
+    # wrapped in an array, the entry's own columns are worked out once, not once per cell
+    held = F.transform(F.array(mapped), lambda own: F.transform("_names", lambda c: F.when(
+        st == EXISTS, F.when(F.array_contains(own, c), F.lit(HOLDS_MARK)).otherwise(F.lit(""))).otherwise(F.col("label"))))
+    cells = F.get(held, F.lit(0))
+    return listed.crossJoin(columns).select("pos", "_names", F.when(st == EXISTS, F.col("userPrincipalName"))
                          .otherwise(other_user).alias("Usuario"),
                          F.col("label").alias("Estatus"),
                          F.when(st == EXISTS, F.col("role_count")).otherwise(F.lit(0)).cast("bigint")
@@ -406,17 +397,16 @@ def _matrix_fields(listed: DataFrame, columns: list[str], legacy_labels: bool =
                          cells.alias("_cells"))
 
 
-def role_matrix(listed: DataFrame, columns: list[str], legacy_labels: bool = False) -> DataFrame:
+def role_matrix(listed: DataFrame, columns: DataFrame, legacy_labels: bool = False) -> DataFrame:
     """Long form of the matrix: one row per (entry, role column)."""
     f = _matrix_fields(listed, columns, legacy_labels)
-    names = F.array(*[F.lit(c) for c in columns])
     return f.select("pos", "Usuario", "Estatus", "Total_Roles",
-                    F.posexplode(F.arrays_zip(names.alias("c"), F.col("_cells").alias("v"))).alias("_i", "_z")) \
+                    F.posexplode(F.arrays_zip(F.col("_names").alias("c"), F.col("_cells").alias("v"))).alias("_i", "_z")) \
         .select("pos", F.col("_z.c").alias("role_column"), (F.col("_i") + 1).cast("int").alias("col_index"),
                 "Usuario", "Estatus", "Total_Roles", F.col("_z.v").alias("cell"))
 
 
-def matrix_records(listed: DataFrame, columns: list[str], legacy_labels: bool = False) -> DataFrame:
+def matrix_records(listed: DataFrame, columns: DataFrame, legacy_labels: bool = False) -> DataFrame:
     """Wide matrix rows as lists of text fields ``(pos, fields)``, header not included."""
     f = _matrix_fields(listed, columns, legacy_labels)
     fields = F.concat(F.array(F.col("Usuario"), F.col("Estatus"), F.col("Total_Roles").cast("string")),

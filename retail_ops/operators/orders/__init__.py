@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retail_ops.functions.dates import reformat_wall_clock, to_local_time
 from retail_ops.functions.text import trim_control
-from retail_ops.operators.sizing import broadcast_if_small
+from retail_ops.operators.joins import spread
 from retail_ops.sources.replies import (PAYMENT_FIELDS, latest_reply, order_documents,
                                         payment_documents)
 
@@ -51,16 +51,14 @@ def resolve_tenant(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     """Attach the payment company code by lower-cased tenant name; unknown tenants fail the job.
 
     ``tenants`` is a settings table (one row per tenant), so the join cannot
-    multiply rows.  It is broadcast after a row-count check, and joined with
-    a shuffle if it ever grows past the limit.
+    multiply rows.  The check is a filter, so it runs whichever columns are used.
     """
-    t = broadcast_if_small(tenants.select(F.col("tenant").alias("_t"), "company_code"))
+    t = tenants.select(F.col("tenant").alias("_t"), "company_code")
     joined = (requests.withColumn("tenant_key", F.lower("tenant"))
               .join(t, F.col("tenant_key") == F.col("_t"), "left"))
-    code = F.when(F.col("_t").isNull(),
-                  F.raise_error(F.concat(F.lit("unknown tenant: "), F.col("tenant"))))
-    return joined.select(*[c for c in requests.columns if c != "tenant"], "tenant_key",
-                         F.coalesce(code.cast("string"), F.col("company_code")).alias("company_code"))
+    unknown = F.raise_error(F.concat(F.lit("unknown tenant: "), F.coalesce("tenant", F.lit("null"))))
+    return joined.filter(F.when(F.col("_t").isNull(), unknown.cast("boolean")).otherwise(F.lit(True))).select(
+        *[c for c in requests.columns if c != "tenant"], "tenant_key", "company_code")
 
 
 def current_orders(order_responses: DataFrame) -> DataFrame:
@@ -91,7 +89,8 @@ def order_lines(requests: DataFrame, tenants: DataFrame, order_responses: DataFr
     docs = docs.select(F.col("tenant").alias("_tenant"), F.col("order_id").alias("_order_id"),
                        "usable", *doc_cols)
     joined = lines.join(docs, (F.col("tenant_key") == F.col("_tenant"))
-                        & (F.col("order_id") == F.col("_order_id")), "left")
+                        & (F.col("order_id") == F.col("_order_id"))
+                        & (spread("order_id") == spread("_order_id")), "left")
     usable = F.coalesce(F.col("usable"), F.lit(False))
     looked_up = usable & ~F.col("null_element") & ~skips_payment_lookup(F.col("paymentSystemName"))
     return joined.select(*lines.columns, *doc_cols,
@@ -112,7 +111,7 @@ def with_payments(lines: DataFrame, payment_responses: DataFrame) -> DataFrame:
                        F.col("usable").alias("_payment_usable"),
                        *[F.col(n).alias(f"p_{n}") for n in PAYMENT_FIELDS])
     cond = (F.col("looked_up") & (F.col("company_code") == F.col("_cc"))
-            & (F.col("order_id") == F.col("_oid")))
+            & (F.col("order_id") == F.col("_oid")) & (spread("order_id") == spread("_oid")))
     joined = lines.join(pays, cond, "left")
     return joined.select(*lines.columns, "payment_http_status", *[f"p_{n}" for n in PAYMENT_FIELDS],
                          F.col("payment_http_status").isNotNull().alias("payment_fetched"),

@@ -144,22 +144,24 @@ def sales_extract(lines: DataFrame, keys: DataFrame, date: dt.date | None,
     return layout(decrypt_lines(scoped, keys, profile, on_error), profile).distinct()
 
 
+# Tasks that write one partition date of a backfill.
+DATE_SLICES = 8
+
+
 def backfill_extract(lines: DataFrame, keys: DataFrame, profile: Profile = ROW_AAD) -> DataFrame:
     """The extract of every partition date at once, clustered by date for a partitioned write.
 
-    One range shuffle on (partition date, hash of the whole row) serves
-    both needs: equal rows have equal hashes, so duplicates meet in one
-    task for the de-duplication, and each task covers a short run of dates,
-    so the partitioned write opens few files per task.  Hashing the whole
-    row spreads a date or a sale that holds a large share of the lines
-    over many tasks.
+    One shuffle on (partition date, slice of the row's hash) serves both
+    needs: equal rows fall into the same slice, so duplicates meet in one task
+    for the de-duplication, and a date is written by at most ``DATE_SLICES``
+    tasks.  The input is read and decrypted once.
     """
     df = layout(decrypt_lines(lines, keys, profile), profile)
     cols = df.columns
     hashed = df.withColumn("_row_hash", F.xxhash64(*cols))
     part = profile.out_name("partition_date")
-    return hashed.repartitionByRange(part, "_row_hash").dropDuplicates(cols + ["_row_hash"]) \
-        .drop("_row_hash")
+    sliced = hashed.withColumn("_slice", F.pmod("_row_hash", F.lit(DATE_SLICES)))
+    return sliced.repartition(part, "_slice").dropDuplicates([*cols, "_row_hash", "_slice"]).drop("_row_hash", "_slice")
 
 
 def distinct_sales(lines: DataFrame, keys: DataFrame) -> DataFrame:

@@ -74,8 +74,10 @@ def audit_listed_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preview_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The first ten list entries with label and role count."""
-    return ops.preview_users(audit_listed_users(spark, base_dir))
+    """The first ten list entries with label and role count; only these are looked up."""
+    first = _entries(spark, base_dir).orderBy("pos").limit(10)
+    return ops.preview_users(ops.audit_listed_users(first, _t(spark, base_dir, "directory_users"),
+                                                    _t(spark, base_dir, "role_memberships"), _t(spark, base_dir, "directory_errors")))
 
 
 def distinct_roles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def write_role_matrix_csv(spark: SparkSession, base_dir: str, run_dir: str | Non
     path = (run_dir or new_run_dir(spark, "role_matrix")) + "/matrix"
     listed = audit_listed_users(spark, base_dir)
     columns = ops.matrix_columns(listed)
-    header = list(ops.MATRIX_FIXED) + columns
+    header = [*ops.MATRIX_FIXED, *columns.first()["_names"]]
     write_csv_records(spark, header, ops.matrix_records(listed, columns, legacy_labels), path)
     return read_csv_records(spark, path, len(header))
 
@@ -273,10 +275,11 @@ def run_user_audit(spark: SparkSession, base_dir: str, run_dir: str,
                                     _t(spark, base_dir, "role_memberships"),
                                     _t(spark, base_dir, "directory_errors")).checkpoint(eager=True)
     columns = ops.matrix_columns(listed)
-    write_csv_records(spark, list(ops.MATRIX_FIXED) + columns,
+    names = columns.first()["_names"]
+    write_csv_records(spark, [*ops.MATRIX_FIXED, *names],
                       ops.matrix_records(listed, columns, legacy_labels), run_dir + "/matrix")
     missing = ops.missing_user_lines(listed, legacy_labels)
     wrote_missing = write_lines_or_nothing(missing, run_dir + "/missing", ("pos",))
     counts = ops.user_status_counts(listed)
     counts.write.mode("overwrite").json(run_dir + "/status_counts")
-    return {"counts": counts.first().asDict(), "missing_file": wrote_missing, "columns": len(columns)}
+    return {"counts": counts.first().asDict(), "missing_file": wrote_missing, "columns": len(names)}

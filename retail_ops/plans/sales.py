@@ -15,6 +15,7 @@ from retail_ops.operators import sales as ops
 from retail_ops.session import new_run_dir, state_dir_for
 from retail_ops.sinks.text import read_text_report, write_text_report
 from retail_ops.sources.tables import read_table
+from retail_ops.streaming.upsert import file_exists
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,26 +99,40 @@ def sales_extract_backfill(spark: SparkSession, base_dir: str, out_dir: str | No
                            profile: str = "row_aad") -> DataFrame:
     """Write the extract of every partition date, partitioned by date, and read it back.
 
-    Dates already present in ``out_dir`` are skipped, so a stopped run is
-    finished by running it again; each date is written with dynamic
-    partition overwrite, so rewriting a date replaces only that date.
+    Each date's source rows leave a fingerprint beside the output.  A date is
+    computed again when its fingerprint has changed or its output is missing, so
+    late lines arrive and a stopped run is finished by running it again.  Dates
+    that the source no longer has are left out of the result.
     """
     prof = ops.PROFILES[profile]
-    out = out_dir or state_dir_for(spark, "sales_backfill", base_dir)
+    out = out_dir or state_dir_for(spark, f"sales_backfill_{profile}", base_dir)
     part_col = prof.out_name("partition_date")
     lines = _lines(spark, base_dir)
-    done = _written_dates(spark, out, part_col)
-    if done is not None:
-        # One value per day, so the lists are small; a literal list lets Spark read
-        # only the folders of the missing dates when the view is partitioned by date.
-        finished = {r[0] for r in done.collect()}
-        todo = [r[0] for r in lines.select("partition_date").distinct().collect() if r[0] not in finished]
-        lines = lines.filter(F.col("partition_date").isin(todo))
-    extract = ops.backfill_extract(lines, _keys(spark, base_dir), prof)
-    (extract.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(out))
-    written = spark.read.parquet(out)
-    return written.select(*[prof.out_name(c) for c in prof.columns()])
+    # one row per date, so these lists are small
+    now = {r[0]: tuple(r[1:]) for r in lines.groupBy("partition_date").agg(
+        F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64(*lines.columns), F.lit(1 << 31)))).collect()}
+    written, before = _written_dates(spark, out, part_col), {}
+    if written is not None:
+        kept = {r[0] for r in written.collect()}
+        before = {d: seen for d, seen in _fingerprints(spark, out, profile).items() if d in kept}
+    todo = [d for d, seen in now.items() if before.get(d) != seen]
+    if todo or written is None:
+        # a literal list lets Spark read only the folders of these dates when the view is partitioned by date
+        extract = ops.backfill_extract(lines.filter(F.col("partition_date").isin(todo)), _keys(spark, base_dir), prof)
+        (extract.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part_col).parquet(out))
+        spark.createDataFrame([(d, *seen) for d, seen in now.items()], "day date, n bigint, hashes bigint").coalesce(1).write.mode(
+            "overwrite").parquet(f"{out}/_source_{profile}")
+    stored = spark.read.parquet(out).filter(F.col(part_col).isin([*now]))
+    return stored.select(*[prof.out_name(c) for c in prof.columns()])
+
+
+def _fingerprints(spark: SparkSession, out: str, profile: str) -> dict[dt.date, tuple[int, int]]:
+    """What each date's source rows looked like when it was written; empty if that is not known."""
+    path = f"{out}/_source_{profile}"
+    if not file_exists(spark, f"{path}/_SUCCESS"):
+        return {}
+    return {r[0]: (r[1], r[2]) for r in spark.read.parquet(path).collect()}
 
 
 def rewrite_sales_date(spark: SparkSession, base_dir: str, out_dir: str, date: dt.date,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,8 +18,8 @@ def work_root(spark: SparkSession) -> str:
 
     Taken from ``spark.retail_ops.output.dir`` when set, otherwise from the
     cluster's ``spark.checkpoint.dir``, otherwise from the SparkContext's
-    checkpoint directory, and as a last resort from the SQL warehouse folder
-    (which on a cluster is shared storage as well).  The checkpoint directory
+    checkpoint directory.  Without any of them, a session on one machine gets a
+    new temporary folder, and a cluster gets an error.  The checkpoint directory
     of the SparkContext is set to the chosen folder when it is not set yet,
     so ``DataFrame.checkpoint()`` works in every job.
     """
@@ -26,7 +28,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_retail_ops"
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} or {OUTPUT_CONF} to a folder that all machines share")
+        root = "file://" + tempfile.mkdtemp(prefix="retail-ops-")
     root = root.rstrip("/")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root + "/_lineage")

@@ -76,7 +76,7 @@ def write_csv_records(spark: SparkSession, header: list[str], records: DataFrame
 
 def _numbered_records(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
     schema = ", ".join(f"_c{i} string" for i in range(n_fields))
-    opts = dict(READ_OPTIONS, header="false")
+    opts = dict(READ_OPTIONS, header="false", maxColumns=str(n_fields + 1))
     df = with_file_position(spark.read.options(**opts).schema(schema).csv(path))
     return number_file_rows(df, first=0)
 

@@ -24,17 +24,17 @@ MEMBER_ITEM = T.StructType([T.StructField("@odata.type", T.StringType())]
 def unpack_pages(pages: DataFrame, item: T.StructType, group: tuple[str, ...] = ()) -> DataFrame:
     """One row per item of the pages' ``value`` arrays, with a consecutive ``pos`` from 0.
 
-    ``pos`` counts over all pages in ``(page_no, index)`` order.  Each page's
+    ``pos`` counts over all pages in ``(*group, page_no, index)`` order.  Each page's
     first ``pos`` comes from a running sum over per-page item counts, a
     table with one row per page.
     """
     schema = T.StructType([T.StructField("value", T.ArrayType(item))])
     items = pages.select(*group, "page_no",
                          F.posexplode(F.from_json("body", schema)["value"]).alias("_i", "_item"))
-    counts = items.groupBy("page_no").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    counts = items.groupBy(*group, "page_no").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*group, "page_no").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = items.join(counts.drop("_n"), "page_no")
+    out = items.join(counts.drop("_n"), [*group, "page_no"])
     return out.select(*group, (F.col("_start") + F.col("_i")).cast("long").alias("pos"),
                       *[F.col("_item")[f.name].alias(f.name) for f in item.fields])
 

@@ -94,8 +94,9 @@ def is_2xx(status: Column) -> Column:
 
 def parse_json_object(body: Column, schema: T.StructType) -> Column:
     """Parse ``body`` with ``schema``; null when it is not a JSON object."""
-    doc = F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return F.when(doc.isNotNull() & doc[CORRUPT].isNull(), doc)
+    doc = F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+    # the parser stops at the closing brace; text after it is not JSON
+    return F.when(doc.isNotNull() & doc[CORRUPT].isNull() & body.rlike(r"\}\s*\z"), doc)
 
 
 def _to_boolean(text: Column) -> Column:

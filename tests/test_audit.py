@@ -59,12 +59,3 @@ def test_exposed_folders_only_from_compromised_runs(spark):
     compromised = plans.audit_summary(spark, base).filter("compromised").count()
     assert got.count() > 0 and compromised > 0
     assert got.filter("objects < listings").count() == 0
-
-
-def test_folder_sample_caps_folders_not_objects(spark):
-    objs = spark.createDataFrame([("L", i, n) for i, n in enumerate(["a/1", "b/2", "c/3", "d"])],
-                                 "listing_id string, pos bigint, name string")
-    full = ops.listing_summary(objs).first()
-    capped = ops.listing_summary(objs, folder_sample=2).first()
-    assert (full["objects"], full["folders"]) == (4, ["a", "b", "c"])
-    assert (capped["objects"], capped["folders"]) == (4, ["a", "b"])

@@ -36,7 +36,7 @@ def test_matrix_shares_columns_and_counts_assignments(spark):
     assert rows[1]["roles_complete"] is False and rows[0]["roles_complete"] is True
     assert rows[3]["label"] == "No existe" and rows[4]["label"] == "Error" and rows[4]["roles"] == []
     cols = ops.matrix_columns(listed)
-    assert cols == ["A_B"]
+    assert cols.first()["_names"] == ["A_B"]
     m = {(r["pos"], r["role_column"]): r for r in ops.role_matrix(listed, cols).collect()}
     assert m[(0, "A_B")]["cell"] == "✓" and m[(0, "A_B")]["Total_Roles"] == 2
     assert m[(0, "A_B")]["Usuario"] == "Ana@corp.example"
@@ -46,7 +46,7 @@ def test_matrix_shares_columns_and_counts_assignments(spark):
 
 def test_no_roles_gives_single_column(spark):
     listed = ops.audit_listed_users(*_inputs(spark, [("u9", 1, "group", "g", "G", None)]))
-    assert ops.matrix_columns(listed) == ["Sin_Roles_Encontrados"]
+    assert ops.matrix_columns(listed).first()["_names"] == ["Sin_Roles_Encontrados"]
 
 
 def test_assignments_versus_holders(spark):
@@ -90,8 +90,9 @@ def test_case_variants_stay_separate_matrix_columns(spark, run_dir):
              ("u1", 3, "directoryRole", "r3", "Usuario", None)]
     listed = ops.audit_listed_users(*_inputs(spark, roles))
     cols = ops.matrix_columns(listed)
-    assert cols == ["Admin", "Usuario", "admin"]
-    header = list(ops.MATRIX_FIXED) + cols
+    names = cols.first()["_names"]
+    assert names == ["Admin", "Usuario", "admin"]
+    header = [*ops.MATRIX_FIXED, *names]
     write_csv_records(spark, header, ops.matrix_records(listed, cols), run_dir + "/m")
     recs = read_csv_records(spark, run_dir + "/m", len(header))
     assert [r["value"] for r in recs.filter("rec_no = 0").orderBy("field_no").collect()] == header
@@ -105,3 +106,10 @@ def test_user_roles_csv_round_trip(spark, run_dir):
     lists = {r["id"]: (r["assigned_roles"], str(r["role_count"])) for r in plans.user_role_list(spark, base).collect()}
     got = {r["User ID"]: (r["Assigned Roles"], r["Role Count"]) for r in back.collect()}
     assert got == lists
+
+
+def test_matrix_has_no_column_limit(spark):
+    roles = [("u1", i, "directoryRole", f"r{i}", f"Role{i:05d}", None) for i in range(25_000)]
+    listed = ops.audit_listed_users(*_inputs(spark, roles))
+    cells = ops.role_matrix(listed, ops.matrix_columns(listed)).filter("pos = 0")
+    assert cells.count() == 25_000 and cells.filter(f"cell = '{ops.HOLDS_MARK}'").count() == 25_000

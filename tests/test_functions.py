@@ -92,3 +92,10 @@ def test_mask_attributes(spark):
 def test_csv_field(spark):
     got = _one(spark, csv_field, ['q"x', "a,b", "l\nm", "r\rs", "plain", None, ""])
     assert got == ['"q""x"', '"a,b"', '"l\nm"', '"r\rs"', "plain", "", ""]
+
+
+def test_date_text_with_a_line_feed_is_returned_unchanged(spark):
+    from retail_ops.functions.dates import reformat_wall_clock, to_local_time
+    text = "2026-02-01T03:00:00Z\n"
+    row = spark.createDataFrame([(text,)], "t string").select(to_local_time(F.col("t")), reformat_wall_clock(F.col("t"))).first()
+    assert tuple(row) == (text, text)

@@ -146,3 +146,35 @@ def test_latest_reply_ignores_session_zone_gaps(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == "at 03:29:59"
+
+
+@pytest.mark.parametrize("use", [lambda d: d.count(), lambda d: d.select("pos").collect(), lambda d: d.collect()])
+def test_unknown_tenant_fails_whatever_is_read(spark, use):
+    requests = spark.createDataFrame([(0, "nobody", "1")], "pos bigint, tenant string, order_id string")
+    tenants = spark.createDataFrame([("shop", "S")], "tenant string, company_code string")
+    with pytest.raises(Exception, match="unknown tenant"):
+        use(ops.resolve_tenant(requests, tenants))
+
+
+def test_hot_order_is_split_over_tasks(spark):
+    """One order id on most request lines: adaptive execution splits its join partition."""
+    from tests.compare import plan_text
+    base = table_dir("sf0.001")
+    read = lambda name: spark.read.parquet(f"{base}/{name}.parquet")
+    one = read("order_responses").first()
+    requests = spark.range(60_000).selectExpr("id AS pos", f"'{one['tenant']}' AS tenant",
+                                              f"IF(id % 3 > 0, '{one['order_id']}', CAST(id AS STRING)) AS order_id")
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        lines = ops.order_lines(requests.repartition(8), read("tenant_settings"), read("order_responses"))
+        lines.collect()
+        assert "skew=true" in plan_text(lines)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -43,3 +43,9 @@ def test_roles_from_pages(spark):
                                    (1, '{"value": [{"id": "r2"}]}')], "page_no int, body string")
     assert [tuple(r) for r in roles_from_pages(pages).orderBy("pos").collect()] == \
         [(0, "r1", "R", None), (1, "r2", None, None)]
+
+
+def test_memberships_of_two_users_have_their_own_positions(spark):
+    body = '{"value": [{"@odata.type": "#x.directoryRole", "id": "r1"}, {"@odata.type": "#x.group", "id": "g"}]}'
+    pages = spark.createDataFrame([("u1", 0, body), ("u2", 0, body)], "user_id string, page_no int, body string")
+    assert sorted(r["pos"] for r in memberships_from_pages(pages).collect()) == [0, 1, 2, 3]

@@ -206,3 +206,19 @@ def test_sample_is_distinct_extract_rows_and_follows_a_given_order(spark):
     order = extract.columns  # a total order, so the first ten are fixed
     ordered = [tuple(r) for r in plans.sample_sales(spark, base, order_by=order).collect()]
     assert ordered == [tuple(r) for r in extract.orderBy(*order).limit(10).collect()]
+
+
+def test_backfill_takes_in_late_lines_and_drops_lost_dates(spark, run_dir):
+    src, base, out = table_dir("sf0.001"), run_dir + "/tables", run_dir + "/out"
+    lines = spark.read.parquet(src + "/invoice_lines.parquet")
+    days = [r[0] for r in lines.groupBy("partition_date").count().orderBy(F.desc("count"), "partition_date").limit(3).collect()]
+    spark.read.parquet(src + "/cipher_keys.parquet").write.parquet(base + "/cipher_keys.parquet")
+    some = lines.filter(F.col("partition_date").isin(days))
+    early = some.filter((F.col("partition_date") != days[0]) | (F.xxhash64("internal_code", "sku_code") % 2 == 0))
+    for stored, left in ((early, days), (some, days), (some.filter(F.col("partition_date") != days[1]), [days[0], days[2]])):
+        stored.write.mode("overwrite").parquet(base + "/invoice_lines.parquet")
+        got = plans.sales_extract_backfill(spark, base, out)
+        assert {r[0] for r in got.select("PARTITION_DATE").distinct().collect()} == set(left)
+        for day in left:
+            want, part = plans.sales_extract(spark, base, day), got.filter(F.col("PARTITION_DATE") == F.lit(day))
+            assert part.exceptAll(want).count() == 0 and want.exceptAll(part).count() == 0
