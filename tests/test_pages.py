@@ -30,9 +30,10 @@ def test_legacy_labels(spark):
         [(0, "gone@x", "NOT_FOUND", "No existe", None, 0, [])],
         "pos bigint, entry string, status string, label string, userPrincipalName string, "
         "role_count bigint, roles array<string>")
-    rec = ops.matrix_records(listed, ["R"], legacy_labels=True).first()["fields"]
+    columns = spark.createDataFrame([(["R"],)], "_names array<string>")
+    rec = ops.matrix_records(listed, columns, legacy_labels=True).first()["fields"]
     assert rec == ["Unknown User", "No existe", "0", "No existe"]
-    assert ops.matrix_records(listed, ["R"]).first()["fields"][0] == "gone@x"
+    assert ops.matrix_records(listed, columns).first()["fields"][0] == "gone@x"
     lines = ops.missing_user_lines(listed, legacy_labels=True).collect()
     assert [r["text"] for r in lines] == ["Usuario no encontrado"]
 
