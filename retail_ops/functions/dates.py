@@ -28,9 +28,9 @@ _ENDS_WITH_OFFSET = r"[-+]\d{2}:\d{2}\z"
 
 def _print_millis(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS`` from a timestamp_ntz, fraction truncated."""
-    s = ts.cast("string")
-    frac = F.when(F.length(s) > 19, F.substring(s, 21, 3)).otherwise(F.lit(""))
-    return F.concat(F.substring(s, 1, 19), F.lit("."), F.rpad(frac, 3, "0"))
+    parts = F.split(ts.cast("string"), r"\.")  # years before 0001 print with a sign, so the length varies
+    frac = F.substring(F.coalesce(F.get(parts, F.lit(1)), F.lit("")), 1, 3)
+    return F.concat(parts[0], F.lit("."), F.rpad(frac, 3, "0"))
 
 
 def _parse_local(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from retail_ops.operators.joins import spread
+from retail_ops.operators.ranking import running_total
 from retail_ops.functions.attributes import SECRET_KEYS, mask_attributes
 from retail_ops.functions.text import top_level_folder
 
@@ -211,14 +212,19 @@ def audit_report(gated: DataFrame, with_attributes: bool = False) -> DataFrame:
     return s.select(*cols)
 
 
+# A bare number in a JSON text, and everything since the last one: other tokens and whole strings.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def account_profile(obs: DataFrame) -> DataFrame:
     """First user of the account export stored under attribute ``response`` of FSA-002 checks."""
     fields = ("localId", "email", "emailVerified", "passwordUpdatedAt", "validSince", "disabled",
               "lastLoginAt", "createdAt")
     schema = ("users array<struct<" + ", ".join(f"{f}: string" for f in fields)
               + ">>, _corrupt_record string")
-    doc = F.from_json(F.col("attributes")["response"], schema,
-                      {"columnNameOfCorruptRecord": "_corrupt_record"})
+    # quoted, numbers keep the text they are stored with
+    stored = F.regexp_replace(F.col("attributes")["response"], _BARE_NUMBER, '$1"$2"')
+    doc = F.from_json(stored, schema, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
     d = distinct_observations(obs).filter(F.col("check_id") == "FSA-002") \
         .select("run_id", "seq", doc.alias("_d"))
     ok = F.col("_d").isNotNull() & F.col("_d._corrupt_record").isNull() \
@@ -247,6 +253,24 @@ def target_risk_overview(report: DataFrame) -> DataFrame:
                 F.col("_l.overall_risk").alias("latest_risk"), "first_seen", "last_seen")
 
 
+def exposure_windows(gated: DataFrame) -> DataFrame:
+    """Per target and check: the periods in which access kept succeeding, across runs.
+
+    A window is a longest series of successes without a failure between them.  Each
+    result is numbered by the failures before it; a series and the failure that ends
+    it share that number.  ``closed_at`` is null while the weakness is still open.
+    """
+    series = ("target", "check_id")
+    results = gated.where(F.col("status").isin(SUCCESS, FAILED)).select(*series, "observed_at", "run_id", "seq", "status")
+    order = [F.col("observed_at"), F.col("run_id"), F.col("seq"), F.desc("status")]  # a success before a failure
+    ok, failed = F.col("status") == SUCCESS, F.col("status") == FAILED
+    windows = running_total(results, series, order, failed.cast("int"), "failures").groupBy(*series, "failures").agg(
+        F.min(F.when(ok, F.col("observed_at"))).alias("opened_at"), F.max(F.when(ok, F.col("observed_at"))).alias("last_seen_at"),
+        F.max(F.when(failed, F.col("observed_at"))).alias("closed_at"), F.count_if(ok).alias("successes")).where("successes > 0")
+    return running_total(windows, series, [F.col("failures")], F.lit(1), "earlier").select(
+        *series, (F.col("earlier") + 1).alias("window_no"), "opened_at", "last_seen_at", "closed_at", "successes")
+
+
 # ---------------------------------------------------------------- object listings
 
 UNKNOWN = "unknown"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from retail_ops.operators.joins import spread
+from retail_ops.operators.ranking import running_total
 from retail_ops.functions.text import role_column_name, trim_control
 
 DIRECTORY_ROLE = "directoryRole"
@@ -59,17 +60,18 @@ def _resolve(entries: DataFrame, users: DataFrame, errors: DataFrame | None,
     (an id match beats a principal match of the same user), carrying the
     ``carry`` columns along, and folds the error flags.
     """
+    kinds = [F.struct(F.lit(0).alias("_kind"), F.col("user_ref").alias("_key")),
+             F.struct(F.lit(1).alias("_kind"), F.lower("user_ref").alias("_key"))]
+    listed = entries.select(F.explode(F.array(*kinds)).alias("_p")).select("_p.*").distinct()
     keyed = users.filter(F.col("id").isNotNull())
     payload = F.struct(F.col("pos").alias("user_pos"), F.col("id").alias("user_id"), *[F.col(c) for c in carry])
     user_keys = keyed.select(F.lit(0).alias("_kind"), F.col("id").alias("_key"), payload.alias("_u")) \
         .unionByName(keyed.filter(F.col("userPrincipalName").isNotNull()).select(
             F.lit(1).alias("_kind"), F.lower("userPrincipalName").alias("_key"), payload.alias("_u")))
-    # One row per key (the user with the smallest pos), reduced before the
+    # Only keys that the list holds, one row per key (the user with the smallest pos), reduced before the
     # shuffle, so the probe join never pairs an entry with many rows.
-    keys = user_keys.groupBy("_kind", "_key").agg(F.min("_u").alias("_u")) \
+    keys = user_keys.join(listed, ["_kind", "_key"], "left_semi").groupBy("_kind", "_key").agg(F.min("_u").alias("_u")) \
         .select("_kind", "_key", *[F.col(f"_u.{c}").alias(c) for c in ("user_pos", "user_id", *carry)])
-    kinds = [F.struct(F.lit(0).alias("_kind"), F.col("user_ref").alias("_key")),
-             F.struct(F.lit(1).alias("_kind"), F.lower("user_ref").alias("_key"))]
     flags = []
     if errors is not None:
         nf = F.col("http_status") == 404
@@ -244,16 +246,14 @@ def role_reports(long: DataFrame, with_names: bool = True) -> DataFrame:
     callers at large scale can pass ``with_names=False`` and use
     :func:`role_holders` instead.
     """
-    first_desc = long.groupBy(F.col("roleName").alias("role_name")).agg(
-        F.min_by("roleDescription", F.struct(F.col("user_pos"), F.col("pos"))).alias("description"))
-    holders = long.select(F.col("roleName").alias("role_name"), "user_id", "user_pos",
-                          "user_display_name").distinct()
-    aggs = [F.count(F.lit(1)).alias("holders")]
+    holders = long.groupBy(F.col("roleName").alias("role_name"), "user_id", "user_pos", "user_display_name").agg(
+        F.min(F.struct("pos", "roleDescription")).alias("_first"))
+    aggs = [F.count(F.lit(1)).alias("holders"),
+            F.min_by("_first.roleDescription", F.struct("user_pos", "_first.pos")).alias("description")]
     if with_names:
         names = F.sort_array(F.collect_list(F.struct("user_pos", "user_id", "user_display_name")))
         aggs.append(F.transform(names, lambda s: s["user_display_name"]).alias("holder_names"))
-    per_role = holders.groupBy("role_name").agg(*aggs)
-    out = first_desc.join(per_role, "role_name")
+    out = holders.groupBy("role_name").agg(*aggs)
     cols = ["role_name", F.coalesce(F.col("description"), F.lit("")).alias("description"),
             "holders", F.col("holders").alias("direct"), F.lit(0).cast("bigint").alias("via_group")]
     if with_names:
@@ -261,6 +261,27 @@ def role_reports(long: DataFrame, with_names: bool = True) -> DataFrame:
     return out.select(*cols)
 
 
+def role_reports_long(long: DataFrame) -> DataFrame:
+    """One row per role name and holder, with the holder's rank in the order of the users' pos."""
+    holders = long.select(F.col("roleName").alias("role_name"), "user_id", "user_pos",
+                          F.col("user_display_name").alias("displayName")).distinct()
+    ranked = running_total(holders, ["role_name"], [F.col("user_pos"), F.col("user_id")], F.lit(1), "before")
+    return ranked.select("role_name", (F.col("before") + 1).alias("holder_rank"), "user_id", "displayName")
+
+
+def review_role_catalogue(catalogue: DataFrame, roles: DataFrame) -> DataFrame:
+    """The stored role catalogue against the roles held: one finding per role id found in either."""
+    held = roles.groupBy(F.col("roleId").alias("_role")).agg(
+        F.count_distinct("user_id").alias("_holders"), F.min("roleName").alias("_least"), F.max("roleName").alias("_greatest"))
+    known = catalogue.where("id is not null").groupBy("id").agg(F.min("displayName").alias("catalogue_name"))
+    same = F.col("_least").eqNullSafe(F.col("catalogue_name")) & F.col("_greatest").eqNullSafe(F.col("catalogue_name"))
+    finding = (F.when(F.col("id").isNull(), "uncatalogued").when(F.col("_role").isNull(), "unused")
+               .when(~same, "renamed").otherwise("ok"))
+    return known.join(held, F.col("id") == F.col("_role"), "full").select(
+        F.coalesce("id", "_role").alias("role_id"), "catalogue_name", F.coalesce("_holders", F.lit(0)).alias("holders"),
+        finding.alias("finding"))
+
+
 def role_department_counts(long: DataFrame) -> DataFrame:
     """Per role: department -> distinct holders there; an empty map when none has a department."""
     roles = long.select(F.col("roleName").alias("role_name")).distinct()
@@ -281,20 +302,10 @@ def user_role_list(nested: DataFrame) -> DataFrame:
                          F.size("assignedRoles").cast("bigint").alias("role_count"))
 
 
-def rank_desc(n_col: str, name_col: str, partition: list[str] | None = None) -> Column:
-    """1-based rank by ``n_col`` descending, ties by ``name_col`` in code point order.
-
-    Only used on small tables (ten rows, or one row per role or department).
-    """
-    order = [F.desc(n_col), F.asc(name_col)]
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return F.row_number().over(w).cast("int")
-
-
 def top_roles(distribution: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most assigned role names, ties by name (a top-k, so one small task)."""
     top = distribution.orderBy(F.desc("assignments"), F.asc("role_name")).limit(n)
-    return top.select(rank_desc("assignments", "role_name").alias("rank"), "role_name", "assignments")
+    return top.select(F.row_number().over(Window.orderBy(F.desc("assignments"), "role_name")).cast("int").alias("rank"), "role_name", "assignments")
 
 
 def ranked_breakdowns(reports: DataFrame, departments: DataFrame) -> DataFrame:
@@ -303,7 +314,8 @@ def ranked_breakdowns(reports: DataFrame, departments: DataFrame) -> DataFrame:
                           F.col("holders").alias("n")) \
         .unionByName(departments.select(F.lit("department").alias("kind"),
                                         F.col("department").alias("name"), F.col("users").alias("n")))
-    return both.select("kind", rank_desc("n", "name", ["kind"]).alias("rank"), "name", "n")
+    ranked = running_total(both, ["kind"], [F.desc("n"), F.col("name")], F.lit(1), "before")
+    return ranked.select("kind", (F.col("before") + 1).cast("int").alias("rank"), "name", "n")
 
 
 def role_column_names(roles: DataFrame) -> DataFrame:
@@ -315,16 +327,19 @@ def role_column_names(roles: DataFrame) -> DataFrame:
 
 def directory_summary(users_norm: DataFrame, long: DataFrame) -> DataFrame:
     """One row: user totals, distinct role names, and department and role count maps."""
-    activity = account_activity(users_norm)
-    depts = department_counts(users_norm).agg(
-        F.map_from_entries(F.collect_list(F.struct("department", "users"))).alias("departments"))
+    # one pass over the users gives both the totals and the departments
+    per_department = users_norm.groupBy("department").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.col("accountEnabled")).alias("active"))
+    named = F.when(_has_department(F.col("department")), F.struct("department", "users"))
+    users = per_department.agg(F.coalesce(F.sum("users"), F.lit(0)).alias("total"), F.coalesce(F.sum("active"), F.lit(0)).alias("active"),
+                               F.map_from_entries(F.collect_list(named)).alias("departments"))
     dist = role_distribution(long).agg(
         F.count(F.lit(1)).alias("unique_roles"),
         F.map_from_entries(F.collect_list(F.struct("role_name", "assignments"))).alias("role_distribution"))
     empty = F.create_map().cast("map<string,bigint>")
-    return activity.crossJoin(depts).crossJoin(dist).select(
+    return users.crossJoin(dist).select(
         F.col("total").alias("total_users"), F.col("active").alias("active_users"),
-        F.col("inactive").alias("inactive_users"), "unique_roles",
+        (F.col("total") - F.col("active")).alias("inactive_users"), "unique_roles",
         F.coalesce("departments", empty).alias("departments"),
         F.coalesce("role_distribution", empty).alias("role_distribution"))
 

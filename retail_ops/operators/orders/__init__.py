@@ -83,8 +83,10 @@ def order_lines(requests: DataFrame, tenants: DataFrame, order_responses: DataFr
     Adds ``fetched`` (a reply is stored) and ``looked_up`` (the payment
     gateway would be asked for this order).
     """
-    lines = resolve_tenant(read_order_ids(requests), tenants)
-    docs = current_orders(order_responses)
+    kept = read_order_ids(requests)
+    lines = resolve_tenant(kept, tenants)
+    wanted = kept.select(F.lower("tenant").alias("tenant"), "order_id").distinct()
+    docs = current_orders(order_responses.join(wanted, ["tenant", "order_id"], "left_semi"))
     doc_cols = [c for c in docs.columns if c not in ("tenant", "order_id", "usable")]
     docs = docs.select(F.col("tenant").alias("_tenant"), F.col("order_id").alias("_order_id"),
                        "usable", *doc_cols)
@@ -136,7 +138,8 @@ def _reply_problem(fetched: Column, status: Column) -> Column:
 def reconciliation_detail(requests: DataFrame, tenants: DataFrame, order_responses: DataFrame,
                           payment_responses: DataFrame) -> DataFrame:
     """Every kept request line with its documents, flags, outcome case and error message."""
-    df = with_payments(order_lines(requests, tenants, order_responses), payment_responses)
+    wanted = read_order_ids(requests).select("order_id").distinct()
+    df = with_payments(order_lines(requests, tenants, order_responses), payment_responses.join(wanted, "order_id", "left_semi"))
     df = df.select("*", outcome_case(df).alias("outcome"))
     oc = F.col("outcome")
     error = (F.when(oc == 1, F.concat(F.lit(ORDER_ERROR), _reply_problem(F.col("fetched"), F.col("http_status"))))
@@ -198,6 +201,22 @@ def order_outcome(detail: DataFrame) -> DataFrame:
                          "success", "errorMessage")
 
 
+def outcome_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Request lines whose outcome differs between two runs over the same list (both :func:`reconciliation_detail`).
+
+    A line's outcome depends on its tenant and order id alone, so the earlier run
+    is reduced to one row for each.
+    """
+    old = before.groupBy(F.col("tenant_key").alias("_tenant"), F.col("order_id").alias("_order")).agg(
+        F.min("outcome").alias("_outcome"), F.min("success").alias("_success"))
+    same = ((F.col("tenant_key") == F.col("_tenant")) & (F.col("order_id") == F.col("_order"))
+            & (spread("order_id") == spread("_order")))
+    return after.join(old, same).where("outcome <> _outcome").select(
+        "pos", F.col("order_id").alias("orderId"), F.col("_outcome").cast("int").alias("outcome_before"),
+        F.col("outcome").cast("int").alias("outcome_after"), F.col("_success").alias("success_before"),
+        F.col("success").alias("success_after"))
+
+
 def order_summary(detail: DataFrame, tenants: DataFrame) -> DataFrame:
     """Per tenant: total, succeeded and failed lines and truncated percentages.
 

@@ -201,6 +201,35 @@ def render_cells(lines: DataFrame, keys: DataFrame) -> DataFrame:
                         render_cell(email).alias("customer_email"))
 
 
+def customer_history(lines: DataFrame, keys: DataFrame, profile: Profile = ROW_AAD) -> DataFrame:
+    """One row per document type and padded document: sales, first and last purchase, latest e-mail and phone.
+
+    Repeated lines change nothing, so they need not be removed first.  Lines of one
+    sale and day are put together before the customers are, which keeps a document
+    used for very many sales from gathering in one task.
+    """
+    plain = decrypt_lines(lines, keys, profile).where("customer_document is not null")
+    days = plain.groupBy(F.col("customer_document_type").alias("document_type"), F.col("customer_document").alias("document"),
+                         "internal_code", "sale_date").agg(F.min("customer_email").alias("_email"), F.min("customer_phone").alias("_phone"))
+    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("sale_date", "internal_code", c)))[c]
+    return days.groupBy("document_type", "document").agg(
+        F.count_distinct("internal_code").alias("sales"), F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"),
+        latest("_email").alias("email"), latest("_phone").alias("phone"))
+
+
+def match_orders_to_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per order id of ``orders`` (usable documents: order_id, status) or ``lines``, with a finding."""
+    sold = lines.where("order_id is not null").groupBy(F.col("order_id").alias("_sold")).agg(
+        F.count_distinct("internal_code").alias("_sales"), F.min("sale_date").alias("first_sale_date"))
+    sales = F.coalesce("_sales", F.lit(0))
+    finding = (F.when(F.col("order_id").isNull(), "sale_without_order")
+               .when((F.col("status") == "canceled") & (sales > 0), "canceled_but_sold")
+               .when((F.col("status") == "invoiced") & (sales == 0), "invoiced_without_sale").otherwise("ok"))
+    return orders.select("order_id", "status").join(sold, F.col("order_id") == F.col("_sold"), "full").select(
+        F.coalesce("order_id", "_sold").alias("order_id"), F.col("status").alias("order_status"), sales.alias("sales"),
+        "first_sale_date", finding.alias("finding"))
+
+
 RULE_WIDTH = 80
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_ops.operators import audit as ops
-from retail_ops.session import new_run_dir
+from retail_ops.session import new_run_dir, work_root
 from retail_ops.sinks.text import read_text_report, write_text_report
 from retail_ops.sources.tables import read_table
 
@@ -59,6 +59,12 @@ def target_risk_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.target_risk_overview(audit_report(spark, base_dir))
 
 
+def exposure_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each storage weakness stayed open, per target and check."""
+    work_root(spark)  # checkpoints go to the shared folder
+    return ops.exposure_windows(ops.gated_checks(_obs(spark, base_dir)))
+
+
 def scan_object_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored listings unpacked into object rows, missing details as 'unknown'."""
     return ops.scan_object_listing(_objects(spark, base_dir))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_ops.operators import directory as ops
-from retail_ops.session import new_run_dir
+from retail_ops.operators.directory import scans
+from retail_ops.session import new_run_dir, work_root
 from retail_ops.sinks.csv import (read_csv_records, read_csv_report, write_csv_records,
                                   write_csv_report)
 from retail_ops.sinks.text import empty_lines, read_text_report, write_lines_or_nothing
@@ -171,6 +174,36 @@ def role_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.role_reports(_long(spark, base_dir))
 
 
+def role_reports_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per role: its holders in user order, one row each with their rank."""
+    work_root(spark)  # checkpoints go to the shared folder
+    return ops.role_reports_long(_long(spark, base_dir))
+
+
+def review_role_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roles that are unused, missing from the stored catalogue or held under another name."""
+    return ops.review_role_catalogue(_t(spark, base_dir, "role_catalogue"), _roles(spark, base_dir))
+
+
+def load_directory_scans(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every user of every stored scan with ordered roles; unusable replies are written to ``unusable`` under ``run_dir``."""
+    read = scans.read_replies(_t(spark, base_dir, "directory_replies"))
+    scans.unusable_replies(read).write.mode("overwrite").parquet((run_dir or new_run_dir(spark, "directory_scans")) + "/unusable")
+    return scans.directory_scans(read)
+
+
+def directory_role_changes(spark: SparkSession, base_dir: str, earlier: dt.date | None = None,
+                           later: dt.date | None = None) -> DataFrame:
+    """Roles that users gained or lost between two scans; by default the two latest."""
+    replies = _t(spark, base_dir, "directory_replies")
+    if earlier is None or later is None:
+        latest = [r[0] for r in replies.select("scan_date").distinct().orderBy(F.desc_nulls_last("scan_date")).limit(2).collect()]
+        # with a single scan, both dates are the same and nothing has changed
+        earlier, later = earlier or min(latest, default=dt.date.min), later or max(latest, default=dt.date.min)
+    return scans.role_changes(scans.directory_scans(scans.read_replies(
+        replies.where(F.col("scan_date").isin(earlier, later)))), earlier, later)
+
+
 def role_department_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per role: holders in each department."""
     return ops.role_department_counts(_long(spark, base_dir))
@@ -193,6 +226,7 @@ def top_roles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ranked_breakdowns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roles ranked by holders and departments ranked by users."""
+    work_root(spark)  # checkpoints go to the shared folder
     return ops.ranked_breakdowns(ops.role_reports(_long(spark, base_dir), with_names=False),
                                  ops.department_counts(_users_norm(spark, base_dir)))
 

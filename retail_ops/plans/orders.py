@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,22 @@ def order_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.order_outcome(detail(spark, base_dir))
 
 
+# Replies fetched after this time are what is new in a later run, unless another time is given.
+FIRST_RUN = dt.datetime(2026, 1, 1)
+
+
+def order_reconciliation_changes(spark: SparkSession, base_dir: str, earlier: dt.datetime = FIRST_RUN,
+                                 later: dt.datetime | None = None) -> DataFrame:
+    """Lines whose outcome changed between two runs, each seeing the replies fetched up to its time (None: all)."""
+    requests, tenants, order_replies, payment_replies = _tables(spark, base_dir)
+
+    def run(until: dt.datetime | None) -> DataFrame:
+        seen = F.lit(True) if until is None else F.col("fetched_at") <= F.lit(until.isoformat(" ")).cast("timestamp_ntz")
+        return ops.reconciliation_detail(requests, tenants, order_replies.where(seen), payment_replies.where(seen))
+
+    return ops.outcome_changes(run(earlier), run(later))
+
+
 def order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tenant batch: total, succeeded and failed lines with truncated percentages."""
     return ops.order_summary(detail(spark, base_dir), read_table(spark, base_dir, "tenant_settings"))

@@ -7,19 +7,21 @@ the most stored lines (earliest on ties).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_ops.operators import sales as ops
+from retail_ops.operators.orders import usable_orders
 from retail_ops.session import new_run_dir, state_dir_for
 from retail_ops.sinks.text import read_text_report, write_text_report
-from retail_ops.sources.tables import read_table
+from retail_ops.sources.tables import SALES_COLUMNS, read_table
 from retail_ops.streaming.upsert import file_exists
 
 
-def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "invoice_lines")
+def _lines(spark: SparkSession, base_dir: str, view: str = "invoice_lines") -> DataFrame:
+    return read_table(spark, base_dir, view)
 
 
 def _keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,13 +68,57 @@ def render_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_extract(spark: SparkSession, base_dir: str, date: dt.date | None = None,
-                  profile: str = "row_aad", on_error: str = "fail") -> DataFrame:
-    """One partition date decrypted, padded and de-duplicated, in the profile's layout."""
-    lines = _lines(spark, base_dir)
+                  profile: str = "row_aad", on_error: str = "fail", view: str = "invoice_lines") -> DataFrame:
+    """One partition date of a sales view decrypted, padded and de-duplicated, in the profile's layout."""
+    lines = _lines(spark, base_dir, view)
     return ops.sales_extract(lines, _keys(spark, base_dir), _date(lines, date), ops.PROFILES[profile],
                              on_error)
 
 
+# Each tenant's sales view and the profile that it is protected with.
+SALES_VIEWS = {"invoice_lines": "row_aad", "casaluna_lines": "const_aad"}
+
+
+def sales_extract_const_aad(spark: SparkSession, base_dir: str, date: dt.date | None = None,
+                            view: str = "casaluna_lines") -> DataFrame:
+    """One partition date of a view protected with constant associated data."""
+    return sales_extract(spark, base_dir, date, "const_aad", view=view)
+
+
+def sales_extract_all_views(spark: SparkSession, base_dir: str, date: dt.date | None = None,
+                            views: dict[str, str] | None = None) -> DataFrame:
+    """One day's extract of every view in ``views`` (table name: profile), in one table.
+
+    Without ``date``, the day with the most lines in all views together is used.
+    """
+    views = SALES_VIEWS if views is None else views
+    unknown = sorted({*views.values()} - {*ops.PROFILES})
+    if unknown or not views:
+        raise ValueError(f"unknown profiles: {', '.join(unknown)}" if unknown else "no sales view given")
+    days = [_lines(spark, base_dir, v).select("partition_date") for v in views]
+    day = _date(reduce(DataFrame.unionAll, days), date)
+    parts = []
+    for view, profile in views.items():
+        extract = sales_extract(spark, base_dir, day, profile, view=view)
+        extract = extract.toDF(*[c.lower() for c in extract.columns])
+        if "source" not in extract.columns:
+            extract = extract.withColumn("source", F.lit(None).cast("string"))
+        parts.append(extract.select(F.lit(view).alias("sales_view"), *SALES_COLUMNS))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per identified customer over the whole sales history."""
+    return ops.customer_history(_lines(spark, base_dir), _keys(spark, base_dir))
+
+
+def match_orders_to_sales(spark: SparkSession, base_dir: str, tenant: str = "casaluna",
+                          view: str = "casaluna_lines") -> DataFrame:
+    """A tenant's orders against the lines of its own sales view."""
+    replies = read_table(spark, base_dir, "order_responses").where(F.col("tenant") == tenant)
+    return ops.match_orders_to_sales(usable_orders(replies), _lines(spark, base_dir, view))
+
+
 def sample_sales(spark: SparkSession, base_dir: str, date: dt.date | None = None,
                  order_by: list[str] | None = None, n: int = 10) -> DataFrame:
     """At most ``n`` distinct rows of a partition's extract; the first ``n`` in ``order_by`` if given."""

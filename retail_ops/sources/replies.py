@@ -15,26 +15,18 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
-_PAYMENT = T.StructType([T.StructField(n, T.StringType()) for n in
-                         ("id", "paymentSystem", "paymentSystemName")])
+# Nested parts of an order document.
+CANCELLATION = "struct<CancellationDate:string>"
+CANCELLATION_REQUESTS = "array<struct<cancellationRequestDate:string>>"
+PAYMENT_DATA = ("struct<transactions:array<struct<payments:array<"
+                "struct<id:string,paymentSystem:string,paymentSystemName:string>>>>>")
 
 # Fields of an order document that the jobs use; unknown fields are ignored.
-# isCompleted is read as text so that "true" and true are both accepted.
-ORDER_BODY = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("statusDescription", T.StringType()),
-    T.StructField("isCompleted", T.StringType()),
-    T.StructField("creationDate", T.StringType()),
-    T.StructField("hostname", T.StringType()),
-    T.StructField("cancellationData", T.StructType([
-        T.StructField("CancellationDate", T.StringType())])),
-    T.StructField("cancellationRequests", T.ArrayType(T.StructType([
-        T.StructField("cancellationRequestDate", T.StringType())]))),
-    T.StructField("paymentData", T.StructType([
-        T.StructField("transactions", T.ArrayType(T.StructType([
-            T.StructField("payments", T.ArrayType(_PAYMENT))])))])),
-    T.StructField(CORRUPT, T.StringType()),
-])
+# All are read as text first, so a part of another shape than expected (a text in
+# place of an object) leaves the rest of the document readable.
+ORDER_BODY = T.StructType([T.StructField(n, T.StringType()) for n in (
+    "status", "statusDescription", "isCompleted", "creationDate", "hostname", "cancellationData",
+    "cancellationRequests", "paymentData", CORRUPT)])
 
 # The ten fields of a payment status document, all kept as text.
 PAYMENT_FIELDS = ("paymentDate", "status", "paymentMethod", "cardIssuer", "cardBrand",
@@ -117,8 +109,11 @@ def order_documents(current: DataFrame) -> DataFrame:
     parsed = current.select(
         "tenant", "order_id", "fetched_at", "http_status",
         F.when(is_2xx(F.col("http_status")), doc).alias("_d"))
+    parsed = parsed.select("*", *[F.from_json(F.col("_d")[part], shape).alias(name) for part, shape, name in (
+        ("cancellationData", CANCELLATION, "_cancellation"), ("cancellationRequests", CANCELLATION_REQUESTS, "_requests"),
+        ("paymentData", PAYMENT_DATA, "_payment"))])
     d = F.col("_d")
-    txs = d["paymentData"]["transactions"]
+    txs = F.col("_payment")["transactions"]
     tx0 = F.get(txs, 0)
     pays = tx0["payments"]
     p0 = F.get(pays, 0)
@@ -132,8 +127,8 @@ def order_documents(current: DataFrame) -> DataFrame:
         _to_boolean(d["isCompleted"]).alias("isCompleted"),
         d["creationDate"].alias("creationDate"),
         d["hostname"].alias("hostname"),
-        d["cancellationData"]["CancellationDate"].alias("cancellation_date"),
-        F.get(d["cancellationRequests"], 0)["cancellationRequestDate"].alias("cancellation_request_date"),
+        F.col("_cancellation")["CancellationDate"].alias("cancellation_date"),
+        F.get(F.col("_requests"), 0)["cancellationRequestDate"].alias("cancellation_request_date"),
         F.when(txs.isNotNull(), F.size(txs)).alias("n_transactions"),
         F.when(d.isNotNull(), F.coalesce(null_element, F.lit(False))).alias("null_element"),
         p0["id"].alias("vtexPaymentId"),

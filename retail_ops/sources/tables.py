@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 ORDER_TABLES = ("tenant_settings", "order_requests", "order_responses", "payment_responses")
-SALES_TABLES = ("invoice_lines", "cipher_keys")
-DIRECTORY_TABLES = ("user_requests", "directory_users", "role_memberships", "directory_errors")
+SALES_TABLES = ("invoice_lines", "casaluna_lines", "cipher_keys")
+DIRECTORY_TABLES = ("user_requests", "directory_users", "role_memberships", "role_catalogue", "directory_replies",
+                    "directory_errors")
 AUDIT_TABLES = ("check_observations", "bucket_objects")
 
 
@@ -46,12 +47,15 @@ TABLE_SCHEMAS = {
     "payment_responses": "company_code string, order_id string, fetched_at timestamp_ntz, http_status int, "
                          "body string",
     "invoice_lines": ", ".join(f"{c} {_sales_type(c)}" for c in SALES_COLUMNS),
+    "casaluna_lines": ", ".join(f"{c} {_sales_type(c)}" for c in SALES_COLUMNS if c != "source"),
     "cipher_keys": "code string, key binary",
     "user_requests": "pos bigint, user_ref string",
     "directory_users": "pos bigint, id string, userPrincipalName string, displayName string, "
                        "department string, jobTitle string, accountEnabled boolean, mail string",
     "role_memberships": "user_id string, pos bigint, member_type string, id string, displayName string, "
                         "description string",
+    "role_catalogue": "id string, displayName string, description string",
+    "directory_replies": "pos bigint, scan_date date, resource string, user_id string, http_status int, body string",
     "directory_errors": "user_ref string, stage string, http_status int, message string",
     "check_observations": "run_id string, suite string, target string, seq int, check_id string, "
                           "has_token boolean, http_status int, fallback_status int, payload_count int, "
