@@ -12,6 +12,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -24,8 +26,6 @@ def _norm(v):
         return str(v)
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
