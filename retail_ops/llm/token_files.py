@@ -129,7 +129,7 @@ def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.nda
 def _packs(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, place = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
-        docs, counts, held = [], [], []
+        docs, counts, held, total = [], [], [], 0
 
         def pack() -> pa.RecordBatch:
             row = [file, place, docs, counts, np.concatenate(held).astype("<u4").tobytes()]
@@ -140,12 +140,13 @@ def _packs(tokenizer_json: str, end_id: int):
             for part in hashing.slices(batch):
                 ids, lengths = _with_end(*encoder.encode(part.column("text")), end_id)
                 for doc, some in zip(part.column("doc_id").to_pylist(), np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
-                    if docs and sum(counts) + len(some) > PACK:
+                    if docs and total + len(some) > PACK:
                         yield pack()
-                        docs, counts, held, place = [], [], [], place + 1
+                        docs, counts, held, total, place = [], [], [], 0, place + 1
                     docs.append(doc)
                     counts.append(len(some))
                     held.append(some)
+                    total += len(some)
         if docs:
             yield pack()
 
