@@ -29,9 +29,11 @@ from retail_ops.llm import hashing
 MAX_BITS = 18
 STRIDE = 512
 # Ids in a pack, unless a single document has more.
-PACK = 1_000_000
+PACK = 250_000
 # Encoded words that a worker remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
+# Bytes of text that a worker encodes at once.
+SLICE_BYTES = 1_500_000
 # Bytes of text in one range of documents.
 RANGE_BYTES = 16_000_000
 
@@ -81,10 +83,11 @@ class WordEncoder:
                 order += some
         sizes = np.concatenate(sizes)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
-        hashes = np.concatenate([self.hashes, hashes[order]])
-        sort = np.argsort(hashes)
-        self.hashes, self.ids = hashes[sort], np.concatenate(ids)
-        self.starts, self.sizes = np.concatenate([self.starts, starts])[sort], np.concatenate([self.sizes, sizes])[sort]
+        sort = np.argsort(hashes[order])
+        new = hashes[order][sort]
+        places = np.searchsorted(self.hashes, new)
+        self.hashes, self.ids = np.insert(self.hashes, places, new), np.concatenate(ids)
+        self.starts, self.sizes = np.insert(self.starts, places, starts[sort]), np.insert(self.sizes, places, sizes[sort])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each text has."""
@@ -93,7 +96,8 @@ class WordEncoder:
         distinct, first, word = np.unique(found.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) + len(distinct) > REMEMBERED:
             self._forget()
-        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        places = np.searchsorted(self.hashes, distinct)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[places] != distinct) if len(self.hashes) else np.arange(len(distinct))
         if len(new):
             spans = zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist(), strict=True)
             self._learn(distinct[new], [data[a:b].tobytes().decode() for a, b in spans])
@@ -137,7 +141,7 @@ def _packs(tokenizer_json: str, end_id: int):
                 ("file", pa.int32()), ("place", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("ids", pa.binary())]))
 
         for batch in batches:
-            for part in hashing.slices(batch):
+            for part in hashing.slices(batch, limit=SLICE_BYTES):
                 ids, lengths = _with_end(*encoder.encode(part.column("text")), end_id)
                 for doc, some in zip(part.column("doc_id").to_pylist(), np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
                     if docs and total + len(some) > PACK:
