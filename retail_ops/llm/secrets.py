@@ -69,7 +69,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     looks = parts.where("weak").select("row", "span", "role", F.explode(F.sequence(
         stretch(F.greatest(F.col("span.start") - SCOPE, F.lit(0))), stretch(F.col("span.end") + SCOPE))).alias("stretch"))
     lies = parts.select("row", F.col("role").alias("other_role"), F.col("span.start").alias("other_start"), F.col("span.end").alias("other_end"),
-                        F.explode(F.array_distinct(F.array(stretch(F.col("span.start")), stretch(F.col("span.end"))))).alias("stretch"))
+                        F.explode(F.sequence(stretch(F.col("span.start")), stretch(F.col("span.end")))).alias("stretch"))
     linked = (looks.join(lies, ["row", "stretch"])
               .where((F.col("role") != F.col("other_role")) & (F.col("other_start") <= F.col("span.end") + SCOPE)
                      & (F.col("other_end") >= F.col("span.start") - SCOPE))
