@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_ops.llm import decontamination, ngram_join, personal_data, pieces, quality
-from retail_ops.session import new_run_dir, work_root
+from retail_ops.session import new_run_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -23,10 +23,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id."""
-    work_root(spark)
-    repeats = ngram_join.link_texts(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, one with the smallest doc_id.
+
+    Rows are linked by a number of their own, so those that share a doc_id or have
+    none are told apart.  Rows without words link with nothing; of those, one
+    stays for each doc_id, and all without a doc_id.
+    """
+    folder = new_run_dir(spark, "numbered_documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    linked = ngram_join.link_texts(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = (linked.join(rows.select("row", "doc.doc_id"), "row")
+            .groupBy(F.when(~by_id, F.col("component_id")).alias("component"), F.when(by_id, F.col("doc_id")).alias("same_id"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row"))
+    repeats = rows.select("row").join(kept, "row", "left_anti")
+    return rows.join(repeats, "row", "left_anti").select("doc.*")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
