@@ -5,8 +5,9 @@ cut into overlapping passages of twice the longest item's length, so each copy
 of an item lies whole in one passage.  Each passage is a query to every segment
 whose largest weights could lift it to ``min_score``; there, block-max WAND returns
 all items whose score reaches it.  An item's weights are
-scaled so that a passage holding the whole item scores about 1.  A match counts when the
-passage also covers the item's question and its answer word by word.
+scaled so that a passage holding the whole item scores about 1.  A match counts when a
+window of the passage, twice as long as the item, also covers the item's question
+and its answer word by word.
 
 Words are runs of letters and digits, in lower case.  An item's answer is what
 follows ``Answer:`` or else its last sentence; an item of one sentence has only
@@ -156,6 +157,17 @@ def _overlap(part: Counter, passage: Counter) -> float:
     return sum(min(n, passage[t]) for t, n in part.items()) / part.total() if part else 1.0
 
 
+def _covered(question: Counter, answer: Counter, words: list[int]) -> tuple[float, float] | None:
+    """Question and answer overlap in the window that covers the item best, or None if no window covers enough of both."""
+    length, found = question.total() + answer.total(), []
+    for start in range(0, max(len(words) - 2 * length, 0) + max(length // 2, 1), max(length // 2, 1)):
+        held = Counter(words[start:start + 2 * length])
+        q, a = _overlap(question, held), _overlap(answer, held)
+        if q >= MIN_QUESTION and a >= MIN_ANSWER:
+            found.append((q, a))
+    return max(found, default=None)
+
+
 def search(index: ItemIndex, texts: pa.Array, min_score: float) -> list[tuple[int, object, float, float, float]]:
     """(text position, item id, score, question overlap, answer overlap) of every verified match, best passage each."""
     found = hashing.words(pc.utf8_lower(texts), hashing.NOT_ALPHANUMERIC)
@@ -184,11 +196,13 @@ def search(index: ItemIndex, texts: pa.Array, min_score: float) -> list[tuple[in
             continue
         i = int(np.searchsorted(first, passage, "right")) - 1
         begin = found.offsets[i] + (passage - first[i]) * step
-        held = Counter(found.hashes[max(begin, found.offsets[i]):min(begin + 2 * step, found.offsets[i + 1])].tolist())
+        words = found.hashes[max(begin, found.offsets[i]):min(begin + 2 * step, found.offsets[i + 1])].tolist()
+        held = Counter(words)
         for item, score in hits:
-            q, a = _overlap(index.questions[item], held), _overlap(index.answers[item], held)
-            if q >= MIN_QUESTION and a >= MIN_ANSWER:
-                best[i, item] = max(best.get((i, item), (0.0, 0.0, 0.0)), (score, q, a))
+            question, answer = index.questions[item], index.answers[item]
+            # what the whole passage does not cover, no window of it does
+            if _overlap(question, held) >= MIN_QUESTION and _overlap(answer, held) >= MIN_ANSWER and (covered := _covered(question, answer, words)):
+                best[i, item] = max(best.get((i, item), (0.0, 0.0, 0.0)), (score, *covered))
     return [(i, index.ids[item], *figures) for (i, item), figures in sorted(best.items())]
 
 
