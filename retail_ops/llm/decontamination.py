@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retail_ops.llm import hashing
 
@@ -73,8 +74,42 @@ class ItemIndex:
     passage: int
 
 
-def build_index(items: list[tuple[object, str]]) -> ItemIndex | None:
-    """Index (id, text) pairs; None when no item has words."""
+@dataclass(frozen=True)
+class Statistics:
+    """Figures of all items with words: how many, their mean and largest length, and how many hold each term (ascending)."""
+
+    items: int
+    mean: float
+    longest: int
+    terms: np.ndarray
+    holding: np.ndarray
+
+
+def _held_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's distinct terms, and one row without a term that has its length."""
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            question, answer = _terms(list(split_item(text or "")))
+            if length := len(question) + len(answer):
+                terms = np.unique(np.array(question + answer, np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([None, *terms.tolist()], pa.int64()), pa.array([length] + [0] * len(terms), pa.int64())],
+                                                 ["term", "length"])
+
+
+def item_statistics(items: DataFrame) -> Statistics:
+    """The figures by which every index weighs its words, so that weights don't depend on how items are dealt."""
+    found = (items.select("text").mapInArrow(_held_terms, "term bigint, length bigint").groupBy("term")
+             .agg(F.count("*").alias("n"), F.sum("length").alias("total"), F.max("length").alias("longest")).toArrow())
+    whole = found.filter(pc.is_null(found.column("term"))).to_pylist()
+    found = found.filter(pc.is_valid(found.column("term")))
+    terms, holding = np.asarray(found.column("term")).astype(np.int64).view(np.uint64), np.asarray(found.column("n"))
+    order = np.argsort(terms)
+    n, total, longest = (whole[0]["n"], whole[0]["total"], whole[0]["longest"]) if whole else (0, 0, 0)
+    return Statistics(n, total / max(n, 1), longest, terms[order], holding[order])
+
+
+def build_index(items: list[tuple[object, str]], statistics: Statistics) -> ItemIndex | None:
+    """Index (id, text) pairs, some or all of those that ``statistics`` describes; None when no item has words."""
     parts = [split_item(text or "") for _, text in items]
     questions, answers = _terms([q for q, _ in parts]), _terms([a for _, a in parts])
     kept = sorted((i for i in range(len(items)) if questions[i] or answers[i]), key=lambda i: len(questions[i]) + len(answers[i]))
@@ -82,13 +117,14 @@ def build_index(items: list[tuple[object, str]]) -> ItemIndex | None:
         return None
     counts = [Counter(questions[i] + answers[i]) for i in kept]
     lengths = [c.total() for c in counts]
-    mean, holding = sum(lengths) / len(lengths), Counter(t for c in counts for t in c)
-    numbers = {t: k for k, t in enumerate(sorted(holding))}
+    terms = np.array(sorted({t for c in counts for t in c}), np.uint64)
+    numbers = {t: k for k, t in enumerate(terms.tolist())}
+    holding = dict(zip(numbers, statistics.holding[np.searchsorted(statistics.terms, terms)].tolist(), strict=True))
     per_segment = max(SEGMENT_ITEMS, -(-len(kept) // MOST_SEGMENTS))
     lists: list[dict[int, list[tuple[int, float]]]] = [defaultdict(list) for _ in range(0, len(kept), per_segment)]
     for i, (count, length) in enumerate(zip(counts, lengths, strict=True)):
-        weights = {t: math.log(1 + (len(kept) - holding[t] + 0.5) / (holding[t] + 0.5))
-                   * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for t, n in count.items()}
+        weights = {t: math.log(1 + (statistics.items - holding[t] + 0.5) / (holding[t] + 0.5))
+                   * n * (K1 + 1) / (n + K1 * (1 - B + B * length / statistics.mean)) for t, n in count.items()}
         whole = sum(weights.values())
         for t, w in weights.items():
             lists[i // per_segment][numbers[t]].append((i, w / whole))
@@ -101,7 +137,7 @@ def build_index(items: list[tuple[object, str]]) -> ItemIndex | None:
                               [max(weights[a:a + POSTING_BLOCK]) for a in range(0, len(rows), POSTING_BLOCK)])
             bounds[k, t] = max(weights)
     return ItemIndex([items[i][0] for i in kept], [Counter(questions[i]) for i in kept], [Counter(answers[i]) for i in kept],
-                     np.array(sorted(holding), np.uint64), segments, bounds, 2 * max(lengths))
+                     terms, segments, bounds, 2 * statistics.longest)
 
 
 def wand(segment: dict[int, Postings], query: list[int], threshold: float) -> list[tuple[int, float]]:
@@ -208,14 +244,15 @@ def search(index: ItemIndex, texts: pa.Array, min_score: float) -> list[tuple[in
 
 def _indexes(items: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over all items, each of at most ``ITEMS_PER_INDEX``."""
+    statistics = item_statistics(items)
     rows: list[tuple[object, str]] = []
     for row in items.select("item_id", "text").toLocalIterator():
         rows.append((row[0], row[1]))
         if len(rows) == ITEMS_PER_INDEX:
-            yield build_index(rows)
+            yield build_index(rows, statistics)
             rows = []
     if rows:
-        yield build_index(rows)
+        yield build_index(rows, statistics)
 
 
 def find_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
