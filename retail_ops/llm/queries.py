@@ -21,6 +21,7 @@ from retail_ops.llm import (
     personal_data,
     pieces,
     quality,
+    ranked_search,
     secrets,
     sharding,
     spans,
@@ -115,3 +116,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [spans.count(F.col("base_spans"), k).alias(f"n_{k}") for k in secrets.BASE_KINDS]
     return found.select("doc_id", *counts, _digest(F.col("base_spans")).alias("base_sha256"),
                         spans.listed(F.col("all_spans")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, to see what the corpus says about it."""
+    return ranked_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
