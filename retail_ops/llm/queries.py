@@ -18,6 +18,7 @@ from retail_ops.llm import (
     embedding_join,
     language_model,
     ngram_join,
+    periodic_runs,
     personal_data,
     pieces,
     quality,
@@ -121,3 +122,14 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 documents that best match each benchmark item, to see what the corpus says about it."""
     return ranked_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each of ``docs``: how many, the longest, and checksums of all runs and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    found = periodic_runs.collapse_runs(docs).withColumn("longest", longest)
+    length, start, period = F.col("longest.length"), -F.col("longest.start"), -F.col("longest.period")
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"),
+                        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
