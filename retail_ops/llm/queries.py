@@ -25,9 +25,11 @@ from retail_ops.llm import (
     ranked_search,
     secrets,
     sharding,
+    source_mix,
     spans,
     token_files,
 )
+from retail_ops.operators.ranking import running_total
 from retail_ops.session import new_run_dir, work_root
 
 
@@ -133,3 +135,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"),
                         period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
                         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def _weights_in_turn(sources: DataFrame) -> DataFrame:
+    """Weights 1, 2, 3, 1, ... for the sources in the order of their names, the one without a name last."""
+    numbered = running_total(sources.withColumn("all", F.lit(0)), ["all"], [F.col("source").asc_nulls_last()], F.lit(1), "before")
+    return numbered.select("source", "source_size", (F.col("before") % 3 + 1).alias("weight"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A training mix in which every third source weighs double and every third triple, with the words taken of each document."""
+    return source_mix.mix_sources(_table(spark, base_dir, "documents"), _weights_in_turn)
