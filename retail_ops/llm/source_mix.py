@@ -6,10 +6,10 @@ chance of being taken once more.  The cube method settles these chances.  It mov
 the chances of three documents at a time, along the one direction that changes
 neither the expected number of documents nor the expected number of words, until one
 of them reaches 0 or 1.  Every source is dealt into blocks of bounded size that are
-settled independently; the few documents that a block leaves open meet those of other blocks
-in the next round.  A source that fits one block is landed: what is left
-open is rounded, and documents are exchanged while that brings the words taken nearer
-to the target.
+settled independently; the few documents that a block leaves open meet those of other
+blocks in the next round.  A source that fits one block is landed: what is left open is
+rounded, and documents are exchanged while that brings the words taken nearer to the
+target.
 
 All draws are seeded by the documents' own hashes, so a rerun takes the same.
 """
