@@ -153,9 +153,10 @@ def _settled(spark: SparkSession, units: DataFrame, folder: str) -> DataFrame:
     while not left.isEmpty():
         blocks = left.groupBy("source_no").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
         dealt = (left.join(blocks, "source_no")
-                 .withColumn("block", F.pmod(F.xxhash64("key", F.lit(number)), F.col("blocks")))
+                 .withColumn("block", F.struct("source_no", F.pmod(F.xxhash64("key", F.lit(number)), F.col("blocks"))))
                  .select(*units.columns, "block", (F.col("blocks") == 1).alias("last")))
-        dealt.groupBy("source_no", "block").applyInArrow(_settle_block, schema).write.parquet(f"{folder}/round-{number}")
+        # one column holds both parts of the key, so that a large source is dealt out anew by block
+        dealt.groupBy("block").applyInArrow(_settle_block, schema).write.parquet(f"{folder}/round-{number}")
         settled = spark.read.parquet(f"{folder}/round-{number}")
         done, left, number = done.unionByName(settled.where(~is_open)), settled.where(is_open), number + 1
     return done
