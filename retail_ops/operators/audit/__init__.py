@@ -179,13 +179,14 @@ def permissions_found(gated: DataFrame) -> DataFrame:
 _RESULT = ("seq", "check_id", "type", "status", "risk")
 
 
-def _by_seq_then_check(a: Column, b: Column) -> Column:
-    """Comparator ordering results by seq, then check id (attributes are maps, so
-    the structs themselves cannot be compared)."""
-    def cmp(x: Column, y: Column) -> Column:
-        return F.when(x < y, F.lit(-1)).when(x > y, F.lit(1)).otherwise(F.lit(0))
-    by_seq = cmp(a["seq"], b["seq"])
-    return F.when(by_seq != 0, by_seq).otherwise(cmp(a["check_id"], b["check_id"]))
+def _in_order(a: Column, b: Column) -> Column:
+    """Comparator ordering results by seq, check id and then their other fields, nulls first
+    (attributes are maps, so the structs themselves cannot be compared)."""
+    order = F.lit(0)
+    for field in reversed(_RESULT):
+        x, y = a[field], b[field]
+        order = (F.when(x.eqNullSafe(y), order).when(x.isNull() | (x < y), F.lit(-1)).otherwise(F.lit(1)))
+    return order
 
 
 def audit_report(gated: DataFrame, with_attributes: bool = False) -> DataFrame:
@@ -200,7 +201,7 @@ def audit_report(gated: DataFrame, with_attributes: bool = False) -> DataFrame:
         fields += [mask_attributes(F.col("attributes")).alias("attributes"),
                    F.when(F.col("status") == SUCCESS, _lit_map(RECOMMENDATIONS)[F.col("type")])
                    .alias("recommendation")]
-    results = F.array_sort(F.collect_list(F.struct(*fields)), _by_seq_then_check)
+    results = F.array_sort(F.collect_list(F.struct(*fields)), _in_order)
     extra = [F.min("suite").alias("suite"), F.min("target").alias("target"),
              F.min("observed_at").alias("started_at"), results.alias("results")]
     s = summary_columns(gated, ["run_id"], extra)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from retail_ops.operators.joins import spread
+from retail_ops.operators.joins import keep_listed, spread
 from retail_ops.operators.ranking import running_total
 from retail_ops.functions.text import role_column_name, trim_control
 
@@ -47,6 +47,21 @@ def read_user_ids(requests: DataFrame) -> DataFrame:
             .filter((F.length("user_ref") > 0) & ~F.col("user_ref").startswith("#")))
 
 
+# An entry is looked up as an exact id (kind 0) and as a lower-cased principal name (kind 1).
+def _entry_keys() -> list[Column]:
+    return [F.struct(F.lit(0).alias("_kind"), F.col("user_ref").alias("_key")),
+            F.struct(F.lit(1).alias("_kind"), F.lower("user_ref").alias("_key"))]
+
+
+def _listed_keys(entries: DataFrame, users: DataFrame, payload: Column) -> DataFrame:
+    """The ids and principal names of users as ``_kind``, ``_key`` and ``payload``, with few that the list does not hold."""
+    keyed = users.filter(F.col("id").isNotNull())
+    keys = keyed.select(F.lit(0).alias("_kind"), F.col("id").alias("_key"), payload) \
+        .unionByName(keyed.filter(F.col("userPrincipalName").isNotNull()).select(
+            F.lit(1).alias("_kind"), F.lower("userPrincipalName").alias("_key"), payload))
+    return keep_listed(keys, ["_kind", "_key"], entries.select(F.explode(F.array(*_entry_keys())).alias("_p")).select("_p.*"))
+
+
 def _resolve(entries: DataFrame, users: DataFrame, errors: DataFrame | None,
              carry: tuple[str, ...]) -> DataFrame:
     """Match entries to users and (optionally) to recorded lookup errors in one join.
@@ -60,17 +75,11 @@ def _resolve(entries: DataFrame, users: DataFrame, errors: DataFrame | None,
     (an id match beats a principal match of the same user), carrying the
     ``carry`` columns along, and folds the error flags.
     """
-    kinds = [F.struct(F.lit(0).alias("_kind"), F.col("user_ref").alias("_key")),
-             F.struct(F.lit(1).alias("_kind"), F.lower("user_ref").alias("_key"))]
-    listed = entries.select(F.explode(F.array(*kinds)).alias("_p")).select("_p.*").distinct()
-    keyed = users.filter(F.col("id").isNotNull())
+    kinds = _entry_keys()
     payload = F.struct(F.col("pos").alias("user_pos"), F.col("id").alias("user_id"), *[F.col(c) for c in carry])
-    user_keys = keyed.select(F.lit(0).alias("_kind"), F.col("id").alias("_key"), payload.alias("_u")) \
-        .unionByName(keyed.filter(F.col("userPrincipalName").isNotNull()).select(
-            F.lit(1).alias("_kind"), F.lower("userPrincipalName").alias("_key"), payload.alias("_u")))
-    # Only keys that the list holds, one row per key (the user with the smallest pos), reduced before the
-    # shuffle, so the probe join never pairs an entry with many rows.
-    keys = user_keys.join(listed, ["_kind", "_key"], "left_semi").groupBy("_kind", "_key").agg(F.min("_u").alias("_u")) \
+    # One row per key (the user with the smallest pos), reduced before the shuffle, so the probe join never
+    # pairs an entry with many rows.
+    keys = _listed_keys(entries, users, payload.alias("_u")).groupBy("_kind", "_key").agg(F.min("_u").alias("_u")) \
         .select("_kind", "_key", *[F.col(f"_u.{c}").alias(c) for c in ("user_pos", "user_id", *carry)])
     flags = []
     if errors is not None:
@@ -357,7 +366,8 @@ def audit_listed_users(entries: DataFrame, users: DataFrame, memberships: DataFr
                      F.coalesce("displayName", F.lit("")).alias("displayName"),
                      "department", "jobTitle",
                      F.coalesce("accountEnabled", F.lit(False)).alias("accountEnabled"))
-    per_user = _roles_by_user(normalize_roles(memberships)).select(
+    held = keep_listed(memberships, ["user_id"], _listed_keys(entries, users, F.col("id").alias("_id")).select("_id"))
+    per_user = _roles_by_user(normalize_roles(held)).select(
         F.col("user_id").alias("_uid"), F.transform("_roles", lambda r: r["roleName"]).alias("_names"))
     df = prof.join(per_user, (F.col("userId") == F.col("_uid")) & (spread("userId", "pos") == spread("_uid")), "left")
     exists = F.col("status") == EXISTS

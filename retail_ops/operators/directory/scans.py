@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retail_ops.sources.replies import CORRUPT, is_2xx, parse_json_object
+from retail_ops.sources.replies import is_2xx, parse_json_object
 
-PAGE = T.StructType([T.StructField("value", T.ArrayType(T.StringType())), T.StructField(CORRUPT, T.StringType())])
+PAGE = T.StructType([T.StructField("value", T.ArrayType(T.StringType()))])
 ROLE_TYPE = "#microsoft.graph.directoryRole"
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retail_ops.functions.dates import reformat_wall_clock, to_local_time
 from retail_ops.functions.text import trim_control
-from retail_ops.operators.joins import spread
+from retail_ops.operators.joins import keep_listed, spread
 from retail_ops.sources.replies import (PAYMENT_FIELDS, latest_reply, order_documents,
                                         payment_documents)
 
@@ -85,8 +85,9 @@ def order_lines(requests: DataFrame, tenants: DataFrame, order_responses: DataFr
     """
     kept = read_order_ids(requests)
     lines = resolve_tenant(kept, tenants)
-    wanted = kept.select(F.lower("tenant").alias("tenant"), "order_id").distinct()
-    docs = current_orders(order_responses.join(wanted, ["tenant", "order_id"], "left_semi"))
+    wanted = kept.select(F.lower("tenant").alias("tenant"), "order_id")
+    # first only the listed replies, then the current one of each order: few bodies are left to shuffle
+    docs = current_orders(keep_listed(order_responses, ["tenant", "order_id"], wanted))
     doc_cols = [c for c in docs.columns if c not in ("tenant", "order_id", "usable")]
     docs = docs.select(F.col("tenant").alias("_tenant"), F.col("order_id").alias("_order_id"),
                        "usable", *doc_cols)
@@ -138,8 +139,8 @@ def _reply_problem(fetched: Column, status: Column) -> Column:
 def reconciliation_detail(requests: DataFrame, tenants: DataFrame, order_responses: DataFrame,
                           payment_responses: DataFrame) -> DataFrame:
     """Every kept request line with its documents, flags, outcome case and error message."""
-    wanted = read_order_ids(requests).select("order_id").distinct()
-    df = with_payments(order_lines(requests, tenants, order_responses), payment_responses.join(wanted, "order_id", "left_semi"))
+    listed = keep_listed(payment_responses, ["order_id"], read_order_ids(requests).select("order_id"))
+    df = with_payments(order_lines(requests, tenants, order_responses), listed)
     df = df.select("*", outcome_case(df).alias("outcome"))
     oc = F.col("outcome")
     error = (F.when(oc == 1, F.concat(F.lit(ORDER_ERROR), _reply_problem(F.col("fetched"), F.col("http_status"))))

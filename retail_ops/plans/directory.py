@@ -25,6 +25,18 @@ def _entries(spark, base_dir):
     return ops.read_user_ids(_t(spark, base_dir, "user_requests"))
 
 
+def _listed(spark, base_dir):
+    """The listed users with their roles, worked out once for several uses."""
+    work_root(spark)  # checkpoints go to the shared folder
+    return audit_listed_users(spark, base_dir).checkpoint()
+
+
+def _nested(spark, base_dir):
+    """Users with their roles, worked out once for several uses."""
+    work_root(spark)  # checkpoints go to the shared folder
+    return ops.nest_user_roles(_users_norm(spark, base_dir), _roles(spark, base_dir)).checkpoint()
+
+
 def _status(spark, base_dir):
     return ops.user_status(_entries(spark, base_dir), _t(spark, base_dir, "directory_users"),
                            _t(spark, base_dir, "directory_errors"))
@@ -90,7 +102,7 @@ def distinct_roles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def role_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """User-by-role matrix of the list in long form (one row per entry and role column)."""
-    listed = audit_listed_users(spark, base_dir)
+    listed = _listed(spark, base_dir)
     return ops.role_matrix(listed, ops.matrix_columns(listed))
 
 
@@ -98,7 +110,7 @@ def write_role_matrix_csv(spark: SparkSession, base_dir: str, run_dir: str | Non
                           legacy_labels: bool = False) -> DataFrame:
     """Write the wide matrix as CSV (columns found in a first pass) and return its records."""
     path = (run_dir or new_run_dir(spark, "role_matrix")) + "/matrix"
-    listed = audit_listed_users(spark, base_dir)
+    listed = _listed(spark, base_dir)
     columns = ops.matrix_columns(listed)
     header = [*ops.MATRIX_FIXED, *columns.first()["_names"]]
     write_csv_records(spark, header, ops.matrix_records(listed, columns, legacy_labels), path)
@@ -257,8 +269,7 @@ def analyze_directory(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Every statistic comes from the nested user-with-roles table.
     """
-    nested = ops.nest_user_roles(_users_norm(spark, base_dir), _roles(spark, base_dir))
-    return _directory_summary(nested)
+    return _directory_summary(_nested(spark, base_dir))
 
 
 def _directory_summary(nested: DataFrame) -> DataFrame:
@@ -274,8 +285,7 @@ def run_directory_analysis(spark: SparkSession, base_dir: str, run_dir: str) ->
     built once and checkpointed to the shared checkpoint folder; the CSV,
     the role reports and the summary are all computed from it.
     """
-    new_run_dir(spark, "directory_analysis")  # makes sure the checkpoint folder is set
-    nested = ops.nest_user_roles(_users_norm(spark, base_dir), _roles(spark, base_dir)).checkpoint(eager=True)
+    nested = _nested(spark, base_dir)
     write_csv_report(user_roles_report(nested), run_dir + "/user_roles", order_by=("pos",))
     long = ops.explode_nested(nested).withColumnRenamed("role_pos", "pos")
     ops.role_reports(long).write.mode("overwrite").parquet(run_dir + "/role_reports")

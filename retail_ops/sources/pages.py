@@ -8,10 +8,13 @@ order, then item order, numbered without ordering all items in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retail_ops.operators.ranking import running_total
+from retail_ops.session import work_root
+
 USER_ITEM = T.StructType([T.StructField(n, T.StringType()) for n in
                           ("id", "userPrincipalName", "displayName", "department", "jobTitle")]
                          + [T.StructField("accountEnabled", T.BooleanType()),
@@ -32,8 +35,8 @@ def unpack_pages(pages: DataFrame, item: T.StructType, group: tuple[str, ...] =
     items = pages.select(*group, "page_no",
                          F.posexplode(F.from_json("body", schema)["value"]).alias("_i", "_item"))
     counts = items.groupBy(*group, "page_no").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*group, "page_no").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    work_root(pages.sparkSession)  # checkpoints go to the shared folder
+    counts = running_total(counts, [], [F.col(c) for c in (*group, "page_no")], F.col("_n"), "_start")
     out = items.join(counts.drop("_n"), [*group, "page_no"])
     return out.select(*group, (F.col("_start") + F.col("_i")).cast("long").alias("pos"),
                       *[F.col("_item")[f.name].alias(f.name) for f in item.fields])

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
+# A field after the body that shows where it ends.
+SEAL = "_seal"
 
 # Nested parts of an order document.
 CANCELLATION = "struct<CancellationDate:string>"
@@ -26,13 +27,12 @@ PAYMENT_DATA = ("struct<transactions:array<struct<payments:array<"
 # place of an object) leaves the rest of the document readable.
 ORDER_BODY = T.StructType([T.StructField(n, T.StringType()) for n in (
     "status", "statusDescription", "isCompleted", "creationDate", "hostname", "cancellationData",
-    "cancellationRequests", "paymentData", CORRUPT)])
+    "cancellationRequests", "paymentData")])
 
 # The ten fields of a payment status document, all kept as text.
 PAYMENT_FIELDS = ("paymentDate", "status", "paymentMethod", "cardIssuer", "cardBrand",
                   "purchaseType", "trxType", "trxStatus", "trxResponse", "message")
-PAYMENT_BODY = T.StructType([T.StructField(n, T.StringType()) for n in PAYMENT_FIELDS]
-                            + [T.StructField(CORRUPT, T.StringType())])
+PAYMENT_BODY = T.StructType([T.StructField(n, T.StringType()) for n in PAYMENT_FIELDS])
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -85,10 +85,18 @@ def is_2xx(status: Column) -> Column:
 
 
 def parse_json_object(body: Column, schema: T.StructType) -> Column:
-    """Parse ``body`` with ``schema``; null when it is not a JSON object."""
-    doc = F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
-    # the parser stops at the closing brace; text after it is not JSON
-    return F.when(doc.isNotNull() & doc[CORRUPT].isNull() & body.rlike(r"\}\s*\z"), doc)
+    """Parse ``body`` with ``schema``; null unless the whole body is one JSON object.
+
+    Spark's parser stops at the end of the first value and takes what follows for
+    nothing.  The body is therefore read as the first of two array elements.  The
+    second holds the body's own hash, so it is only found when nothing but one
+    complete value comes before it.
+    """
+    seal = F.xxhash64(body).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]')),
+                       T.ArrayType(T.StructType([*schema.fields, T.StructField(SEAL, T.StringType())])),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1))[SEAL] == seal), F.get(pair, F.lit(0)))
 
 
 def _to_boolean(text: Column) -> Column:
