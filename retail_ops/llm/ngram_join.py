@@ -16,7 +16,7 @@ The join is exact and runs in three steps:
 3. *Components.*  Each task passes on only as many links as connect its texts.
 
 Copies of a text are joined once.  Null texts and texts without words have an
-empty set and link with nothing.  Rows without an id are returned unlinked.
+empty set and link with nothing.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from retail_ops.llm import blocks, hashing
 from retail_ops.llm.components import connected_components, local_forest
+from retail_ops.operators.joins import spread
 
 WORDS = 5
 # Similarity as a fraction: 80 / 100.
@@ -67,8 +68,8 @@ def _first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = (grams < COUNTED) | (place < prefix_length(sizes)[text])
             cuts = np.searchsorted(text[kept], np.arange(len(sizes) + 1))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(grams[kept].view(np.int64)))],
-                ["doc_id", "n_shingles", "grams"])
+                [part.column("doc_id"), part.column("holder"), pa.array(sizes), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(grams[kept].view(np.int64)))],
+                ["doc_id", "holder", "n_shingles", "grams"])
 
 
 def _flat(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +86,8 @@ def _ask(parts: int):
 
 
 SIZE, GRAM, LINK = 0, 1, 2
+# Stands for a missing doc_id, after all others.
+NO_ID = (1 << 63) - 1
 
 
 def _families(texts: pa.Table, answered: pa.Table) -> pa.Table:
@@ -230,15 +233,19 @@ def _cells(members: DataFrame) -> DataFrame:
 
 
 def link_texts(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles (set size) and component_id (smallest doc_id reachable by links)."""
+    """Per document: doc_id, n_shingles (set size) and component_id (smallest doc_id reachable by links).
+
+    Texts are told apart by their hash, so rows that share a doc_id or have none get
+    the values of their own text.  A row without a doc_id has no component_id.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
-    keys = rows.select("doc_id", F.xxhash64("text").alias("key_1"), F.xxhash64("text", F.lit(1)).alias("key_2"))
-    copies = keys.where("doc_id is not null").groupBy("key_1", "key_2").agg(F.min("doc_id").alias("first")).checkpoint()
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("row_id"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("holder"),
+                       F.xxhash64(text).alias("doc_id"), text.alias("text"))
+    copies = rows.groupBy("doc_id").agg(F.min("holder").alias("holder")).checkpoint()
     parts = blocks.n_blocks(rows)
-    grams = (rows.mapInArrow(_first_grams, "doc_id bigint, n_shingles bigint, grams array<bigint>")
-             .join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")))
+    # the first row with a text stands for all its copies
+    grams = (rows.mapInArrow(_first_grams, "doc_id bigint, holder bigint, n_shingles bigint, grams array<bigint>")
+             .join(copies, ["doc_id", "holder"], "left_semi").drop("holder").dropDuplicates(["doc_id"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")))
     answered = blocks.add_up(grams.groupBy("block").applyInArrow(_ask(parts), blocks.ASKED))
     found = grams.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(_families, "kind int, a bigint, b bigint").checkpoint()
     shared = found.where(F.col("kind") == GRAM).groupBy("b").agg(F.sort_array(F.collect_set("a")).alias("texts")).where(F.size("texts") > 1)
@@ -246,12 +253,15 @@ def link_texts(docs: DataFrame) -> DataFrame:
     families = connected_components(found.where(F.col("kind") == LINK).select("a", "b").union(chained.select("link.a", "link.b")))
     sizes = found.where(F.col("kind") == SIZE).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
     members = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).join(sizes, "doc_id").checkpoint()
-    placed = (rows.join(_cells(members), "doc_id").mapInArrow(
+    places = _cells(members).join(copies, "doc_id")
+    placed = (rows.join(places, ["doc_id", "holder"]).mapInArrow(
         _place, "family bigint, pair bigint, side int, doc_id bigint, grams array<bigint>"))
     links = placed.groupBy("pair").applyInArrow(_join, "a bigint, b bigint")
-    groups = (copies.join(sizes.withColumnRenamed("doc_id", "first"), "first")
-              .join(connected_components(links).withColumnRenamed("id", "first"), "first", "left")
-              .select("key_1", "key_2", "n_shingles", F.coalesce("component", "first").alias("component")).checkpoint())
-    return keys.join(groups, ["key_1", "key_2"], "left").select(
-        "doc_id", F.coalesce("n_shingles", F.lit(0)).cast("bigint").alias("n_shingles"),
-        F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+    linked = (copies.join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+              .join(sizes, "doc_id").withColumn("component", F.coalesce("component", "doc_id")).checkpoint())
+    first = linked.groupBy(F.col("component").alias("of")).agg(F.min("holder").alias("first"))
+    groups = linked.join(first, (F.col("component") == F.col("of")) & (spread("component") == spread("of"))).select(
+        F.col("doc_id").alias("text_id"), "n_shingles", "first").checkpoint()
+    return rows.drop("text").join(groups, (F.col("doc_id") == F.col("text_id")) & (spread("doc_id") == spread("text_id"))).select(
+        F.col("row_id").alias("doc_id"), F.col("n_shingles").cast("bigint").alias("n_shingles"),
+        F.when((F.col("n_shingles") > 0) & F.col("row_id").isNotNull(), F.col("first")).otherwise(F.col("row_id")).alias("component_id"))

@@ -6,9 +6,12 @@ leaf holds its share of the bytes.  Medians come from histograms that Spark
 counts for all nodes of a level at once and then narrows down, so no node is
 ever gathered in one place.
 
-Along a dimension, documents are ordered by their value, then by their text's
-checksum, then by a hash of their id.  Copies of a text therefore stay together
-unless they weigh too much for an even split; only then are they divided.
+Languages and sources lie along their dimension in name order, each as wide as its
+share of the bytes, so the widest dimension is the one that tells most apart.  A text
+has one place along every dimension, whatever language or source its copies name.
+Along a dimension, documents are ordered by that place, then by their text's hash,
+then by a hash of their id.  Copies of a text therefore stay together unless they
+weigh too much for an even split; only then are they divided.
 A null text has no bytes; every document also counts one byte of its own.
 """
 
@@ -17,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_ops.operators.joins import spread
+from retail_ops.operators.ranking import running_total
+
 # A key along a dimension: 12 bits of value, 26 of the text's checksum, 24 of the id's hash.
 VALUE_BITS, TEXT_BITS, ID_BITS = 12, 26, 24
 KEY_BITS = VALUE_BITS + TEXT_BITS + ID_BITS
@@ -32,20 +38,35 @@ def _bits(hashed: Column, bits: int) -> Column:
 
 
 def _metadata(docs: DataFrame) -> DataFrame:
+    """Size, checksum and place along each dimension of every document; copies of a text have the same places."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    levels = 1 << VALUE_BITS
     size = F.octet_length(text).cast("bigint") + 1
-    return docs.select(
-        "doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.least(F.floor(F.log2(size) * (levels / 32)), F.lit(levels - 1)).cast("bigint").alias("dim_0"),
-        _bits(F.xxhash64(F.lower("lang")), VALUE_BITS).alias("dim_1"),
-        _bits(F.xxhash64(F.lower("source")), VALUE_BITS).alias("dim_2"))
+    rows = docs.select("doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                       F.xxhash64(text).alias("text_hash"), F.lower("lang").alias("lang"), F.lower("source").alias("source"))
+    texts = rows.groupBy(F.col("text_hash").alias("hash")).agg(
+        F.sum("size").alias("weight"), F.min("size").alias("length"), F.min("lang").alias("lang"), F.min("source").alias("source")).checkpoint()
+    levels = 1 << VALUE_BITS
+    length = F.least(F.floor(F.log2("length") * (levels / 32)), F.lit(levels - 1)).cast("bigint")
+    placed = texts.withColumn("dim_0", length)
+    for number, name in enumerate(("lang", "source"), 1):
+        placed = placed.join(_places(texts, name).select(F.col(name).alias("of"), F.col("place").alias(f"dim_{number}")),
+                             F.col(name).eqNullSafe(F.col("of"))).drop("of")
+    return rows.join(placed.select("hash", "dim_0", "dim_1", "dim_2"), (F.col("text_hash") == F.col("hash"))
+                     & (spread("text_hash") == spread("hash"))).select("doc_id", "size", "text_crc32", "text_hash", "dim_0", "dim_1", "dim_2")
+
+
+def _places(texts: DataFrame, name: str) -> DataFrame:
+    """The place of each value of a column: the share of the bytes that belong to values before it in name order."""
+    totals = texts.groupBy(name).agg(F.sum("weight").alias("weight"))
+    total = texts.agg(F.sum("weight")).first()[0] or 1
+    before = running_total(totals, [], [F.col(name)], F.col("weight"), "before")
+    return before.select(name, F.floor(F.col("before") * (((1 << VALUE_BITS) - 1) / total)).cast("bigint").alias("place"))
 
 
 def _key(dimension: Column) -> Column:
     """The place of a document along its node's chosen dimension."""
     value = F.when(dimension == 0, F.col("dim_0")).when(dimension == 1, F.col("dim_1")).otherwise(F.col("dim_2"))
-    place = F.shiftleft(value, TEXT_BITS) + _bits(F.col("text_crc32"), TEXT_BITS)
+    place = F.shiftleft(value, TEXT_BITS) + _bits(F.col("text_hash"), TEXT_BITS)
     return F.shiftleft(place, ID_BITS) + _bits(F.xxhash64("doc_id"), ID_BITS)
 
 
