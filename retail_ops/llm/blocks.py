@@ -22,10 +22,10 @@ ANSWERED = ("block int, part int, kind int, totals array<bigint>, "
             "n_types bigint, n_tokens bigint, n_once bigint, n_twice bigint")
 
 
-def n_blocks(docs: DataFrame, text: str = "text") -> int:
-    """How many blocks of about ``BLOCK_BYTES`` the texts fill."""
+def n_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> int:
+    """How many blocks of about ``block_bytes`` the texts fill."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(LEAST_BLOCKS, -(-size // BLOCK_BYTES))
+    return max(LEAST_BLOCKS, -(-size // block_bytes))
 
 
 def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
