@@ -28,6 +28,8 @@ from retail_ops.llm import hashing
 
 # Search texts are sent to the tasks in portions of about this many characters.
 PORTION_CHARS = 16_000_000
+# Documents are inverted in slices of about this many bytes; each slice is searched for every text.
+SEARCHED_BYTES = 4_000_000
 NO_ID = np.iinfo(np.int64).max
 
 Query = tuple[np.ndarray, np.ndarray]
@@ -44,7 +46,7 @@ class Corpus:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, hashing.Words]]:
     for batch in batches:
-        for part in hashing.slices(batch):
+        for part in hashing.slices(batch, limit=SEARCHED_BYTES):
             yield part, hashing.words(part.column("text"), hashing.NOT_ALPHANUMERIC)
 
 
