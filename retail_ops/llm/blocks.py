@@ -1,7 +1,7 @@
 """Corpus-wide counts for keys that many documents hold, without one row per key.
 
 Documents are dealt into blocks of bounded size.  Each block sends its distinct
-keys once, as sorted arrays cut into hash ranges.  One task per range adds up
+keys once, sorted, cut into hash ranges and packed as steps from key to key.  One task per range adds up
 the counts of all blocks and answers each block with an array in the block's own
 key order.  However common a key is, it takes one entry per block.
 """
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 12_000_000
 LEAST_BLOCKS = 64
 
-ASKED = "block int, part int, kind int, keys array<bigint>, counts array<int>"
-ANSWERED = ("block int, part int, kind int, totals array<bigint>, "
-            "n_types bigint, n_tokens bigint, n_once bigint, n_twice bigint")
+# Bits of a key that are sent: of 10^13 distinct keys, about one in 7,000 shares them with another.
+KEY_BITS = 56
+
+ASKED = "block int, part int, kind int, first bigint, keys binary, counts binary"
+ANSWERED = "block int, part int, kind int, totals binary, n_types bigint, n_tokens bigint, n_once bigint, n_twice bigint"
 
 
 def n_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> int:
@@ -28,32 +30,49 @@ def n_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES
     return max(LEAST_BLOCKS, -(-size // block_bytes))
 
 
-def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
+def pack(values: np.ndarray) -> bytes:
+    """Non-negative numbers in as few bytes each as the largest needs: all lowest bytes first, so that they compress well."""
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    return bytes([width]) + planes.T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The numbers that :func:`pack` packed."""
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :data[0]] = planes.T
+    return out.view("<i8").ravel()
 
 
-def ask(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
-    """One row per hash range for the sorted distinct 64-bit ``keys`` of a block."""
+def ask(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, parts: int, figures: bool = False) -> pa.Table:
+    """A row for each hash range that holds some of the sorted distinct 64-bit ``keys`` of a block.
+
+    With ``figures`` the other ranges get a row too, so that the answers carry the figures of all ranges.
+    """
     edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
     cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
-    same = lambda v: pa.array(np.full(parts, v, np.int32))
-    return pa.Table.from_arrays([same(block), pa.array(np.arange(parts, dtype=np.int32)), same(kind),
-                                 _lists(keys.view(np.int64), cuts, pa.int64()), _lists(counts, cuts, pa.int32())],
-                                ["block", "part", "kind", "keys", "counts"])
+    short = (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+    sent = np.arange(parts) if figures else np.flatnonzero(np.diff(cuts))
+    spans = [slice(cuts[k], cuts[k + 1]) for k in sent]
+    same = lambda v: pa.array(np.full(len(sent), v, np.int32))
+    return pa.Table.from_arrays(
+        [same(block), pa.array(sent.astype(np.int32)), same(kind), pa.array([int(short[s][0]) if s.start < s.stop else 0 for s in spans], pa.int64()),
+         pa.array([pack(np.diff(short[s], prepend=short[s][:1])) for s in spans], pa.binary()),
+         pa.array([pack(counts[s]) for s in spans], pa.binary())],
+        ["block", "part", "kind", "first", "keys", "counts"])
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    table = table.combine_chunks()
-    keys = table.column("keys").combine_chunks()
-    lengths = np.asarray(keys.value_lengths()).astype(np.int64)
-    flat, counts = np.asarray(keys.flatten()), np.asarray(table.column("counts").combine_chunks().flatten())
-    distinct, where = np.unique(flat, return_inverse=True)
+    keys = [first + np.cumsum(unpack(steps)) for first, steps in zip(table.column("first").to_pylist(), table.column("keys").to_pylist(), strict=True)]
+    ends = np.cumsum([len(k) for k in keys])
+    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([unpack(c) for c in table.column("counts").to_pylist()])
     totals = np.bincount(where, counts, len(distinct)).astype(np.int64)
-    n = table.num_rows
     stats = {"n_types": (totals > 0).sum(), "n_tokens": totals.sum(), "n_once": (totals == 1).sum(), "n_twice": (totals == 2).sum()}
     out = {k: table.column(k) for k in ("block", "part", "kind")}
-    out["totals"] = _lists(totals[where], np.concatenate([[0], np.cumsum(lengths)]), pa.int64())
-    return pa.table(out | {k: pa.array(np.full(n, v, np.int64)) for k, v in stats.items()})
+    out["totals"] = pa.array([pack(t) for t in np.split(totals[where], ends[:-1])], pa.binary())
+    return pa.table(out | {k: pa.array(np.full(table.num_rows, v, np.int64)) for k, v in stats.items()})
 
 
 def add_up(asked: DataFrame) -> DataFrame:
@@ -66,7 +85,7 @@ def add_up(asked: DataFrame) -> DataFrame:
 
 
 def answers(table: pa.Table, kind: int) -> tuple[np.ndarray, dict[str, int]]:
-    """The totals of one kind in a block's key order, and the corpus-wide figures."""
+    """The totals of one kind in a block's key order, and the sums of the answers' figures."""
     table = table.filter(pa.compute.equal(table.column("kind"), kind)).sort_by("part")
-    totals = np.asarray(table.column("totals").combine_chunks().flatten()) if table.num_rows else np.zeros(0, np.int64)
+    totals = np.concatenate([np.zeros(0, np.int64), *map(unpack, table.column("totals").to_pylist())])
     return totals, {k: int(np.asarray(table.column(k)).sum()) for k in ("n_types", "n_tokens", "n_once", "n_twice")}
