@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 12_000_000
 LEAST_BLOCKS = 64
 
-# Bits of a key that are sent: of 10^13 distinct keys, about one in 7,000 shares them with another.
-KEY_BITS = 56
+# Bits of a key that are sent: of 10^13 distinct keys, about one in 1,800 shares them with another.
+# In a full block, steps from key to key then take five bytes.
+KEY_BITS = 54
 
 ASKED = "block int, part int, kind int, first bigint, keys binary, counts binary"
 ANSWERED = "block int, part int, kind int, totals binary, n_types bigint, n_tokens bigint, n_once bigint, n_twice bigint"

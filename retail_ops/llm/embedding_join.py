@@ -8,7 +8,9 @@ other, and a pair of large blocks is first halved, again and again, as long as
 halves can be proved distant.
 
 The directions come from a bounded sample; they decide how much is skipped, never
-what is found.  Equal vectors are compared once and count as often as they occur.
+what is found.  Equal vectors are compared once and count as often as they occur;
+rows are told apart by their vectors, so those that share a vec_id or have none each
+get the values of their own vector.
 Vectors that are null, zero, or hold null or non-finite components link with
 nothing, and vectors of different lengths do not link with each other.
 """
@@ -140,8 +142,9 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     keys = [F.xxhash64(vector).alias("key_1"), F.xxhash64(vector, F.lit(1)).alias("key_2")]
     rows = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), vector.alias("vector"),
                              F.coalesce(usable, F.lit(False)).alias("usable"), *keys)
-    distinct = (rows.where(F.col("usable") & F.col("vec_id").isNotNull()).groupBy("key_1", "key_2")
-                .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")).checkpoint())
+    distinct = (rows.where("usable").groupBy("key_1", "key_2")
+                .agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"))
+                .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     found = None
     for (size,) in distinct.select(F.size("vector")).distinct().collect():
         part = _compared(distinct.where(F.size("vector") == size).select("id", "copies", "vector"), size, epsilon, min_cosine)
@@ -150,14 +153,15 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     found = found.checkpoint()
     counts = found.where("n is not null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
-    groups = (distinct.select("key_1", "key_2", "id", "copies").join(counts, "id", "left")
-              .join(connected_components(found.where("b is not null").select("a", "b")), "id", "left")
+    members = connected_components(found.where("b is not null").select("a", "b"))
+    least = members.join(distinct.select("id", "least"), "id").groupBy("component").agg(F.min("least").alias("component_id"))
+    groups = (distinct.select("key_1", "key_2", "id", "least", "copies").join(counts, "id", "left")
+              .join(members.join(least, "component").select("id", "component_id"), "id", "left")
               .select("key_1", "key_2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "id").alias("component")).checkpoint())
-    linked = F.col("usable") & F.col("component").isNotNull()
+                      F.coalesce("component_id", "least").alias("component")).checkpoint())
     return rows.drop("vector").join(groups, ["key_1", "key_2"], "left").select(
-        "vec_id", F.when(linked, F.col("n_links")).otherwise(0).alias("n_links"),
-        F.when(linked, F.col("component")).otherwise(F.col("vec_id")).alias("component_id"))
+        "vec_id", F.when(F.col("usable"), F.col("n_links")).otherwise(0).alias("n_links"),
+        F.when(F.col("usable"), F.col("component")).otherwise(F.col("vec_id")).alias("component_id"))
 
 
 def _compared(vectors: DataFrame, size: int, epsilon: float, min_cosine: float) -> DataFrame:

@@ -3,8 +3,8 @@
 Documents are sorted by id and encoded with a ready-made tokenizer; each one ends
 with an end id.  A file's rows are *packs* of consecutive documents.  The ids of a
 pack are one string of bits under a canonical Huffman code whose lengths come from
-the id counts of the whole corpus and are limited to ``MAX_BITS``, so one table
-lookup decodes an id.  Every ``STRIDE`` ids, the pack keeps the place of the next
+the id counts of the whole corpus and are limited to ``MAX_BITS`` (or to what that many
+different ids need at least), so one table lookup decodes an id.  Every ``STRIDE`` ids, the pack keeps the place of the next
 bit; decoding starts at all these places at once.
 
 The folder holds the packs (``packs``) and the code (``code``: id and code length).
@@ -20,13 +20,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retail_ops.llm import hashing
+from retail_ops.operators.ranking import running_total
 
 MAX_BITS = 18
+# A code starts at any of a byte's bits and has to end within four bytes.
+LONGEST_CODE = 25
 STRIDE = 512
 # Ids in a pack, unless a single document has more.
 PACK = 250_000
@@ -36,8 +39,10 @@ REMEMBERED = 1_000_000
 SLICE_BYTES = 1_500_000
 # Bytes of text in one range of documents.
 RANGE_BYTES = 16_000_000
+# Up to this many files, the table of their starts (two numbers each) is broadcast.
+MOST_BROADCAST = 1_000_000
 
-PLAIN = "file int, place int, doc_ids array<bigint>, lengths array<int>, ids binary"
+PLAIN = "file int, start bigint, doc_ids array<bigint>, lengths array<int>, ids binary"
 
 
 class WordEncoder:
@@ -132,13 +137,13 @@ def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.nda
 
 def _packs(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file, place = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, file, start = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         docs, counts, held, total = [], [], [], 0
 
         def pack() -> pa.RecordBatch:
-            row = [file, place, docs, counts, np.concatenate(held).astype("<u4").tobytes()]
-            return pa.RecordBatch.from_pylist([dict(zip(("file", "place", "doc_ids", "lengths", "ids"), row, strict=True))], pa.schema([
-                ("file", pa.int32()), ("place", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("ids", pa.binary())]))
+            row = [file, start, docs, counts, np.concatenate(held).astype("<u4").tobytes()]
+            return pa.RecordBatch.from_pylist([dict(zip(("file", "start", "doc_ids", "lengths", "ids"), row, strict=True))], pa.schema([
+                ("file", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("ids", pa.binary())]))
 
         for batch in batches:
             for part in hashing.slices(batch, limit=SLICE_BYTES):
@@ -146,7 +151,7 @@ def _packs(tokenizer_json: str, end_id: int):
                 for doc, some in zip(part.column("doc_id").to_pylist(), np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
                     if docs and total + len(some) > PACK:
                         yield pack()
-                        docs, counts, held, total, place = [], [], [], 0, place + 1
+                        docs, counts, held, total, start = [], [], [], 0, start + total
                     docs.append(doc)
                     counts.append(len(some))
                     held.append(some)
@@ -160,6 +165,7 @@ def _packs(tokenizer_json: str, end_id: int):
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
     """The bits of each id in the best prefix code without codes longer than ``limit``; 0 for ids that do not occur.
 
+    More ids than codes of ``limit`` bits raise the limit, up to ``LONGEST_CODE`` bits.
     This is package-merge: on each level, pairs from the level below compete with
     single ids, and an id gets one bit for each level on which it is taken.
     """
@@ -168,6 +174,9 @@ def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
     if len(used) < 2:
         lengths[used] = 1
         return lengths
+    limit = max(limit, (len(used) - 1).bit_length())
+    if limit > LONGEST_CODE:
+        raise ValueError(f"{len(used)} different ids need codes of more than {LONGEST_CODE} bits")
     order = used[np.argsort(counts[used], kind="stable")]
     weights, levels = counts[order].astype(np.float64), []
     below = np.zeros(0)
@@ -189,9 +198,9 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     """Codes in order of length, then id; the lengths alone define them."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
-    spans = 1 << (MAX_BITS - lengths[order])
+    below = lengths.max() - lengths[order]
     codes = np.zeros(len(lengths), np.int64)
-    codes[order] = (np.cumsum(spans) - spans) >> (MAX_BITS - lengths[order])
+    codes[order] = (np.cumsum(1 << below) - (1 << below)) >> below
     return codes
 
 
@@ -211,8 +220,9 @@ def from_bits(bits: bytes, checkpoints: np.ndarray, count: int, lengths: np.ndar
     """The ``count`` ids of a string of bits, decoded from all checkpoints side by side."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
-    ids = np.repeat(order, 1 << (MAX_BITS - lengths[order]))
-    ids = np.concatenate([ids, np.zeros((1 << MAX_BITS) - len(ids), ids.dtype)])
+    longest = int(lengths.max())
+    ids = np.repeat(order, 1 << (longest - lengths[order]))
+    ids = np.concatenate([ids, np.zeros((1 << longest) - len(ids), ids.dtype)])
     sizes = np.maximum(lengths[ids], 1)
     data = np.frombuffer(bits, np.uint8).astype(np.uint32)
     data = np.concatenate([data, np.zeros(4, np.uint32)])
@@ -220,7 +230,7 @@ def from_bits(bits: bytes, checkpoints: np.ndarray, count: int, lengths: np.ndar
     at, out = checkpoints.astype(np.int64), np.zeros((STRIDE, len(checkpoints)), np.uint32)
     for k in range(STRIDE):
         byte = np.minimum(at >> 3, len(word) - 1)
-        entry = (word[byte] << (at & 7).astype(np.uint32)) >> np.uint32(32 - MAX_BITS)
+        entry = (word[byte] << (at & 7).astype(np.uint32)) >> np.uint32(32 - longest)
         out[k] = ids[entry]
         at = at + sizes[entry]
     return out.T.ravel()[:count]
@@ -244,9 +254,9 @@ def _shorten(lengths: np.ndarray):
         for batch in batches:
             coded = [to_bits(np.frombuffer(ids, "<u4"), lengths, codes) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in ("file", "place", "doc_ids", "lengths")),
+                [*(batch.column(k) for k in ("file", "start", "doc_ids", "lengths")),
                  pa.array([c.tolist() for _, c in coded], pa.list_(pa.int64())), pa.array([b for b, _ in coded], pa.binary())],
-                ["file", "place", "doc_ids", "lengths", "checkpoints", "bits"])
+                ["file", "start", "doc_ids", "lengths", "checkpoints", "bits"])
 
     return run
 
@@ -265,7 +275,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     counts[counted["id"]] = counted["n"]
     lengths = code_lengths(counts)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)], "id int, bits int").write.parquet(f"{path}/code")
-    plain.mapInArrow(_shorten(lengths), "file int, place int, doc_ids array<bigint>, lengths array<int>, "
+    plain.mapInArrow(_shorten(lengths), "file int, start bigint, doc_ids array<bigint>, lengths array<int>, "
                      "checkpoints array<bigint>, bits binary").write.option("compression", "none").parquet(f"{path}/packs")
 
 
@@ -275,11 +285,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     lengths = np.zeros(int(code["id"].max()) + 1 if len(code) else 1, np.int64)
     lengths[code["id"]] = code["bits"]
     packs = spark.read.parquet(f"{path}/packs")
-    sizes = packs.select("file", "place", F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n"))
-    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    files = sizes.groupBy("file").agg(F.sum("n").alias("n")).select("file", before(Window.orderBy("file")).alias("file_start"))
-    starts = sizes.select("file", "place", before(Window.partitionBy("file").orderBy("place")).alias("start")).join(files, "file").select(
-        "file", "place", (F.col("start") + F.col("file_start")).alias("start"))
+    sizes = packs.select("file", F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n"), F.lit(0).alias("all"))
+    files = running_total(sizes.groupBy("all", "file").agg(F.sum("n").alias("n")), ["all"], [F.col("file")], F.col("n"), "before")
+    files = files.select("file", "before").checkpoint()
+    if files.count() <= MOST_BROADCAST:
+        files = F.broadcast(files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,8 +305,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                          pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends[low:high] - a]), pa.int32()), pa.array(ids[a:ends[high - 1]].astype(np.int32)))],
                         ["doc_id", "start", "n_tokens", "ids"])
 
-    return packs.join(F.broadcast(starts), ["file", "place"]).select(
-        "start", "doc_ids", "lengths", "checkpoints", "bits").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids array<int>")
+    return packs.join(files, "file").select(
+        (F.col("start") + F.col("before")).alias("start"), "doc_ids", "lengths", "checkpoints", "bits").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids array<int>")
 
 
 def ids_crc32(files: DataFrame) -> DataFrame:
