@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_ops.llm import hashing
+from retail_ops.session import small_batches
 
 K1, B = 1.2, 0.75
 POSTING_BLOCK = 32
@@ -273,6 +274,7 @@ def find_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
 
         return run
 
+    small_batches(docs.sparkSession)
     texts, found = docs.select("doc_id", "text"), None
     for index in _indexes(items):
         part = texts.mapInArrow(searcher(index), schema)
@@ -292,6 +294,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, min_score: float = MIN_
 
         return run
 
+    small_batches(docs.sparkSession)
     for index in _indexes(items):
         docs = docs.mapInArrow(cleaner(index), docs.schema) if index else docs
     return docs

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes, which bounds the
 # working memory of a task (about 40 bytes per byte of text).
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from retail_ops.llm import blocks, hashing
 from retail_ops.llm.components import connected_components, local_forest
 from retail_ops.operators.joins import spread
+from retail_ops.session import small_batches
 
 WORDS = 5
 # Similarity as a fraction: 80 / 100.
@@ -39,6 +40,8 @@ SHARE, WHOLE = 80, 100
 COUNTED = np.uint64(int(0.35 * (1 << 64)))
 # Texts in one cell of a large family.
 CELL = 1024
+# Texts of a block whose n-grams are ordered together.
+TEXTS = 256
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +82,7 @@ def _flat(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _ask(parts: int):
     def ask(table: pa.Table) -> pa.Table:
-        keys, counts = np.unique(_flat(table.combine_chunks())[0], return_counts=True)
+        keys, counts = np.unique(_flat(table)[0], return_counts=True)
         return blocks.ask(table.column("block")[0].as_py(), 0, keys, counts.astype(np.int32), parts)
 
     return ask
@@ -90,20 +93,25 @@ SIZE, GRAM, LINK = 0, 1, 2
 NO_ID = (1 << 63) - 1
 
 
-def _families(texts: pa.Table, answered: pa.Table) -> pa.Table:
-    """Rows of three kinds: set sizes, one text of the block for each shared n-gram, and links inside the block."""
-    texts = texts.combine_chunks()
+def _shared(texts: pa.Table, keys: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the texts' first n-grams that other texts hold too, and the id of each one's text."""
     grams, text = _flat(texts)
     ids, sizes = (np.asarray(texts.column(k)).astype(np.int64) for k in ("doc_id", "n_shingles"))
-    where = np.unique(grams, return_inverse=True)[1]
-    totals, _ = blocks.answers(answered, 0)
-    held = totals[where] if len(grams) else np.zeros(0, np.int64)
-    counted = grams < COUNTED
+    held, counted = totals[np.searchsorted(keys, grams)], grams < COUNTED
     order = np.lexsort((grams, np.where(counted, held, 0), ~counted, text))
     text, grams, held = text[order], grams[order], held[order]
     place = np.arange(len(text)) - np.searchsorted(text, text)
     shared = (place < prefix_length(sizes)[text]) & (held > 1)
-    gram, doc = grams[shared], ids[text[shared]]
+    return grams[shared], ids[text[shared]]
+
+
+def _families(texts: pa.Table, answered: pa.Table) -> pa.Table:
+    """Rows of three kinds: set sizes, one text of the block for each shared n-gram, and links inside the block."""
+    ids, sizes = (np.asarray(texts.column(k)).astype(np.int64) for k in ("doc_id", "n_shingles"))
+    keys, (totals, _) = np.unique(_flat(texts)[0]), blocks.answers(answered, 0)
+    # a few texts at a time, since ordering takes several times the n-grams' own memory
+    found = [_shared(texts.slice(at, TEXTS), keys, totals) for at in range(0, len(texts), TEXTS)]
+    gram, doc = (np.concatenate(part) for part in zip(*found, strict=True))
     order = np.lexsort((doc, gram))
     gram, doc = gram[order], doc[order]
     first = np.searchsorted(gram, gram)
@@ -238,6 +246,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     Texts are told apart by their hash, so rows that share a doc_id or have none get
     the values of their own text.  A row without a doc_id has no component_id.
     """
+    small_batches(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("row_id"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("holder"),
                        F.xxhash64(text).alias("doc_id"), text.alias("text"))

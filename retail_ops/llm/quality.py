@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_ops.llm import hashing
+from retail_ops.session import small_batches
 
 BITS = 16
 BUCKETS = 1 << BITS
@@ -128,6 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", usable: Colu
     broadcast to the scan of the texts.  Without any labelled text the model
     gives every document 0.5.
     """
+    small_batches(docs.sparkSession)
     chosen = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
               .where(F.col("label").isin(0, 1) & (F.lit(True) if usable is None else usable))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labelled))
@@ -154,6 +156,7 @@ def _scorer(model: QualityModel, make: Callable[[pa.RecordBatch, np.ndarray], pa
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: label 1 is likelier) of every document."""
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
         _scorer(model, lambda part, s: pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(s)], ["doc_id", "score"])),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
@@ -161,4 +164,5 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose score reaches ``threshold``."""
+    small_batches(docs.sparkSession)
     return docs.mapInArrow(_scorer(model, lambda part, s: part.filter(pa.array(s >= threshold))), docs.schema)
