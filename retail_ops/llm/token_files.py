@@ -26,16 +26,17 @@ from tokenizers import Tokenizer
 
 from retail_ops.llm import hashing
 from retail_ops.operators.ranking import running_total
+from retail_ops.session import small_batches
 
 MAX_BITS = 18
 # A code starts at any of a byte's bits and has to end within four bytes.
 LONGEST_CODE = 25
-STRIDE = 512
+STRIDE = 128
 # Ids in a pack, unless a single document has more.
 PACK = 250_000
 # Encoded words that a worker remembers.
 REMEMBERED = 1_000_000
-# Bytes of text that a worker encodes at once.
+# Bytes of text that a worker gathers before it encodes them; fewer at once cost more time for each.
 SLICE_BYTES = 1_500_000
 # Bytes of text in one range of documents.
 RANGE_BYTES = 16_000_000
@@ -66,7 +67,7 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Encode new words, twenty to a line where they are letters with at most a stop or comma after them."""
+        """Encode new words, many to a line where they are letters with at most a stop or comma after them."""
         plain, tailed, other = [], [], []
         for k, word in enumerate(words):
             if word.lower().isalpha():
@@ -76,9 +77,9 @@ class WordEncoder:
             else:
                 other.append(k)
         ids, sizes, order = [self.ids], [], []
-        for group, ends, line in ((plain, 1, 20), (tailed, 2, 20), (other, 0, 1)):
-            for at in range(0, len(group), 2000 * line):
-                some = group[at:at + 2000 * line]
+        for group, ends, line in ((plain, 1, 400), (tailed, 2, 400), (other, 0, 1)):
+            for at in range(0, len(group), 40_000):
+                some = group[at:at + 40_000]
                 lines = [" ".join([words[k] for k in some[i:i + line]]) for i in range(0, len(some), line)]
                 encoded = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
                 flat = np.concatenate(encoded)
@@ -135,6 +136,20 @@ def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.nda
     return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 
+def gathered(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold at least ``limit`` bytes of text, but the last, and less than twice that unless a text is longer."""
+    held, size = [], 0
+    for batch in batches:
+        for part in hashing.slices(batch, limit=limit):
+            held.append(part)
+            size += len(hashing.text_bytes(part.column("text"))[0])
+            if size >= limit:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _packs(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, start = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
@@ -145,17 +160,16 @@ def _packs(tokenizer_json: str, end_id: int):
             return pa.RecordBatch.from_pylist([dict(zip(("file", "start", "doc_ids", "lengths", "ids"), row, strict=True))], pa.schema([
                 ("file", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("ids", pa.binary())]))
 
-        for batch in batches:
-            for part in hashing.slices(batch, limit=SLICE_BYTES):
-                ids, lengths = _with_end(*encoder.encode(part.column("text")), end_id)
-                for doc, some in zip(part.column("doc_id").to_pylist(), np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
-                    if docs and total + len(some) > PACK:
-                        yield pack()
-                        docs, counts, held, total, start = [], [], [], 0, start + total
-                    docs.append(doc)
-                    counts.append(len(some))
-                    held.append(some)
-                    total += len(some)
+        for part in gathered(batches):
+            ids, lengths = _with_end(*encoder.encode(part.column("text")), end_id)
+            for doc, some in zip(part.column("doc_id").to_pylist(), np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
+                if docs and total + len(some) > PACK:
+                    yield pack()
+                    docs, counts, held, total, start = [], [], [], 0, start + total
+                docs.append(doc)
+                counts.append(len(some))
+                held.append(some)
+                total += len(some)
         if docs:
             yield pack()
 
@@ -216,14 +230,21 @@ def to_bits(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[by
     return out.astype(np.uint8).tobytes(), starts[::STRIDE]
 
 
-def from_bits(bits: bytes, checkpoints: np.ndarray, count: int, lengths: np.ndarray) -> np.ndarray:
-    """The ``count`` ids of a string of bits, decoded from all checkpoints side by side."""
+def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The id that any bits begin with, as many bits as the longest code has, and the length of its code."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
     longest = int(lengths.max())
     ids = np.repeat(order, 1 << (longest - lengths[order]))
     ids = np.concatenate([ids, np.zeros((1 << longest) - len(ids), ids.dtype)])
-    sizes = np.maximum(lengths[ids], 1)
+    return ids.astype(np.uint32), np.maximum(lengths[ids], 1).astype(np.uint8)
+
+
+def from_bits(bits: bytes, checkpoints: np.ndarray, count: int, lengths: np.ndarray,
+              table: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """The ``count`` ids of a string of bits, decoded from all checkpoints side by side; many strings can share one ``table``."""
+    ids, sizes = table or decoding_table(lengths)
+    longest = int(lengths.max())
     data = np.frombuffer(bits, np.uint8).astype(np.uint32)
     data = np.concatenate([data, np.zeros(4, np.uint32)])
     word = data[:-3] << np.uint32(24) | data[1:-2] << np.uint32(16) | data[2:-1] << np.uint32(8) | data[3:]
@@ -263,8 +284,9 @@ def _shorten(lengths: np.ndarray):
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Encode every document and write the packs and their code under ``path``, a new folder."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     spark = docs.sparkSession
+    small_batches(spark)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange(
         max(spark.sparkContext.defaultParallelism, size // RANGE_BYTES + 1), "doc_id").sortWithinPartitions("doc_id")
     ranges.mapInArrow(_packs(tokenizer_json, end_id), PLAIN).write.option("compression", "zstd").parquet(f"{path}/plain")
@@ -281,6 +303,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document, from the files alone: doc_id, start (ids of all documents before it), n_tokens and ids."""
+    small_batches(spark)
     code = spark.read.parquet(f"{path}/code").toPandas()
     lengths = np.zeros(int(code["id"].max()) + 1 if len(code) else 1, np.int64)
     lengths[code["id"]] = code["bits"]
@@ -292,10 +315,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         files = F.broadcast(files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = decoding_table(lengths)
         for batch in batches:
             for row in batch.to_pylist():
                 counts = np.array(row["lengths"], np.int64)
-                ids = from_bits(row["bits"], np.array(row["checkpoints"]), counts.sum(), lengths)
+                ids = from_bits(row["bits"], np.array(row["checkpoints"]), counts.sum(), lengths, table)
                 ends = np.cumsum(counts)
                 for low in range(0, len(counts), 1000):
                     high = min(low + 1000, len(counts))
